@@ -90,12 +90,13 @@ STG = {
         ("unit_price", MONEY), ("line_total", MONEY)),
 }
 
-# Declared text widths of staging columns, in characters.  Channel is widened
-# from 10 to 20 so that MARKETPLACE fits.
+# Declared text widths of staging columns, in characters.  Two columns are wider
+# than a 10-character code: channel, so that MARKETPLACE fits, and the order's
+# customer_id, which keeps a trailing space when the source sent one.
 STG_WIDTHS = {
     "stg_customers": {"customer_id": 10, "customer_name": 100, "email": 150, "phone": 20,
                       "city": 50, "state": 10, "region": 20, "customer_segment": 20},
-    "stg_orders": {"order_id": 10, "customer_id": 10, "order_status": 20,
+    "stg_orders": {"order_id": 10, "customer_id": 20, "order_status": 20,
                    "payment_method": 20, "channel": 20},
     "stg_products": {"product_id": 10, "product_name": 100, "category": 50, "sub_category": 50},
     "stg_shipments": {"shipment_id": 20, "order_id": 20, "warehouse_id": 10,
