@@ -69,14 +69,21 @@ def inventory_summary(stg_inventory: DataFrame) -> DataFrame:
         F.sum(level).alias("total_reorder_level"))
 
 
+STOCK_COLUMNS = ("total_stock_quantity", "avg_reorder_level", "warehouse_count", "is_low_stock", "is_overstock")
+
+
 def product_rows(stg_products: DataFrame, stg_inventory: DataFrame) -> DataFrame:
     """Staged products with stock totals and low-stock and overstock flags (no key yet)."""
-    summary = inventory_summary(stg_inventory)
-    joined = stg_products.join(summary, "product_id", "left")
+    return attach_stock(stg_products, inventory_summary(stg_inventory))
+
+
+def attach_stock(products: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add stock totals and flags from an inventory summary; no summary row gives zeros and false."""
+    joined = products.join(summary, "product_id", "left")
     stock, level = F.col("total_stock_quantity"), F.col("total_reorder_level")
     has = stock.isNotNull()
     return joined.select(
-        *stg_products.columns,
+        *products.columns,
         F.coalesce(stock, F.lit(0)).cast("long").alias("total_stock_quantity"),
         F.coalesce("avg_reorder_level", F.lit(0)).cast("long").alias("avg_reorder_level"),
         F.coalesce("warehouse_count", F.lit(0)).cast("long").alias("warehouse_count"),
@@ -89,13 +96,18 @@ def dim_product(stg_products: DataFrame, stg_inventory: DataFrame) -> DataFrame:
     return number_rows(rows, "dim_product_key").select("dim_product_key", *rows.columns)
 
 
-def warehouse_attributes(ids: DataFrame) -> DataFrame:
-    """Add warehouse_name and region to a frame of warehouse ids (exact text match)."""
-    wid = F.col("warehouse_id")
+def warehouse_name_region(wid: Column) -> tuple[Column, Column]:
+    """Name and region of a warehouse id (exact text match); unknown ids get Unknown."""
     name, region = F.lit(UNKNOWN_WAREHOUSE[0]), F.lit(UNKNOWN_WAREHOUSE[1])
     for code, (n, r) in reversed(list(WAREHOUSES.items())):
         name = F.when(wid == code, F.lit(n)).otherwise(name)
         region = F.when(wid == code, F.lit(r)).otherwise(region)
+    return name, region
+
+
+def warehouse_attributes(ids: DataFrame) -> DataFrame:
+    """Add warehouse_name and region to a frame of warehouse ids."""
+    name, region = warehouse_name_region(F.col("warehouse_id"))
     return ids.select("warehouse_id", name.alias("warehouse_name"), region.alias("region"))
 
 
