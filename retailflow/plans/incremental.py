@@ -9,13 +9,13 @@ from retailflow.operators import incremental as inc
 from retailflow.operators import staging
 from retailflow.operators.audits import row_counts
 from retailflow.operators.changes import change_feed as net_changes
-from retailflow.operators.changes import changed_keys, merge_raw
+from retailflow.operators.changes import changed_keys, merge_raw, winning_changes
 from retailflow.operators.incremental import KeySet
 from retailflow.plans.common import (
     PARSED_EVENTS_CTE, STG_EVENTS_CTE, STG_INVENTORY_CTE, STG_ORDERS_CTE, STG_SHIPMENTS_CTE, Raw)
 from retailflow.plans.curated import STAR_CTES, Star, _write
 from retailflow.sources import schemas
-from retailflow.sources.tables import conform, read_table, scratch_root, write_table
+from retailflow.sources.tables import conform, materialize, read_table, scratch_root, write_table
 
 STAGING_TABLES = ("stg_customers", "stg_orders", "stg_products", "stg_shipments", "stg_inventory",
                   "stg_events", "stg_order_items")
@@ -46,6 +46,36 @@ class Snapshot:
     def put_cur(self, name: str, df: DataFrame) -> DataFrame:
         return _write(df, f"{self.root}/curated", name)
 
+    def applied(self, feed: str) -> DataFrame:
+        return read_table(self.spark, f"{self.root}/applied", feed, APPLIED_SCHEMA)
+
+    def put_applied(self, feed: str, df: DataFrame) -> DataFrame:
+        return write_table(df, f"{self.root}/applied", feed)
+
+
+# Last applied change per key and feed: its sequence number and whether it was an INSERT.
+APPLIED_SCHEMA = "_key string, _seq long, _ins boolean"
+
+
+def fresh_changes(prev: Snapshot, nxt: Snapshot, feed: str, changes: DataFrame) -> DataFrame:
+    """The batch's winning changes that beat what was applied before, recording the new state.
+
+    Change files need not arrive in sequence order, so a change is applied
+    only when it wins against the last change applied to its key.  Applying
+    the winners again is harmless, so replaying a batch changes nothing.
+    """
+    won = winning_changes(changes, inc.feed_key(feed))
+    before = prev.applied(feed)
+    joined = won.join(before.withColumnRenamed("_key", "_k0"), won["_key"] == F.col("_k0"), "left")
+    newer = F.col("_k0").isNull() | (F.struct(F.col("cdc_seq"), F.col("cdc_action") == "INSERT")
+                                     >= F.struct(F.col("_seq"), F.col("_ins")))
+    fresh = materialize(joined.where(newer).select(*won.columns))
+    state = (before.join(fresh.select("_key"), "_key", "left_anti")
+             .unionByName(fresh.select("_key", F.col("cdc_seq").alias("_seq"),
+                                       (F.col("cdc_action") == "INSERT").alias("_ins"))))
+    nxt.put_applied(feed, state)
+    return fresh.drop("_key")
+
 
 def full_load(spark: SparkSession, root: str, snapshot_root: str) -> Snapshot:
     """Write a complete staging and curated snapshot from the raw tables under ``root``."""
@@ -54,6 +84,8 @@ def full_load(spark: SparkSession, root: str, snapshot_root: str) -> Snapshot:
     snap = Snapshot(spark, snapshot_root)
     stg = write_staging_layer(spark, root, f"{snapshot_root}/stg")
     write_star_schema(spark, stg, f"{snapshot_root}/curated")
+    for feed in schemas.FEEDS:
+        write_table(spark.createDataFrame([], APPLIED_SCHEMA), f"{snapshot_root}/applied", feed)
     return snap
 
 
@@ -68,6 +100,9 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
     which the batch never reads, so a retried batch rewrites the same result.
     """
     nxt = Snapshot(spark, out_root)
+    named_orders = inc.changed_order_ids(feeds["order_changes"], feeds["shipment_changes"], feeds["event_changes"])
+    named_products = inc.changed_product_ids(feeds["inventory_changes"])
+    feeds = {feed: fresh_changes(prev, nxt, feed, rows) for feed, rows in feeds.items()}
     order_keys = KeySet.of(changed_keys(feeds["order_changes"], F.col("order_id")))
     orders = nxt.put_stg("stg_orders", inc.merge_orders(prev.stg("stg_orders"), feeds["order_changes"]))
     shipments = nxt.put_stg("stg_shipments", inc.merge_shipments(prev.stg("stg_shipments"),
@@ -75,10 +110,8 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
     inventory = nxt.put_stg("stg_inventory", inc.merge_inventory(prev.stg("stg_inventory"),
                                                                  feeds["inventory_changes"]))
     events = nxt.put_stg("stg_events", inc.merge_events(prev.stg("stg_events"), feeds["event_changes"]))
-    changed_orders = write_table(inc.changed_order_ids(feeds["order_changes"], feeds["shipment_changes"],
-                                                       feeds["event_changes"]), f"{out_root}/keys", "changed_orders")
-    changed_products = write_table(inc.changed_product_ids(feeds["inventory_changes"]), f"{out_root}/keys",
-                                   "changed_products")
+    changed_orders = write_table(named_orders, f"{out_root}/keys", "changed_orders")
+    changed_products = write_table(named_products, f"{out_root}/keys", "changed_products")
     customers = nxt.put_stg("stg_customers", prev.stg("stg_customers"))
     products = nxt.put_stg("stg_products", prev.stg("stg_products"))
     order_set = KeySet.of(inc.affected_order_ids(

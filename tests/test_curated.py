@@ -64,3 +64,21 @@ def test_build_star_schema(spark, sf001):
     got = {r.table_name: r.row_count for r in curated.build_star_schema(spark, sf001).collect()}
     want = {r[0]: r[1] for r in duck(sf001).sql(curated.BUILD_STAR_SCHEMA_SQL).fetchall()}
     assert got == want
+
+
+def test_copy_environment(spark, sf001):
+    from retailflow.plans import operations
+    from retailflow.sources.tables import scratch_root
+    target = scratch_root(spark, "test-env")
+    first = operations.copy_environment(spark, sf001, target)
+    assert_same(first, duck(sf001), operations.COPY_ENVIRONMENT_SQL)
+    again = operations.copy_environment(spark, sf001, target)  # replaces what the target held
+    assert_same(again, duck(sf001), operations.COPY_ENVIRONMENT_SQL)
+
+
+def test_sample_raw_rows_are_existing_rows(spark, sf001):
+    from retailflow.plans import operations
+    from tests.oracle import rows_of_spark
+    sample = rows_of_spark(operations.sample_raw_rows(spark, sf001))
+    every = set(rows_of_spark(spark.read.parquet(f"{sf001}/raw_orders.parquet")))
+    assert len(sample) == 5 and all(r in every for r in sample)
