@@ -46,3 +46,11 @@ def stream_changes_to_staging(spark: SparkSession, root: str) -> DataFrame:
 def stream_staging_to_curated(spark: SparkSession, root: str) -> DataFrame:
     """Final fact rows after the stream kept the curated tables current."""
     return run_stream(spark, root).cur("fact_order").select(*STREAM_FACT_COLUMNS)
+
+
+def _stream_fact_sql() -> str:
+    from retailflow.plans.incremental import REFRESH_FACT_SQL
+    return f"SELECT {', '.join(STREAM_FACT_COLUMNS)} FROM ({REFRESH_FACT_SQL})"
+
+
+STREAM_STAGING_TO_CURATED_SQL = _stream_fact_sql()

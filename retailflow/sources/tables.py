@@ -97,15 +97,12 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Store a DataFrame reliably in the checkpoint folder and cut its lineage.
+    """Store a DataFrame in the shared checkpoint folder and continue from the stored rows.
 
     Used where later steps must see exactly the same rows, for example before
-    numbering rows.  The rows are persisted first so the checkpoint does not
-    compute them twice.
+    numbering rows: the rows are computed once, written as Parquet (one job),
+    and every later read sees that file set even if an executor is lost.
     """
-    checkpoint_root(df.sparkSession)
-    df = df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    path = scratch_root(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
