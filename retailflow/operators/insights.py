@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.operators.star import lookup
+
 # Service level of the safety stock (one-sided z for about 95 %).
 SERVICE_Z = 1.65
 # Weeks of demand held on top of the reorder level.
@@ -117,7 +119,7 @@ def inventory_optimisation(weekly: DataFrame, stg_inventory: DataFrame, stg_ship
              .agg(F.sum("stock_quantity").alias("current_stock"), F.max("reorder_level").alias("current_reorder_level")))
     lead = warehouse_lead_weeks(stg_shipments)
     rows = (stock.join(demand, ["product_id", "warehouse_id"], "full_outer")
-            .join(F.broadcast(lead), "warehouse_id", "left"))
+            .join(lead, "warehouse_id", "left"))
     mean = F.coalesce("weekly_demand_mean", F.lit(0.0))
     std = F.coalesce("weekly_demand_std", F.lit(0.0))
     lw = F.coalesce("lead_time_weeks", F.lit(DEFAULT_LEAD_WEEKS))
@@ -174,7 +176,7 @@ def fulfilment_metrics(fact: DataFrame, warehouses: DataFrame, stg_inventory: Da
     over units on hand.
     """
     w = warehouses.select(F.col("dim_warehouse_key").alias("warehouse_key"), "warehouse_id")
-    f = fact.join(F.broadcast(w), "warehouse_key", "left")
+    f = fact.join(lookup(w), "warehouse_key", "left")
     shipped = F.col("shipment_status").isNotNull()
     clean = (F.col("is_fulfilled") == F.lit(True)) & (F.coalesce(F.col("latest_event_status"), F.lit("")) != "FAILED")
     per = f.groupBy("warehouse_id").agg(

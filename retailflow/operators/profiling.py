@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.audits import union_all
@@ -66,24 +66,33 @@ def repeated_values(df: DataFrame, table: str, column: str, skip_nulls: bool = F
             .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "occurrences"))
 
 
+def _combine_rows(parts: list[DataFrame], key: str, columns: list[str]) -> DataFrame:
+    """Merge one-row-per-key parts that each fill some of ``columns`` (the rest NULL)."""
+    filled = []
+    for p in parts:
+        filled.append(p.select(key, *[(F.col(c) if c in p.columns else F.lit(None).cast("double")).alias(c)
+                                      for c in columns]))
+    merged = filled[0]
+    for p in filled[1:]:
+        merged = merged.unionByName(p)
+    return merged.groupBy(key).agg(*[F.max(c).alias(c) for c in columns])
+
+
 def numeric_stats(df: DataFrame, column: str, measure: str, quartiles: bool = True,
                   total: bool = False) -> DataFrame:
     """Min, max, mean, exact median, sample standard deviation, quartiles and sum of a column."""
     x = F.col(column)
-    base = df.agg(
-        F.min(x).cast("double").alias("min_value"), F.max(x).cast("double").alias("max_value"),
-        F.avg(x.cast("double")).alias("mean_value"), F.stddev_samp(x.cast("double")).alias("stddev_value"),
-        (F.sum(x).cast("double") if total else F.lit(None).cast("double")).alias("total"))
+    aggs = [F.min(x).cast("double").alias("min_value"), F.max(x).cast("double").alias("max_value"),
+            F.avg(x.cast("double")).alias("mean_value"), F.stddev_samp(x.cast("double")).alias("stddev_value")]
+    if total:
+        aggs.append(F.sum(x).cast("double").alias("total"))
+    base = df.agg(*aggs).withColumn("measure", F.lit(measure))
     probs = {"median_value": 0.5}
     if quartiles:
         probs.update({"p25": 0.25, "p75": 0.75})
-    pct = exact_percentiles(df, column, probs)
-    if not quartiles:
-        pct = pct.withColumn("p25", F.lit(None).cast("double")).withColumn("p75", F.lit(None).cast("double"))
-    return (base.withColumn("measure", F.lit(measure))
-            .join(pct.withColumn("measure", F.lit(measure)), "measure")
-            .select("measure", "min_value", "max_value", "mean_value", "median_value", "stddev_value",
-                    "p25", "p75", "total"))
+    pct = exact_percentiles(df, column, probs).withColumn("measure", F.lit(measure))
+    cols = ["min_value", "max_value", "mean_value", "median_value", "stddev_value", "p25", "p75", "total"]
+    return _combine_rows([base, pct], "measure", cols).select("measure", *cols)
 
 
 def approx_quartiles(df: DataFrame, column: str, measure: str, accuracy: int = 10_000) -> DataFrame:
@@ -121,11 +130,10 @@ def value_counts(df: DataFrame, column: str, top: int | None = None) -> DataFram
 def value_share(df: DataFrame, column: str) -> DataFrame:
     """(column_name, value, cnt, pct): pct is 100 x cnt / all rows, to 2 decimals, halves away from zero.
 
-    The total comes from the grouped counts themselves (one row per distinct
-    value), so the table is scanned once.
+    The table's row count is a scalar subquery, evaluated once by Spark.
     """
     counts = df.groupBy(F.col(column).cast("string").alias("value")).agg(_n().alias("cnt"))
-    total = F.sum("cnt").over(Window.partitionBy(F.lit(column)))
+    total = df.agg(_n()).scalar()
     pct = F.round(F.col("cnt").cast("decimal(38,0)") * 100 / total.cast("decimal(38,0)"), 2)
     return counts.select(F.lit(column).alias("column_name"), "value", "cnt", pct.cast("double").alias("pct"))
 
@@ -258,12 +266,15 @@ def with_lead_time(shipments: DataFrame) -> DataFrame:
 def lead_time_stats(shipments: DataFrame) -> DataFrame:
     t = with_lead_time(shipments)
     d = F.col("lead_days")
-    base = t.agg(_n().alias("shipments"), F.min(d).cast("long").alias("min_days"),
-                 F.max(d).cast("long").alias("max_days"), F.avg(d).alias("avg_days"),
+    base = t.agg(F.count(F.lit(1)).cast("double").alias("shipments"), F.min(d).cast("double").alias("min_days"),
+                 F.max(d).cast("double").alias("max_days"), F.avg(d).alias("avg_days"),
                  F.stddev_samp(d).alias("stddev_days")).withColumn("_k", F.lit(1))
     med = exact_percentiles(t, "lead_days", {"median_days": 0.5}).withColumn("_k", F.lit(1))
-    return base.join(med, "_k", "left").select("shipments", "min_days", "max_days", "avg_days",
-                                               "median_days", "stddev_days")
+    cols = ["shipments", "min_days", "max_days", "avg_days", "median_days", "stddev_days"]
+    one = _combine_rows([base, med], "_k", cols)
+    return one.select(F.coalesce(F.col("shipments"), F.lit(0.0)).cast("long").alias("shipments"),
+                      F.col("min_days").cast("long").alias("min_days"),
+                      F.col("max_days").cast("long").alias("max_days"), "avg_days", "median_days", "stddev_days")
 
 
 def lead_time_by(shipments: DataFrame, column: str, median: bool) -> DataFrame:
