@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,24 +29,58 @@ def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 class Snapshot:
-    """One stored version of the staging and curated tables under a root folder."""
+    """One version of the staging and curated tables.
+
+    Tables a version rewrites live under its own root; tables it leaves
+    unchanged are inherited from the previous version, and a small manifest
+    (one row per table: its folder) records where each table lives, so a
+    batch never copies a table it did not change.
+    """
+
+    MANIFEST_SCHEMA = "table_name string, folder string"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        self._where: dict[str, str] | None = None
+
+    def _locations(self) -> dict[str, str]:
+        if self._where is None:
+            try:
+                rows = self.spark.read.schema(self.MANIFEST_SCHEMA).parquet(f"{self.root}/_manifest").collect()
+            except AnalysisException:
+                rows = []
+            self._where = {r.table_name: r.folder for r in rows}
+        return self._where
+
+    def folder(self, layer: str, name: str) -> str:
+        return self._locations().get(f"{layer}/{name}", f"{self.root}/{layer}")
 
     def stg(self, name: str) -> DataFrame:
-        return read_table(self.spark, f"{self.root}/stg", name, schemas.STG[name])
+        return read_table(self.spark, self.folder("stg", name), name, schemas.STG[name])
 
     def cur(self, name: str) -> DataFrame:
-        return read_table(self.spark, f"{self.root}/curated", name, schemas.CURATED[name])
+        return read_table(self.spark, self.folder("curated", name), name, schemas.CURATED[name])
 
     def put_stg(self, name: str, df: DataFrame) -> DataFrame:
         shaped = conform(df, schemas.STG[name], schemas.STG_WIDTHS[name], name)
+        self._locations()[f"stg/{name}"] = f"{self.root}/stg"
         return write_table(shaped, f"{self.root}/stg", name)
 
     def put_cur(self, name: str, df: DataFrame) -> DataFrame:
+        self._locations()[f"curated/{name}"] = f"{self.root}/curated"
         return _write(df, f"{self.root}/curated", name)
 
+    def inherit(self, layer: str, name: str, prev: "Snapshot") -> DataFrame:
+        """Keep the previous version's table without copying it."""
+        self._locations()[f"{layer}/{name}"] = prev.folder(layer, name)
+        return self.stg(name) if layer == "stg" else self.cur(name)
+
+    def commit(self) -> None:
+        """Write the manifest; a version is complete once its manifest exists."""
+        rows = sorted(self._locations().items())
+        self.spark.createDataFrame(rows, self.MANIFEST_SCHEMA).write.mode("overwrite").parquet(
+            f"{self.root}/_manifest")
+
     def applied(self, feed: str) -> DataFrame:
         return read_table(self.spark, f"{self.root}/applied", feed, APPLIED_SCHEMA)
 
@@ -90,14 +125,16 @@ def full_load(spark: SparkSession, root: str, snapshot_root: str) -> Snapshot:
 
 
 def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[str, DataFrame],
-                              out_root: str) -> Snapshot:
+                              out_root: str, customer_snapshot: DataFrame | None = None) -> Snapshot:
     """Apply one batch of the four change feeds to a snapshot, writing the next one.
 
     Orders merge before shipments, which are flagged against the merged
     orders; changed order and product ids are recorded; dimensions are
     upserted (never deleting rows) before the fact rows of changed orders are
-    replaced.  Every table of the next snapshot is written under ``out_root``,
-    which the batch never reads, so a retried batch rewrites the same result.
+    replaced.  Changed tables are written under ``out_root``, which the batch
+    never reads, so a retried batch rewrites the same result; tables no feed
+    can change are inherited.  A new staged customer snapshot, when given, is
+    upserted into the customer dimension.
     """
     nxt = Snapshot(spark, out_root)
     named_orders = inc.changed_order_ids(feeds["order_changes"], feeds["shipment_changes"], feeds["event_changes"])
@@ -112,8 +149,11 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
     events = nxt.put_stg("stg_events", inc.merge_events(prev.stg("stg_events"), feeds["event_changes"]))
     changed_orders = write_table(named_orders, f"{out_root}/keys", "changed_orders")
     changed_products = write_table(named_products, f"{out_root}/keys", "changed_products")
-    customers = nxt.put_stg("stg_customers", prev.stg("stg_customers"))
-    products = nxt.put_stg("stg_products", prev.stg("stg_products"))
+    products = nxt.inherit("stg", "stg_products", prev)
+    if customer_snapshot is None:
+        customers = nxt.inherit("stg", "stg_customers", prev)
+    else:
+        customers = nxt.put_stg("stg_customers", customer_snapshot)
     order_set = KeySet.of(inc.affected_order_ids(
         changed_orders, prev.stg("stg_shipments"), feeds["shipment_changes"], prev.stg("stg_events"),
         feeds["event_changes"]).select(F.col("order_id").alias("_key")))
@@ -124,14 +164,18 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
     new_lines = staging.stage_order_items(order_set.semi(orders, "order_id"), products)
     nxt.put_stg("stg_order_items", kept_lines.unionByName(new_lines))
 
-    dim_customer = nxt.put_cur("dim_customer", inc.upsert_dim_customer(prev.cur("dim_customer"), customers))
-    nxt.put_cur("dim_date", prev.cur("dim_date"))
+    if customer_snapshot is None:
+        dim_customer = nxt.inherit("curated", "dim_customer", prev)
+    else:
+        dim_customer = nxt.put_cur("dim_customer", inc.upsert_dim_customer(prev.cur("dim_customer"), customers))
+    nxt.inherit("curated", "dim_date", prev)
     dim_product = nxt.put_cur("dim_product", inc.upsert_dim_product(prev.cur("dim_product"), products, inventory,
                                                                     product_set))
     dim_warehouse = nxt.put_cur("dim_warehouse", inc.upsert_dim_warehouse(prev.cur("dim_warehouse"), shipments,
                                                                           inventory))
     nxt.put_cur("fact_order", inc.refresh_fact(prev.cur("fact_order"), order_set, orders, shipments, events,
                                                products, dim_product, dim_customer, dim_warehouse))
+    nxt.commit()
     return nxt
 
 
