@@ -200,21 +200,32 @@ def upsert_dim_customer(dim: DataFrame, snapshot: DataFrame) -> DataFrame:
     return taken.select(*dim.columns).unionByName(added.select(*dim.columns))
 
 
-def refresh_fact(fact: DataFrame, changed_orders: KeySet, orders: DataFrame, shipments: DataFrame,
-                 events: DataFrame, stg_products: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
-                 dim_warehouse: DataFrame) -> DataFrame:
-    """Replace the fact rows of changed orders with rows rebuilt from merged staging.
+def rebuilt_fact_rows(changed_orders: KeySet, orders: DataFrame, shipments: DataFrame, events: DataFrame,
+                      stg_products: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
+                      dim_warehouse: DataFrame, start) -> DataFrame:
+    """Fact rows of the changed orders, rebuilt from merged staging, keyed from ``start``.
 
     Order lines are derived again for changed orders, so new orders gain rows,
-    deleted orders lose them and changed amounts are re-allocated.  Rebuilt
-    rows take fact keys above the current maximum.
+    deleted orders lose them and changed amounts are re-allocated.
     """
-    kept = changed_orders.anti(fact, "order_id")
     orders_c = changed_orders.semi(orders, "order_id")
     lines = staging.stage_order_items(orders_c, stg_products)
     best = star.best_shipment(changed_orders.semi(shipments, "order_id"))
     latest = star.latest_event(changed_orders.semi(events, "order_id"))
     rows = star.fact_rows(lines, orders_c, star.lookup(dim_product), star.lookup(dim_customer), best,
                           star.lookup(dim_warehouse), latest)
-    keyed = number_rows(rows, "fact_order_key", start=next_key_start(fact, "fact_order_key"))
-    return kept.unionByName(keyed.select(*fact.columns))
+    return number_rows(rows, "fact_order_key", start=start).select("fact_order_key", *rows.columns)
+
+
+def refresh_fact(fact: DataFrame, changed_orders: KeySet, orders: DataFrame, shipments: DataFrame,
+                 events: DataFrame, stg_products: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
+                 dim_warehouse: DataFrame) -> DataFrame:
+    """Replace the fact rows of changed orders with rows rebuilt from merged staging.
+
+    Rebuilt rows take fact keys above the current maximum; rows of other
+    orders stay as they are.
+    """
+    kept = changed_orders.anti(fact, "order_id")
+    rebuilt = rebuilt_fact_rows(changed_orders, orders, shipments, events, stg_products, dim_product,
+                                dim_customer, dim_warehouse, next_key_start(fact, "fact_order_key"))
+    return kept.unionByName(rebuilt.select(*fact.columns))

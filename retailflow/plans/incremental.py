@@ -14,9 +14,10 @@ from retailflow.operators.changes import changed_keys, merge_raw, winning_change
 from retailflow.operators.incremental import KeySet
 from retailflow.plans.common import (
     PARSED_EVENTS_CTE, STG_EVENTS_CTE, STG_INVENTORY_CTE, STG_ORDERS_CTE, STG_SHIPMENTS_CTE, Raw)
-from retailflow.plans.curated import STAR_CTES, Star, _write
+from retailflow.operators.keys import next_key_start
+from retailflow.plans.curated import FACT_MONTH, STAR_CTES, Star, _write, fact_month
 from retailflow.sources import schemas
-from retailflow.sources.tables import conform, materialize, read_table, scratch_root, write_table
+from retailflow.sources.tables import conform, materialize, read_table, scratch_root, table_path, write_table
 
 STAGING_TABLES = ("stg_customers", "stg_orders", "stg_products", "stg_shipments", "stg_inventory",
                   "stg_events", "stg_order_items")
@@ -59,8 +60,49 @@ class Snapshot:
         return read_table(self.spark, self.folder("stg", name), name, schemas.STG[name])
 
     def cur(self, name: str) -> DataFrame:
+        if name == FACT:
+            return self.fact()
         return read_table(self.spark, self.folder("curated", name), name, schemas.CURATED[name])
 
+    def fact_months(self) -> dict[str, str]:
+        """Month partition (yyyymm text) -> folder, for every month the fact holds."""
+        prefix = f"curated/{FACT}@"
+        return {k[len(prefix):]: v for k, v in self._locations().items() if k.startswith(prefix)}
+
+    def fact(self, months=None) -> DataFrame:
+        """The fact, or only the given months of it (read from their folders alone)."""
+        schema = schemas.CURATED[FACT]
+        folders = self.fact_months()
+        if not folders:
+            whole = read_table(self.spark, self.folder("curated", FACT), FACT, schema)
+            if months is not None:
+                whole = fact_month(whole).where(F.col(FACT_MONTH).isin([int(m) for m in months if m != NULL_MONTH])
+                                                | (F.col(FACT_MONTH).isNull() & F.lit(NULL_MONTH in months)))
+            return whole.select(*schema.fieldNames())
+        chosen = [f for m, f in folders.items() if months is None or m in months]
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*chosen)
+
+    def put_fact_months(self, df: DataFrame, prev: "Snapshot", months: set[str]) -> None:
+        """Write the given months of the fact here; inherit every other month from ``prev``."""
+        written = _write(df, f"{self.root}/curated", FACT)
+        present = {m for m in _month_names(written)}
+        base = f"{table_path(f'{self.root}/curated', FACT)}"
+        where = self._locations()
+        for m, folder in prev.fact_months().items():
+            if m not in months:
+                where[f"curated/{FACT}@{m}"] = folder
+        for m in present:
+            where[f"curated/{FACT}@{m}"] = f"{base}/{FACT_MONTH}={m}"
+
+    def record_fact_months(self) -> None:
+        """List the month folders of a fact written whole under this root."""
+        base = table_path(f"{self.root}/curated", FACT)
+        whole = read_table(self.spark, f"{self.root}/curated", FACT, schemas.CURATED[FACT])
+        for m in _month_names(whole):
+            self._locations()[f"curated/{FACT}@{m}"] = f"{base}/{FACT_MONTH}={m}"
+
     def put_stg(self, name: str, df: DataFrame) -> DataFrame:
         shaped = conform(df, schemas.STG[name], schemas.STG_WIDTHS[name], name)
         self._locations()[f"stg/{name}"] = f"{self.root}/stg"
@@ -88,6 +130,17 @@ class Snapshot:
         return write_table(df, f"{self.root}/applied", feed)
 
 
+FACT = "fact_order"
+# Folder name Spark gives the partition of rows whose month is NULL.
+NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _month_names(fact: DataFrame) -> list[str]:
+    """Distinct month partitions of fact rows, as folder names (a calendar-bounded list)."""
+    months = fact_month(fact).select(FACT_MONTH).distinct().collect()
+    return [NULL_MONTH if r[0] is None else str(r[0]) for r in months]
+
+
 # Last applied change per key and feed: its sequence number and whether it was an INSERT.
 APPLIED_SCHEMA = "_key string, _seq long, _ins boolean"
 
@@ -121,6 +174,8 @@ def full_load(spark: SparkSession, root: str, snapshot_root: str) -> Snapshot:
     write_star_schema(spark, stg, f"{snapshot_root}/curated")
     for feed in schemas.FEEDS:
         write_table(spark.createDataFrame([], APPLIED_SCHEMA), f"{snapshot_root}/applied", feed)
+    snap.record_fact_months()
+    snap.commit()
     return snap
 
 
@@ -173,8 +228,14 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
                                                                     product_set))
     dim_warehouse = nxt.put_cur("dim_warehouse", inc.upsert_dim_warehouse(prev.cur("dim_warehouse"), shipments,
                                                                           inventory))
-    nxt.put_cur("fact_order", inc.refresh_fact(prev.cur("fact_order"), order_set, orders, shipments, events,
-                                               products, dim_product, dim_customer, dim_warehouse))
+    # Only the months that hold a changed order's old or new rows are rewritten.
+    start = next_key_start(prev.fact().select("fact_order_key"), "fact_order_key")
+    rebuilt = materialize(inc.rebuilt_fact_rows(order_set, orders, shipments, events, products, dim_product,
+                                                dim_customer, dim_warehouse, start))
+    old_rows = order_set.semi(prev.fact(), "order_id")
+    months = set(_month_names(old_rows.unionByName(rebuilt)))
+    kept = order_set.anti(prev.fact(months), "order_id")
+    nxt.put_fact_months(kept.unionByName(rebuilt), prev, months)
     nxt.commit()
     return nxt
 

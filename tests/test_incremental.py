@@ -85,3 +85,21 @@ def test_apply_change_batch_and_replay(spark, odd):
     fact = two.cur("fact_order")
     assert fact.select("fact_order_key").distinct().count() == fact.count()
     assert fact.where(F.col("order_id").isNull()).count() == 0
+
+
+def test_small_batch_rewrites_only_touched_months(spark, sf001):
+    from retailflow.sources.tables import scratch_root
+    work = scratch_root(spark, "test-months")
+    base = plans.full_load(spark, sf001, f"{work}/v0")
+    feeds = plans.read_feeds(spark, sf001)
+    # one order update only: the other feeds are empty for this batch
+    seq = feeds["order_changes"].where(F.col("cdc_is_update")).agg(F.min("cdc_seq")).first()[0]
+    small = {name: (rows.where(F.col("cdc_seq") == seq) if name == "order_changes" else rows.limit(0))
+             for name, rows in feeds.items()}
+    nxt = plans.apply_changes_to_snapshot(spark, base, small, f"{work}/v1")
+    before, after = base.fact_months(), nxt.fact_months()
+    rewritten = {m for m, folder in after.items() if folder.startswith(f"{work}/v1")}
+    assert 1 <= len(rewritten) <= 2
+    assert all(after[m] == before[m] for m in after if m not in rewritten)
+    assert nxt.folder("stg", "stg_customers") == base.folder("stg", "stg_customers")
+    assert nxt.fact().count() == nxt.fact().select("fact_order_key").distinct().count()
