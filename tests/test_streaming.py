@@ -46,3 +46,24 @@ def test_late_files_with_older_changes(spark, odd):
     assert_same(natural, con, incremental.REFRESH_FACT_SQL)
     assert sorted(rows_of_spark(snap.cur("dim_warehouse").select("warehouse_id")), key=repr) == \
         sorted({r for r in rows_of_spark(snap.cur("dim_warehouse").select("warehouse_id"))}, key=repr)
+
+
+def test_retried_batch_gives_the_same_tables(spark, tiny):
+    from retailflow.streaming.change_stream import apply_batch, latest_snapshot
+    work = scratch_root(spark, "test-retry")
+    state = f"{work}/state"
+    full_load(spark, tiny, change_stream.snapshot_root(state, change_stream.INITIAL))
+    raw = Raw(spark, tiny)
+    tagged = None
+    for feed, schema in schemas.CHANGE.items():
+        part = getattr(raw, feed).select(F.lit(feed).alias("feed"), "cdc_seq",
+                                         F.to_json(F.struct(*schema.fieldNames())).alias("payload"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    apply_batch(spark, state, tagged, 0)
+    first = {n: sorted(rows_of_spark(latest_snapshot(spark, state).stg(n)), key=repr)
+             for n in ("stg_orders", "stg_shipments", "stg_events")}
+    apply_batch(spark, state, tagged, 0)  # the same batch again, as after a failure
+    snap = latest_snapshot(spark, state)
+    for n, rows in first.items():
+        assert sorted(rows_of_spark(snap.stg(n)), key=repr) == rows, n
+    assert_same(snap.stg("stg_orders"), duck(tiny), incremental.MERGE_ORDERS_SQL)
