@@ -8,7 +8,7 @@ typed, events with their JSON fields extracted (see ``operators.staging``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.text import normalise
@@ -19,36 +19,69 @@ from retailflow.operators.staging import KNOWN_ORDER_STATUSES
 EMAIL_LIKE = "%@%.%"
 
 
-def invalid_emails(customers: DataFrame) -> DataFrame:
+def invalid_email_rule() -> Column:
     email = F.col("email")
-    return customers.where(email.isNull() | ~email.like(EMAIL_LIKE))
+    return email.isNull() | ~email.like(EMAIL_LIKE)
 
 
-def invalid_prices(products: DataFrame) -> DataFrame:
+def invalid_price_rule() -> Column:
     price = F.col("price")
-    return products.where(price.isNull() | (price <= 0))
+    return price.isNull() | (price <= 0)
+
+
+def invalid_status_rule(known=KNOWN_ORDER_STATUSES) -> Column:
+    """Status outside the known list after trimming and upper-casing; NULL is not reported."""
+    return ~normalise("order_status").isin(*known)
+
+
+def invalid_amount_rule() -> Column:
+    amount = F.col("total_amount")
+    return amount.isNull() | (amount <= 0)
+
+
+def negative_stock_rule() -> Column:
+    return F.col("stock_quantity") < 0
+
+
+def low_stock_rule() -> Column:
+    return F.col("stock_quantity") <= F.col("reorder_level")
+
+
+def delivery_before_shipment_rule() -> Column:
+    return F.col("delivery_date") < F.col("shipment_date")
+
+
+def malformed_event_rule() -> Column:
+    return (F.col("event_id").isNull() | F.col("order_id").isNull()
+            | F.col("event_type").isNull() | F.col("event_timestamp").isNull())
+
+
+def invalid_emails(customers: DataFrame) -> DataFrame:
+    return customers.where(invalid_email_rule())
+
+
+def invalid_prices(products: DataFrame) -> DataFrame:
+    return products.where(invalid_price_rule())
 
 
 def invalid_order_statuses(orders: DataFrame, known=KNOWN_ORDER_STATUSES) -> DataFrame:
-    """Statuses outside the known list after trimming and upper-casing; NULL is not reported."""
-    return orders.where(~normalise("order_status").isin(*known))
+    return orders.where(invalid_status_rule(known))
 
 
 def invalid_order_amounts(orders: DataFrame) -> DataFrame:
-    amount = F.col("total_amount")
-    return orders.where(amount.isNull() | (amount <= 0))
+    return orders.where(invalid_amount_rule())
 
 
 def negative_stock(inventory: DataFrame) -> DataFrame:
-    return inventory.where(F.col("stock_quantity") < 0)
+    return inventory.where(negative_stock_rule())
 
 
 def low_stock(inventory: DataFrame) -> DataFrame:
-    return inventory.where(F.col("stock_quantity") <= F.col("reorder_level"))
+    return inventory.where(low_stock_rule())
 
 
 def delivery_before_shipment(shipments: DataFrame) -> DataFrame:
-    return shipments.where(F.col("delivery_date") < F.col("shipment_date"))
+    return shipments.where(delivery_before_shipment_rule())
 
 
 def _dated_orders(orders: DataFrame) -> DataFrame:
@@ -73,8 +106,7 @@ def event_before_order(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def malformed_events(events: DataFrame) -> DataFrame:
-    return events.where(F.col("event_id").isNull() | F.col("order_id").isNull()
-                        | F.col("event_type").isNull() | F.col("event_timestamp").isNull())
+    return events.where(malformed_event_rule())
 
 
 def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:

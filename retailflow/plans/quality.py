@@ -146,12 +146,37 @@ ANOMALY_RULES = {
 }
 
 
+# Rules that look at one row of one table: counted together, one scan per table.
+_ROW_RULES = {
+    "customers": {"invalid_emails": A.invalid_email_rule},
+    "products": {"invalid_prices": A.invalid_price_rule},
+    "orders": {"invalid_order_statuses": A.invalid_status_rule, "invalid_order_amounts": A.invalid_amount_rule},
+    "inventory": {"negative_stock": A.negative_stock_rule, "low_stock": A.low_stock_rule},
+    "shipments": {"delivery_before_shipment": A.delivery_before_shipment_rule},
+    "events": {"malformed_events": A.malformed_event_rule},
+}
+
+
 def anomaly_report(spark: SparkSession, root: str) -> DataFrame:
-    """One scorecard row per anomaly rule: the number of offending rows."""
-    return audits.union_all([
-        rule(spark, root).agg(F.count(F.lit(1)).alias("offending_rows"))
-        .select(F.lit(name).alias("rule"), "offending_rows")
-        for name, rule in ANOMALY_RULES.items()])
+    """One scorecard row per anomaly rule: the number of offending rows.
+
+    Row rules of a table are counted in one aggregate over that table; rules
+    that compare tables run as their own joins.  Counts equal the row counts
+    of the rules' own jobs.
+    """
+    p = Parsed(spark, root)
+    parts = []
+    for table, rules in _ROW_RULES.items():
+        counts = getattr(p, table).agg(*[F.count_if(rule()).alias(name) for name, rule in rules.items()])
+        pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("offending_rows"))
+                                    for n in rules]))
+        parts.append(counts.select(pairs.alias("_r")).select("_r.rule", "_r.offending_rows"))
+    in_rows = {name for rules in _ROW_RULES.values() for name in rules}
+    for name, rule in ANOMALY_RULES.items():
+        if name not in in_rows:
+            parts.append(rule(spark, root).agg(F.count(F.lit(1)).alias("offending_rows"))
+                         .select(F.lit(name).alias("rule"), "offending_rows"))
+    return audits.union_all(parts)
 
 
 # ---- load audits ---------------------------------------------------------
