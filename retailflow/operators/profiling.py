@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators.audits import union_all
 from retailflow.operators.quantiles import exact_percentiles
 
 

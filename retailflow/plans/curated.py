@@ -29,8 +29,12 @@ class Star:
     as they are keyed, so every consumer sees the same keys.
     """
 
-    def __init__(self, spark: SparkSession, stg: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, stg: dict[str, DataFrame],
+                 dimensions: dict[str, DataFrame] | None = None):
         self.spark, self.stg = spark, stg
+        # Stored dimensions, when given, replace the ones this builder would key itself.
+        for name, df in (dimensions or {}).items():
+            self.__dict__[name] = df
 
     @classmethod
     def from_raw(cls, spark: SparkSession, root: str) -> "Star":
@@ -93,7 +97,7 @@ def fact_month(df: DataFrame) -> DataFrame:
     return df.withColumn(FACT_MONTH, F.floor(F.col("order_date_key") / 100).cast("int"))
 
 
-def _write(df: DataFrame, root: str, name: str) -> DataFrame:
+def write_curated(df: DataFrame, root: str, name: str) -> DataFrame:
     shaped = conform(df, schemas.CURATED[name], schemas.CURATED_WIDTHS.get(name), name)
     if name != "fact_order":
         return write_table(shaped, root, name)
@@ -104,15 +108,15 @@ def _write(df: DataFrame, root: str, name: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return _write(Star.from_raw(spark, root).dim_customer, scratch_root(spark, "curated"), "dim_customer")
+    return write_curated(Star.from_raw(spark, root).dim_customer, scratch_root(spark, "curated"), "dim_customer")
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return _write(Star.from_raw(spark, root).dim_product, scratch_root(spark, "curated"), "dim_product")
+    return write_curated(Star.from_raw(spark, root).dim_product, scratch_root(spark, "curated"), "dim_product")
 
 
 def dim_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    return _write(Star.from_raw(spark, root).dim_warehouse, scratch_root(spark, "curated"), "dim_warehouse")
+    return write_curated(Star.from_raw(spark, root).dim_warehouse, scratch_root(spark, "curated"), "dim_warehouse")
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +136,7 @@ def latest_event(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_order(spark: SparkSession, root: str) -> DataFrame:
-    return _write(Star.from_raw(spark, root).fact_order, scratch_root(spark, "curated"), "fact_order")
+    return write_curated(Star.from_raw(spark, root).fact_order, scratch_root(spark, "curated"), "fact_order")
 
 
 def product_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -162,10 +166,9 @@ def write_star_schema(spark: SparkSession, stg: dict[str, DataFrame], curated_ro
     built = Star(spark, stg)
     out = {}
     for name in ("dim_customer", "dim_date", "dim_product", "dim_warehouse"):
-        out[name] = _write(getattr(built, name), curated_root, name)
-    stored = Star(spark, stg)
-    stored.__dict__.update({k: out[k] for k in ("dim_customer", "dim_product", "dim_warehouse", "dim_date")})
-    out["fact_order"] = _write(stored.fact_order, curated_root, "fact_order")
+        out[name] = write_curated(getattr(built, name), curated_root, name)
+    stored = Star(spark, stg, dimensions=out)
+    out["fact_order"] = write_curated(stored.fact_order, curated_root, "fact_order")
     return out
 
 

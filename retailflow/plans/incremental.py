@@ -12,10 +12,10 @@ from retailflow.operators.audits import row_counts
 from retailflow.operators.changes import change_feed as net_changes
 from retailflow.operators.changes import changed_keys, merge_raw, winning_changes
 from retailflow.operators.incremental import KeySet
-from retailflow.plans.common import (
-    PARSED_EVENTS_CTE, STG_EVENTS_CTE, STG_INVENTORY_CTE, STG_ORDERS_CTE, STG_SHIPMENTS_CTE, Raw)
 from retailflow.operators.keys import next_key_start
-from retailflow.plans.curated import FACT_MONTH, STAR_CTES, Star, _write, fact_month
+from retailflow.plans.common import (
+    STG_EVENTS_CTE, STG_INVENTORY_CTE, STG_ORDERS_CTE, STG_SHIPMENTS_CTE, Raw)
+from retailflow.plans.curated import FACT_MONTH, STAR_CTES, Star, fact_month, write_curated
 from retailflow.sources import schemas
 from retailflow.sources.tables import conform, materialize, read_table, scratch_root, table_path, write_table
 
@@ -86,7 +86,7 @@ class Snapshot:
 
     def put_fact_months(self, df: DataFrame, prev: "Snapshot", months: set[str]) -> None:
         """Write the given months of the fact here; inherit every other month from ``prev``."""
-        written = _write(df, f"{self.root}/curated", FACT)
+        written = write_curated(df, f"{self.root}/curated", FACT)
         present = {m for m in _month_names(written)}
         base = f"{table_path(f'{self.root}/curated', FACT)}"
         where = self._locations()
@@ -110,7 +110,7 @@ class Snapshot:
 
     def put_cur(self, name: str, df: DataFrame) -> DataFrame:
         self._locations()[f"curated/{name}"] = f"{self.root}/curated"
-        return _write(df, f"{self.root}/curated", name)
+        return write_curated(df, f"{self.root}/curated", name)
 
     def inherit(self, layer: str, name: str, prev: "Snapshot") -> DataFrame:
         """Keep the previous version's table without copying it."""
@@ -313,7 +313,7 @@ def upsert_dim_warehouse(spark: SparkSession, root: str) -> DataFrame:
     before = Star.from_raw(spark, root).dim_warehouse
     merged = _merged_staging(spark, root)
     out = inc.upsert_dim_warehouse(before, merged["stg_shipments"], merged["stg_inventory"])
-    return _write(out, scratch_root(spark, "curated"), "dim_warehouse")
+    return write_curated(out, scratch_root(spark, "curated"), "dim_warehouse")
 
 
 def upsert_dim_product(spark: SparkSession, root: str) -> DataFrame:
@@ -325,7 +325,7 @@ def upsert_dim_product(spark: SparkSession, root: str) -> DataFrame:
     changed = KeySet.of(inc.affected_product_ids(named, staging.stage_inventory(raw.inventory),
                                                  raw.inventory_changes).select(F.col("product_id").alias("_key")))
     out = inc.upsert_dim_product(before, staging.stage_products(raw.products), merged["stg_inventory"], changed)
-    return _write(out, scratch_root(spark, "curated"), "dim_product")
+    return write_curated(out, scratch_root(spark, "curated"), "dim_product")
 
 
 def refresh_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -342,7 +342,7 @@ def refresh_fact(spark: SparkSession, root: str) -> DataFrame:
     dim_warehouse = inc.upsert_dim_warehouse(before.dim_warehouse, merged["stg_shipments"], merged["stg_inventory"])
     out = inc.refresh_fact(fact, order_set, merged["stg_orders"], merged["stg_shipments"], merged["stg_events"],
                            products, before.dim_product, before.dim_customer, dim_warehouse)
-    stored = _write(out, scratch_root(spark, "curated"), "fact_order")
+    stored = write_curated(out, scratch_root(spark, "curated"), "fact_order")
     return stored.select(*schemas.FACT_NATURAL_COLUMNS)
 
 
