@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.operators.keys import number_rows
 from retailflow.operators.star import lookup
 
 # Service level of the safety stock (one-sided z for about 95 %).
@@ -155,8 +156,16 @@ def order_recommendation(lines: DataFrame, stg_orders: DataFrame, stg_customers:
               .select("customer_id", "product_id").distinct())
     buyers = bought.join(segment, "customer_id").groupBy("segment", "product_id").agg(
         F.count(F.lit(1)).alias("segment_buyers"))
-    ranked = buyers.withColumn("rank", F.row_number().over(
-        Window.partitionBy("segment").orderBy(F.col("segment_buyers").desc(), F.col("product_id"))))
+    # Rank within segment without a per-segment window: number all rows in
+    # (segment, most buyers first, product id) order, then subtract each
+    # segment's first position (one row per segment).
+    ordered = buyers.withColumn("_neg_buyers", -F.col("segment_buyers"))
+    numbered = number_rows(ordered, "_pos", start=0, order_by=["segment", "_neg_buyers", "product_id"])
+    starts = numbered.groupBy("segment").agg(F.min("_pos").alias("_start"))
+    ranked = (numbered.join(starts, numbered["segment"].eqNullSafe(starts["segment"]))
+              .select(numbered["segment"], "product_id", "segment_buyers",
+                      (F.col("_pos") - F.col("_start") + 1).alias("rank")))
+    ranked = ranked.where(F.col("segment").isNotNull())
     needs = (segment.join(bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_bought")), "customer_id", "left")
              .select("customer_id", "segment",
                      F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("n_bought", F.lit(0)))).alias("rank")))

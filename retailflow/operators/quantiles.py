@@ -1,12 +1,14 @@
-"""Exact continuous percentiles that spill instead of holding values in memory.
+"""Exact continuous percentiles without holding a group's values in one task.
 
 Rows are first reduced to (group, value, multiplicity) with a map-side
-combined aggregate, so the work after it grows with the number of distinct
-values, not with the number of rows.  A running sum over the distinct values
-of each group then locates the two order statistics around each requested
-rank, and the percentile interpolates linearly between them (the usual
-``percentile_cont`` definition).  The running sum is a sort-based window, so
-a group with many distinct values spills to disk rather than failing.
+combined aggregate, so later steps grow with the number of distinct values,
+not with the number of rows.  Those triples are range-partitioned in
+(group, value) order and stored; a running sum inside each partition plus the
+totals of the group's earlier partitions (a table of one row per partition and
+group) gives every value its span of positions.  The percentile interpolates
+linearly between the two order statistics around the requested rank (the
+usual ``percentile_cont`` definition).  No step needs a whole group, or all
+values, in one task.
 """
 
 from __future__ import annotations
@@ -14,21 +16,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.sources.tables import materialize
+
+_LOW_BITS = 33
+
 
 def exact_percentiles(df: DataFrame, value: str, probs: dict[str, float],
                       by: tuple[str, ...] = ()) -> DataFrame:
     """One row per group with a double column per requested percentile.
 
     ``probs`` maps output column names to fractions in [0, 1].  NULL values
-    are ignored; a group with no values gets NULL percentiles.
+    are ignored; a group with no values has no row.
     """
-    v = F.col(value).cast("double")
+    by = list(by)
     counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    ordered = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+              .groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    ordered = counts.repartitionByRange(*by, "_v").sortWithinPartitions(*by, "_v")
+    stored = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()))
+    stored = stored.withColumn("_part", F.shiftright("_mid", _LOW_BITS))
+    # Running count inside each (partition, group) piece, in value order.
+    inside = Window.partitionBy("_part", *by).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    local = stored.withColumn("_local_end", F.sum("_c").over(inside))
+    # Count of the group's values in its earlier partitions, and the group's size.
+    pieces = stored.groupBy("_part", *by).agg(F.sum("_c").alias("_piece"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
-    cum = (counts.withColumn("_end", F.sum("_c").over(ordered))
-           .withColumn("_n", F.sum("_c").over(whole)))
+    offsets = pieces.select("_part", *[F.col(c).alias(f"_g_{c}") for c in by],
+                            F.coalesce(F.sum("_piece").over(earlier), F.lit(0)).alias("_before"),
+                            F.sum("_piece").over(whole).alias("_n"))
+    cond = local["_part"] == offsets["_part"]
+    for c in by:
+        cond = cond & local[c].eqNullSafe(offsets[f"_g_{c}"])
+    spans = local.join(offsets, cond).select(
+        *[local[c] for c in by], "_v", "_c", (F.col("_before") + F.col("_local_end")).alias("_end"), "_n")
     start = F.col("_end") - F.col("_c")  # zero-based first position of this value
     aggs = []
     for name, p in probs.items():
@@ -39,5 +59,5 @@ def exact_percentiles(df: DataFrame, value: str, probs: dict[str, float],
         frac = F.max(rank - lo)
         aggs.append((at_lo + frac * (at_hi - at_lo)).alias(name))
     if by:
-        return cum.groupBy(*by).agg(*aggs)
-    return cum.agg(*aggs)
+        return spans.groupBy(*by).agg(*aggs)
+    return spans.agg(*aggs)

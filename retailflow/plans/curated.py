@@ -15,7 +15,8 @@ from retailflow.plans.common import (
     STG_PRODUCTS_CTE, STG_SHIPMENTS_CTE, Raw)
 from retailflow.plans.staging import write_staging_layer
 from retailflow.sources import schemas
-from retailflow.sources.tables import conform, materialize, scratch_root, table_path, write_table
+from retailflow.sources.layout import write_layer_table
+from retailflow.sources.tables import conform, materialize, scratch_root
 
 # Reader roles shown by the masked customer view.
 ROLES = ("ACCOUNTADMIN", "ADMIN", "ANALYST", "OPERATIONS", "PUBLIC")
@@ -88,23 +89,11 @@ class Star:
         return star.inventory_reconciliation(self.product_demand(), self.stg["stg_inventory"])
 
 
-# The fact is stored partitioned by order month (yyyymm), so readers prune by
-# date and an incremental batch rewrites only the months it touches.
-FACT_MONTH = "order_month"
-
-
-def fact_month(df: DataFrame) -> DataFrame:
-    return df.withColumn(FACT_MONTH, F.floor(F.col("order_date_key") / 100).cast("int"))
-
-
 def write_curated(df: DataFrame, root: str, name: str) -> DataFrame:
-    shaped = conform(df, schemas.CURATED[name], schemas.CURATED_WIDTHS.get(name), name)
-    if name != "fact_order":
-        return write_table(shaped, root, name)
-    path = table_path(root, name)
-    fact_month(shaped).write.mode("overwrite").partitionBy(FACT_MONTH).parquet(path)
+    """Conform a curated table to its declared schema and store it (the fact by order month)."""
     schema = schemas.CURATED[name]
-    return shaped.sparkSession.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    shaped = conform(df, schema, schemas.CURATED_WIDTHS.get(name), name)
+    return write_layer_table(shaped, root, name, schema)
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:

@@ -10,13 +10,15 @@ from retailflow.operators import incremental as inc
 from retailflow.operators import staging
 from retailflow.operators.audits import row_counts
 from retailflow.operators.changes import change_feed as net_changes
-from retailflow.operators.changes import changed_keys, merge_raw, winning_changes
+from retailflow.functions.events import event_key
+from retailflow.operators.changes import changed_keys, merge_raw, winning_changes, winning_inserts
 from retailflow.operators.incremental import KeySet
 from retailflow.operators.keys import next_key_start
 from retailflow.plans.common import (
     STG_EVENTS_CTE, STG_INVENTORY_CTE, STG_ORDERS_CTE, STG_SHIPMENTS_CTE, Raw)
-from retailflow.plans.curated import FACT_MONTH, STAR_CTES, Star, fact_month, write_curated
+from retailflow.plans.curated import STAR_CTES, Star, write_curated
 from retailflow.sources import schemas
+from retailflow.sources.layout import in_months, is_monthly, month_folder, month_names, write_layer_table
 from retailflow.sources.tables import conform, materialize, read_table, scratch_root, table_path, write_table
 
 STAGING_TABLES = ("stg_customers", "stg_orders", "stg_products", "stg_shipments", "stg_inventory",
@@ -33,9 +35,11 @@ class Snapshot:
     """One version of the staging and curated tables.
 
     Tables a version rewrites live under its own root; tables it leaves
-    unchanged are inherited from the previous version, and a small manifest
-    (one row per table: its folder) records where each table lives, so a
-    batch never copies a table it did not change.
+    unchanged are inherited from the previous version.  Monthly tables (see
+    ``sources.layout``) are tracked per month, so a version can rewrite some
+    months of a table and inherit the rest.  A small manifest (one row per
+    table or month: its folder) records where everything lives; a version is
+    complete once its manifest is written.
     """
 
     MANIFEST_SCHEMA = "table_name string, folder string"
@@ -56,66 +60,83 @@ class Snapshot:
     def folder(self, layer: str, name: str) -> str:
         return self._locations().get(f"{layer}/{name}", f"{self.root}/{layer}")
 
-    def stg(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder("stg", name), name, schemas.STG[name])
-
-    def cur(self, name: str) -> DataFrame:
-        if name == FACT:
-            return self.fact()
-        return read_table(self.spark, self.folder("curated", name), name, schemas.CURATED[name])
-
-    def fact_months(self) -> dict[str, str]:
-        """Month partition (yyyymm text) -> folder, for every month the fact holds."""
-        prefix = f"curated/{FACT}@"
+    def months(self, layer: str, name: str) -> dict[str, str]:
+        """Month (folder name) -> folder, for a monthly table tracked by month."""
+        prefix = f"{layer}/{name}@"
         return {k[len(prefix):]: v for k, v in self._locations().items() if k.startswith(prefix)}
 
-    def fact(self, months=None) -> DataFrame:
-        """The fact, or only the given months of it (read from their folders alone)."""
-        schema = schemas.CURATED[FACT]
-        folders = self.fact_months()
-        if not folders:
-            whole = read_table(self.spark, self.folder("curated", FACT), FACT, schema)
-            if months is not None:
-                whole = fact_month(whole).where(F.col(FACT_MONTH).isin([int(m) for m in months if m != NULL_MONTH])
-                                                | (F.col(FACT_MONTH).isNull() & F.lit(NULL_MONTH in months)))
-            return whole.select(*schema.fieldNames())
-        chosen = [f for m, f in folders.items() if months is None or m in months]
+    def table(self, layer: str, name: str, months=None) -> DataFrame:
+        """A table, or for a monthly table only the given months (read from their folders alone)."""
+        schema = (schemas.STG if layer == "stg" else schemas.CURATED)[name]
+        tracked = self.months(layer, name) if is_monthly(name) else {}
+        if not tracked:
+            whole = read_table(self.spark, self.folder(layer, name), name, schema).select(*schema.fieldNames())
+            return whole if months is None else whole.where(in_months(name, months))
+        chosen = [f for m, f in tracked.items() if months is None or m in months]
         if not chosen:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*chosen)
 
-    def put_fact_months(self, df: DataFrame, prev: "Snapshot", months: set[str]) -> None:
-        """Write the given months of the fact here; inherit every other month from ``prev``."""
-        written = write_curated(df, f"{self.root}/curated", FACT)
-        present = {m for m in _month_names(written)}
-        base = f"{table_path(f'{self.root}/curated', FACT)}"
+    def stg(self, name: str, months=None) -> DataFrame:
+        return self.table("stg", name, months)
+
+    def cur(self, name: str, months=None) -> DataFrame:
+        return self.table("curated", name, months)
+
+    def fact(self, months=None) -> DataFrame:
+        return self.table("curated", FACT, months)
+
+    def _store(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        if layer == "stg":
+            return write_layer_table(conform(df, schemas.STG[name], schemas.STG_WIDTHS[name], name),
+                                     f"{self.root}/stg", name, schemas.STG[name])
+        return write_curated(df, f"{self.root}/curated", name)
+
+    def _track(self, layer: str, name: str, written: DataFrame, inherited: dict[str, str]) -> None:
         where = self._locations()
-        for m, folder in prev.fact_months().items():
-            if m not in months:
-                where[f"curated/{FACT}@{m}"] = folder
-        for m in present:
-            where[f"curated/{FACT}@{m}"] = f"{base}/{FACT_MONTH}={m}"
-
-    def record_fact_months(self) -> None:
-        """List the month folders of a fact written whole under this root."""
-        base = table_path(f"{self.root}/curated", FACT)
-        whole = read_table(self.spark, f"{self.root}/curated", FACT, schemas.CURATED[FACT])
-        for m in _month_names(whole):
-            self._locations()[f"curated/{FACT}@{m}"] = f"{base}/{FACT_MONTH}={m}"
+        for key in [k for k in where if k.startswith(f"{layer}/{name}@") or k == f"{layer}/{name}"]:
+            del where[key]
+        if not is_monthly(name):
+            where[f"{layer}/{name}"] = f"{self.root}/{layer}"
+            return
+        where.update({f"{layer}/{name}@{m}": f for m, f in inherited.items()})
+        for m in month_names(written, name):
+            where[f"{layer}/{name}@{m}"] = month_folder(f"{self.root}/{layer}", name, m)
+
+    def put(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        """Write a whole table into this version."""
+        written = self._store(layer, name, df)
+        self._track(layer, name, written, {})
+        return self.table(layer, name)
+
+    def put_months(self, layer: str, name: str, df: DataFrame, prev: "Snapshot", months) -> DataFrame:
+        """Write the given months of a monthly table; inherit its other months from ``prev``."""
+        written = self._store(layer, name, df)
+        kept = {m: f for m, f in prev.months(layer, name).items() if m not in months}
+        self._track(layer, name, written, kept)
+        return self.table(layer, name)
 
     def put_stg(self, name: str, df: DataFrame) -> DataFrame:
-        shaped = conform(df, schemas.STG[name], schemas.STG_WIDTHS[name], name)
-        self._locations()[f"stg/{name}"] = f"{self.root}/stg"
-        return write_table(shaped, f"{self.root}/stg", name)
+        return self.put("stg", name, df)
 
     def put_cur(self, name: str, df: DataFrame) -> DataFrame:
-        self._locations()[f"curated/{name}"] = f"{self.root}/curated"
-        return write_curated(df, f"{self.root}/curated", name)
+        return self.put("curated", name, df)
+
+    def record(self) -> None:
+        """Track every table written whole under this root (after a full load)."""
+        for name in schemas.STG:
+            self._track("stg", name, self.table("stg", name), {})
+        for name in schemas.CURATED:
+            self._track("curated", name, self.table("curated", name), {})
 
     def inherit(self, layer: str, name: str, prev: "Snapshot") -> DataFrame:
         """Keep the previous version's table without copying it."""
-        self._locations()[f"{layer}/{name}"] = prev.folder(layer, name)
-        return self.stg(name) if layer == "stg" else self.cur(name)
+        where = self._locations()
+        if is_monthly(name) and prev.months(layer, name):
+            where.update({f"{layer}/{name}@{m}": f for m, f in prev.months(layer, name).items()})
+        else:
+            where[f"{layer}/{name}"] = prev.folder(layer, name)
+        return self.table(layer, name)
 
     def commit(self) -> None:
         """Write the manifest; a version is complete once its manifest exists."""
@@ -131,14 +152,6 @@ class Snapshot:
 
 
 FACT = "fact_order"
-# Folder name Spark gives the partition of rows whose month is NULL.
-NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _month_names(fact: DataFrame) -> list[str]:
-    """Distinct month partitions of fact rows, as folder names (a calendar-bounded list)."""
-    months = fact_month(fact).select(FACT_MONTH).distinct().collect()
-    return [NULL_MONTH if r[0] is None else str(r[0]) for r in months]
 
 
 # Last applied change per key and feed: its sequence number and whether it was an INSERT.
@@ -174,7 +187,7 @@ def full_load(spark: SparkSession, root: str, snapshot_root: str) -> Snapshot:
     write_star_schema(spark, stg, f"{snapshot_root}/curated")
     for feed in schemas.FEEDS:
         write_table(spark.createDataFrame([], APPLIED_SCHEMA), f"{snapshot_root}/applied", feed)
-    snap.record_fact_months()
+    snap.record()
     snap.commit()
     return snap
 
@@ -196,12 +209,27 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
     named_products = inc.changed_product_ids(feeds["inventory_changes"])
     feeds = {feed: fresh_changes(prev, nxt, feed, rows) for feed, rows in feeds.items()}
     order_keys = KeySet.of(changed_keys(feeds["order_changes"], F.col("order_id")))
-    orders = nxt.put_stg("stg_orders", inc.merge_orders(prev.stg("stg_orders"), feeds["order_changes"]))
-    shipments = nxt.put_stg("stg_shipments", inc.merge_shipments(prev.stg("stg_shipments"),
-                                                                 feeds["shipment_changes"], orders, order_keys))
+    ship_keys = KeySet.of(changed_keys(feeds["shipment_changes"], F.col("shipment_id")))
+    event_keys = KeySet.of(changed_keys(feeds["event_changes"], event_key("raw")))
+
+    # Orders: only the months holding a changed order's old or new rows are rewritten.
+    new_orders = staging.stage_orders(winning_inserts(feeds["order_changes"], F.col("order_id")))
+    o_months = months_touched("stg_orders", order_keys.semi(prev.stg("stg_orders"), "order_id"), new_orders)
+    orders = nxt.put_months("stg", "stg_orders", inc.merge_orders(prev.stg("stg_orders", o_months),
+                                                                  feeds["order_changes"]), prev, o_months)
+    # Shipments: months of changed shipments, of shipments of changed orders, and of new rows.
+    prev_ships = prev.stg("stg_shipments")
+    touched = ship_keys.semi(prev_ships, "shipment_id").unionByName(order_keys.semi(prev_ships, "order_id"))
+    new_ships = staging.parse_shipments(winning_inserts(feeds["shipment_changes"], F.col("shipment_id")))
+    s_months = months_touched("stg_shipments", touched, new_ships)
+    shipments = nxt.put_months("stg", "stg_shipments", inc.merge_shipments(
+        prev.stg("stg_shipments", s_months), feeds["shipment_changes"], orders, order_keys), prev, s_months)
     inventory = nxt.put_stg("stg_inventory", inc.merge_inventory(prev.stg("stg_inventory"),
                                                                  feeds["inventory_changes"]))
-    events = nxt.put_stg("stg_events", inc.merge_events(prev.stg("stg_events"), feeds["event_changes"]))
+    new_events = staging.stage_events(winning_inserts(feeds["event_changes"], event_key("raw")))
+    e_months = months_touched("stg_events", event_keys.semi(prev.stg("stg_events"), "event_id"), new_events)
+    events = nxt.put_months("stg", "stg_events", inc.merge_events(prev.stg("stg_events", e_months),
+                                                                  feeds["event_changes"]), prev, e_months)
     changed_orders = write_table(named_orders, f"{out_root}/keys", "changed_orders")
     changed_products = write_table(named_products, f"{out_root}/keys", "changed_products")
     products = nxt.inherit("stg", "stg_products", prev)
@@ -228,18 +256,25 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
                                                                     product_set))
     dim_warehouse = nxt.put_cur("dim_warehouse", inc.upsert_dim_warehouse(prev.cur("dim_warehouse"), shipments,
                                                                           inventory))
-    # Only the months that hold a changed order's old or new rows are rewritten.
+    # Fact: only the months that hold a changed order's old or new rows are rewritten.
     start = next_key_start(prev.fact().select("fact_order_key"), "fact_order_key")
     rebuilt = materialize(inc.rebuilt_fact_rows(order_set, orders, shipments, events, products, dim_product,
                                                 dim_customer, dim_warehouse, start))
-    old_rows = order_set.semi(prev.fact(), "order_id")
-    months = set(_month_names(old_rows.unionByName(rebuilt)))
-    kept = order_set.anti(prev.fact(months), "order_id")
-    nxt.put_fact_months(kept.unionByName(rebuilt), prev, months)
+    f_months = months_touched(FACT, order_set.semi(prev.fact(), "order_id"), rebuilt)
+    kept = order_set.anti(prev.fact(f_months), "order_id")
+    nxt.put_months("curated", FACT, kept.unionByName(rebuilt), prev, f_months)
     nxt.commit()
     return nxt
 
 
+def months_touched(name: str, *frames: DataFrame) -> set[str]:
+    """Months of a monthly table that hold any of the given rows (a calendar-bounded set)."""
+    out: set[str] = set()
+    for df in frames:
+        out.update(month_names(df, name))
+    return out
+
+
 def _refreshed_counts(snap: Snapshot) -> DataFrame:
     return row_counts({"stg_orders": snap.stg("stg_orders"), "stg_shipments": snap.stg("stg_shipments"),
                        "stg_inventory": snap.stg("stg_inventory"), "stg_events": snap.stg("stg_events"),

@@ -9,7 +9,8 @@ from retailflow.plans.common import (
     STG_CUSTOMERS_CTE, STG_EVENTS_CTE, STG_INVENTORY_CTE, STG_ORDER_ITEMS_CTE, STG_ORDERS_CTE,
     STG_PRODUCTS_CTE, STG_SHIPMENTS_CTE, Raw)
 from retailflow.sources import schemas
-from retailflow.sources.tables import conform, scratch_root, write_table
+from retailflow.sources.layout import write_layer_table
+from retailflow.sources.tables import conform, scratch_root
 
 # Entities of the raw-against-staged count report: (label, raw table, staged table).
 ENTITIES = (("CUSTOMERS", "raw_customers", "stg_customers"),
@@ -79,7 +80,8 @@ def write_staging_layer(spark: SparkSession, root: str, stg_root: str) -> dict[s
     """Full load: clean every raw table under ``root`` into ``stg_root``.
 
     Orders are written before shipments (shipments are flagged against the
-    stored orders) and before order lines.  Every table is conformed to its
+    stored orders) and before order lines.  Orders, shipments and events are
+    stored by month.  Every table is conformed to its
     declared types, so over-long text fails the load, and replaces what the
     staging root held.  Returns the stored tables.
     """
@@ -88,7 +90,7 @@ def write_staging_layer(spark: SparkSession, root: str, stg_root: str) -> dict[s
 
     def put(name: str, df: DataFrame) -> DataFrame:
         shaped = conform(df, schemas.STG[name], schemas.STG_WIDTHS[name], name)
-        out[name] = write_table(shaped, stg_root, name)
+        out[name] = write_layer_table(shaped, stg_root, name, schemas.STG[name])
         return out[name]
 
     put("stg_customers", staging.stage_customers(raw.customers))

@@ -97,9 +97,13 @@ def test_small_batch_rewrites_only_touched_months(spark, sf001):
     small = {name: (rows.where(F.col("cdc_seq") == seq) if name == "order_changes" else rows.limit(0))
              for name, rows in feeds.items()}
     nxt = plans.apply_changes_to_snapshot(spark, base, small, f"{work}/v1")
-    before, after = base.fact_months(), nxt.fact_months()
+    before, after = base.months("curated", "fact_order"), nxt.months("curated", "fact_order")
     rewritten = {m for m, folder in after.items() if folder.startswith(f"{work}/v1")}
     assert 1 <= len(rewritten) <= 2
     assert all(after[m] == before[m] for m in after if m not in rewritten)
     assert nxt.folder("stg", "stg_customers") == base.folder("stg", "stg_customers")
+    o_before, o_after = base.months("stg", "stg_orders"), nxt.months("stg", "stg_orders")
+    assert 1 <= sum(1 for m, f in o_after.items() if f.startswith(f"{work}/v1")) <= 2
+    assert sum(1 for m in o_after if o_after[m] == o_before.get(m)) >= 1
+    assert all(f == base.months("stg", "stg_events")[m] for m, f in nxt.months("stg", "stg_events").items())
     assert nxt.fact().count() == nxt.fact().select("fact_order_key").distinct().count()
