@@ -161,9 +161,9 @@ def order_recommendation(lines: DataFrame, stg_orders: DataFrame, stg_customers:
     # segment's first position (one row per segment).
     ordered = buyers.withColumn("_neg_buyers", -F.col("segment_buyers"))
     numbered = number_rows(ordered, "_pos", start=0, order_by=["segment", "_neg_buyers", "product_id"])
-    starts = numbered.groupBy("segment").agg(F.min("_pos").alias("_start"))
-    ranked = (numbered.join(starts, numbered["segment"].eqNullSafe(starts["segment"]))
-              .select(numbered["segment"], "product_id", "segment_buyers",
+    starts = numbered.groupBy(F.col("segment").alias("_seg")).agg(F.min("_pos").alias("_start"))
+    ranked = (numbered.join(starts, F.col("segment").eqNullSafe(F.col("_seg")))
+              .select("segment", "product_id", "segment_buyers",
                       (F.col("_pos") - F.col("_start") + 1).alias("rank")))
     ranked = ranked.where(F.col("segment").isNotNull())
     needs = (segment.join(bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_bought")), "customer_id", "left")
