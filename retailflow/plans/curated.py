@@ -22,6 +22,25 @@ from retailflow.sources.tables import conform, materialize, scratch_root
 ROLES = ("ACCOUNTADMIN", "ADMIN", "ANALYST", "OPERATIONS", "PUBLIC")
 
 
+class StoredOnUse(dict):
+    """Tables computed the first time they are asked for, then stored.
+
+    Every consumer of a table then reads the same stored rows, the raw tables
+    are scanned once per staged table, and downstream plans start from files
+    instead of repeating the cleaning steps.
+    """
+
+    def __init__(self, builders):
+        super().__init__()
+        self.builders = builders
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in self.builders:
+            raise KeyError(name)
+        self[name] = materialize(self.builders[name](self))
+        return self[name]
+
+
 class Star:
     """Builds the curated tables from a set of staging tables.
 
@@ -39,14 +58,17 @@ class Star:
 
     @classmethod
     def from_raw(cls, spark: SparkSession, root: str) -> "Star":
+        """A builder over the raw tables under ``root``; staged tables are stored on first use."""
         raw = Raw(spark, root)
-        orders = staging.stage_orders(raw.orders)
-        products = staging.stage_products(raw.products)
-        stg = {"stg_customers": staging.stage_customers(raw.customers), "stg_orders": orders,
-               "stg_products": products, "stg_shipments": staging.stage_shipments(raw.shipments, orders),
-               "stg_inventory": staging.stage_inventory(raw.inventory),
-               "stg_events": staging.stage_events(raw.events)}
-        return cls(spark, stg)
+        builders = {
+            "stg_customers": lambda stg: staging.stage_customers(raw.customers),
+            "stg_orders": lambda stg: staging.stage_orders(raw.orders),
+            "stg_products": lambda stg: staging.stage_products(raw.products),
+            "stg_shipments": lambda stg: staging.stage_shipments(raw.shipments, stg["stg_orders"]),
+            "stg_inventory": lambda stg: staging.stage_inventory(raw.inventory),
+            "stg_events": lambda stg: staging.stage_events(raw.events),
+        }
+        return cls(spark, StoredOnUse(builders))
 
     @cached_property
     def order_items(self) -> DataFrame:

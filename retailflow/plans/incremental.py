@@ -16,9 +16,10 @@ from retailflow.operators.incremental import KeySet
 from retailflow.operators.keys import next_key_start
 from retailflow.plans.common import (
     STG_EVENTS_CTE, STG_INVENTORY_CTE, STG_ORDERS_CTE, STG_SHIPMENTS_CTE, Raw)
-from retailflow.plans.curated import STAR_CTES, Star, write_curated
+from retailflow.plans.curated import STAR_CTES, Star, StoredOnUse, write_curated
 from retailflow.sources import schemas
-from retailflow.sources.layout import in_months, is_monthly, month_folder, month_names, write_layer_table
+from retailflow.sources.layout import (
+    in_months, is_monthly, month_folder, month_names_of, month_of, write_layer_table, written_months)
 from retailflow.sources.tables import conform, materialize, read_table, scratch_root, table_path, write_table
 
 STAGING_TABLES = ("stg_customers", "stg_orders", "stg_products", "stg_shipments", "stg_inventory",
@@ -92,7 +93,7 @@ class Snapshot:
                                      f"{self.root}/stg", name, schemas.STG[name])
         return write_curated(df, f"{self.root}/curated", name)
 
-    def _track(self, layer: str, name: str, written: DataFrame, inherited: dict[str, str]) -> None:
+    def _track(self, layer: str, name: str, inherited: dict[str, str]) -> None:
         where = self._locations()
         for key in [k for k in where if k.startswith(f"{layer}/{name}@") or k == f"{layer}/{name}"]:
             del where[key]
@@ -100,20 +101,21 @@ class Snapshot:
             where[f"{layer}/{name}"] = f"{self.root}/{layer}"
             return
         where.update({f"{layer}/{name}@{m}": f for m, f in inherited.items()})
-        for m in month_names(written, name):
+        schema = (schemas.STG if layer == "stg" else schemas.CURATED)[name]
+        for m in written_months(self.spark, f"{self.root}/{layer}", name, schema):
             where[f"{layer}/{name}@{m}"] = month_folder(f"{self.root}/{layer}", name, m)
 
     def put(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Write a whole table into this version."""
-        written = self._store(layer, name, df)
-        self._track(layer, name, written, {})
+        self._store(layer, name, df)
+        self._track(layer, name, {})
         return self.table(layer, name)
 
     def put_months(self, layer: str, name: str, df: DataFrame, prev: "Snapshot", months) -> DataFrame:
         """Write the given months of a monthly table; inherit its other months from ``prev``."""
-        written = self._store(layer, name, df)
+        self._store(layer, name, df)
         kept = {m: f for m, f in prev.months(layer, name).items() if m not in months}
-        self._track(layer, name, written, kept)
+        self._track(layer, name, kept)
         return self.table(layer, name)
 
     def put_stg(self, name: str, df: DataFrame) -> DataFrame:
@@ -125,9 +127,9 @@ class Snapshot:
     def record(self) -> None:
         """Track every table written whole under this root (after a full load)."""
         for name in schemas.STG:
-            self._track("stg", name, self.table("stg", name), {})
+            self._track("stg", name, {})
         for name in schemas.CURATED:
-            self._track("curated", name, self.table("curated", name), {})
+            self._track("curated", name, {})
 
     def inherit(self, layer: str, name: str, prev: "Snapshot") -> DataFrame:
         """Keep the previous version's table without copying it."""
@@ -269,10 +271,11 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
 
 def months_touched(name: str, *frames: DataFrame) -> set[str]:
     """Months of a monthly table that hold any of the given rows (a calendar-bounded set)."""
-    out: set[str] = set()
-    for df in frames:
-        out.update(month_names(df, name))
-    return out
+    month = month_of(name).alias("_month")
+    union = frames[0].select(month)
+    for df in frames[1:]:
+        union = union.unionByName(df.select(month))
+    return set(month_names_of(union))
 
 
 def _refreshed_counts(snap: Snapshot) -> DataFrame:
@@ -298,17 +301,26 @@ def change_feed(spark: SparkSession, root: str) -> DataFrame:
     return net_changes(raw.orders, new, "order_id")
 
 
-def _merged_staging(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _merged_staging(spark: SparkSession, root: str, before: dict[str, DataFrame] | None = None
+                    ) -> dict[str, DataFrame]:
+    """Staging after one batch of all change feeds; each table is stored on first use.
+
+    ``before`` is the staging the changes apply to (a full load of the raw
+    tables when not given).  Shipments are merged against the merged orders.
+    """
     raw = Raw(spark, root)
-    orders = inc.merge_orders(staging.stage_orders(raw.orders), raw.order_changes)
-    order_keys = KeySet.of(changed_keys(raw.order_changes, F.col("order_id")))
-    old_ships = staging.stage_shipments(raw.shipments, staging.stage_orders(raw.orders))
-    return {
-        "stg_orders": orders,
-        "stg_shipments": inc.merge_shipments(old_ships, raw.shipment_changes, orders, order_keys),
-        "stg_inventory": inc.merge_inventory(staging.stage_inventory(raw.inventory), raw.inventory_changes),
-        "stg_events": inc.merge_events(staging.stage_events(raw.events), raw.event_changes),
-    }
+    before = before if before is not None else Star.from_raw(spark, root).stg
+
+    def shipments(merged):
+        order_keys = KeySet.of(changed_keys(raw.order_changes, F.col("order_id")))
+        return inc.merge_shipments(before["stg_shipments"], raw.shipment_changes, merged["stg_orders"], order_keys)
+
+    return StoredOnUse({
+        "stg_orders": lambda merged: inc.merge_orders(before["stg_orders"], raw.order_changes),
+        "stg_shipments": shipments,
+        "stg_inventory": lambda merged: inc.merge_inventory(before["stg_inventory"], raw.inventory_changes),
+        "stg_events": lambda merged: inc.merge_events(before["stg_events"], raw.event_changes),
+    })
 
 
 def _merged_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -345,21 +357,22 @@ def changed_products(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_dim_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse dimension before the changes, upserted with merged shipments and inventory."""
-    before = Star.from_raw(spark, root).dim_warehouse
-    merged = _merged_staging(spark, root)
-    out = inc.upsert_dim_warehouse(before, merged["stg_shipments"], merged["stg_inventory"])
+    built = Star.from_raw(spark, root)
+    merged = _merged_staging(spark, root, built.stg)
+    out = inc.upsert_dim_warehouse(built.dim_warehouse, merged["stg_shipments"], merged["stg_inventory"])
     return write_curated(out, scratch_root(spark, "curated"), "dim_warehouse")
 
 
 def upsert_dim_product(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension before the changes, with stock recomputed from merged inventory."""
     raw = Raw(spark, root)
-    before = Star.from_raw(spark, root).dim_product
-    merged = _merged_staging(spark, root)
+    built = Star.from_raw(spark, root)
+    before = built.dim_product
+    merged = _merged_staging(spark, root, built.stg)
     named = inc.changed_product_ids(raw.inventory_changes)
-    changed = KeySet.of(inc.affected_product_ids(named, staging.stage_inventory(raw.inventory),
+    changed = KeySet.of(inc.affected_product_ids(named, built.stg["stg_inventory"],
                                                  raw.inventory_changes).select(F.col("product_id").alias("_key")))
-    out = inc.upsert_dim_product(before, staging.stage_products(raw.products), merged["stg_inventory"], changed)
+    out = inc.upsert_dim_product(before, built.stg["stg_products"], merged["stg_inventory"], changed)
     return write_curated(out, scratch_root(spark, "curated"), "dim_product")
 
 
@@ -368,12 +381,12 @@ def refresh_fact(spark: SparkSession, root: str) -> DataFrame:
     raw = Raw(spark, root)
     before = Star.from_raw(spark, root)
     fact = before.fact_order
-    merged = _merged_staging(spark, root)
+    merged = _merged_staging(spark, root, before.stg)
     old = before.stg
     affected = inc.affected_order_ids(changed_orders(spark, root), old["stg_shipments"], raw.shipment_changes,
                                       old["stg_events"], raw.event_changes)
     order_set = KeySet.of(affected.select(F.col("order_id").alias("_key")))
-    products = staging.stage_products(raw.products)
+    products = before.stg["stg_products"]
     dim_warehouse = inc.upsert_dim_warehouse(before.dim_warehouse, merged["stg_shipments"], merged["stg_inventory"])
     out = inc.refresh_fact(fact, order_set, merged["stg_orders"], merged["stg_shipments"], merged["stg_events"],
                            products, before.dim_product, before.dim_customer, dim_warehouse)

@@ -8,6 +8,8 @@ The month is a folder name, not a column of the declared schema.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,10 +53,22 @@ def write_layer_table(df: DataFrame, root: str, name: str, schema: T.StructType)
 
 def month_names(df: DataFrame, name: str) -> list[str]:
     """Distinct months of rows as folder names; a calendar-bounded list."""
-    rows = df.select(month_of(name).alias(MONTH_COLUMN)).distinct().collect()
+    return month_names_of(df.select(month_of(name).alias(MONTH_COLUMN)))
+
+
+def month_names_of(months: DataFrame) -> list[str]:
+    """Distinct values of a one-column frame of months, as folder names."""
+    rows = months.distinct().collect()
     return [NULL_MONTH if r[0] is None else str(r[0]) for r in rows]
 
 
+def written_months(spark, root: str, name: str, schema: T.StructType) -> list[str]:
+    """Months present in a stored monthly table, read from its file listing (no Spark job)."""
+    files = spark.read.schema(schema).parquet(table_path(root, name)).inputFiles()
+    found = {m.group(1) for f in files if (m := re.search(rf"/{MONTH_COLUMN}=([^/]+)/", f))}
+    return sorted(found)
+
+
 def month_folder(root: str, name: str, month: str) -> str:
     return f"{table_path(root, name)}/{MONTH_COLUMN}={month}"
 
