@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+class Words(NamedTuple):
+    """Words of consecutive texts: hashes, words per text, and byte bounds within the texts."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, grown on demand."""
 
@@ -60,12 +70,13 @@ def chunks(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each word (A-Z lower-cased) of consecutive texts, and each text's number of words."""
+def split_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
+    """The words of consecutive texts with a 64-bit hash each; A-Z count as a-z."""
     at = bounds - bounds[0]
     part = data[bounds[0]:bounds[-1]]
     if not len(part):
-        return np.zeros(0, np.uint64), np.zeros(len(at) - 1, np.int64)
+        none = np.zeros(0, np.int64)
+        return Words(np.zeros(0, np.uint64), np.zeros(len(at) - 1, np.int64), none, none)
     up, down = _Powers.upto(len(part) + 1)
     held = inside[part]
     edge = np.zeros(len(part) + 1, bool)
@@ -74,4 +85,4 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tup
     ends = np.flatnonzero(held & (edge[1:] | ~np.concatenate([held[1:], [False]]))) + 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LOWER[part] * up[:len(part)])])
     hashes = (sums[ends] - sums[starts]) * down[starts]
-    return mix(hashes), np.diff(np.searchsorted(starts, at))
+    return Words(mix(hashes), np.diff(np.searchsorted(starts, at)), starts + bounds[0], ends + bounds[0])

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm.components import components
-from retailflow.llm.hashing import LETTERS, chunks, mix, text_bytes, word_hashes
+from retailflow.llm.hashing import LETTERS, chunks, mix, split_words, text_bytes
 from retailflow.llm.membership import key_filter, may_hold
 from retailflow.sources.tables import materialize, table_path
 
@@ -46,7 +46,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Sorted distinct shingle hashes of each text, some texts at a time, with the first one's index."""
     data, bounds = text_bytes(texts)
     for first, last in chunks(bounds):
-        words, counts = word_hashes(data, bounds[first:last + 1], LETTERS)
+        words, counts, *_ = split_words(data, bounds[first:last + 1], LETTERS)
         sets = []
         for w in np.split(words, np.cumsum(counts)[:-1]):
             n = max(len(w) - WORDS + 1, min(len(w), 1))
