@@ -61,11 +61,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), bounds
 
 
-def chunks(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of whole texts of about a megabyte; a longer text is a range of its own."""
+def chunks(bounds: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of whole texts of about ``size`` bytes; a longer text is a range of its own."""
     first, n = 0, len(bounds) - 1
     while first < n:
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
         yield first, last
         first = last
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from retailflow.llm.hashing import SOLID, chunks, split_words, text_bytes
+from retailflow.llm.hashing import CHUNK_BYTES, SOLID, chunks, split_words, text_bytes
 
 TOKENIZER = "word_bpe_49k.json"
 SEPARATOR = 0  # the id that ends every document
@@ -63,7 +63,7 @@ class Encoder:
         Every text ends with the separator; null is an empty text.
         """
         data, bounds = text_bytes(texts)
-        for first, last in chunks(bounds):
+        for first, last in chunks(bounds, 4 * CHUNK_BYTES):
             words = split_words(data, bounds[first:last + 1], SOLID)
             distinct, where, back = np.unique(words.hashes, return_index=True, return_inverse=True)
             if len(self.known) + len(distinct) > MOST_WORDS:
