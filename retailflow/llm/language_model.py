@@ -5,7 +5,9 @@ Chinese restaurant process, with a table per word.  Its new tables are named by
 a hierarchy that spells: it predicts each byte of a word, and the end of a word
 or text, from up to three bytes before.  There every context is a restaurant
 whose parent is the context without its oldest byte; seating is sampled by Gibbs
-sweeps over all of them, and the predictions of several sweeps are averaged.
+sweeps over all of them, and the predictions of several sweeps are averaged.  A
+word is spelt once for each megabyte of text that holds it, so that common words
+do not drown the spelling of rare ones.
 
 The vocabulary grows with the corpus and stays in Spark: each task holds the
 counts of the commonest words, and all others are looked up by a join.  The
@@ -75,6 +77,12 @@ def grams(spelt: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return out
 
 
+def _only(words: Words, kept: np.ndarray) -> Words:
+    """Some of the words, each still in its text."""
+    text = np.repeat(np.arange(len(words.counts)), words.counts)[kept]
+    return Words(words.hashes[kept], np.bincount(text, minlength=len(words.counts)), words.starts[kept], words.ends[kept])
+
+
 def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     found, where = np.unique(np.concatenate(keys), return_inverse=True)
     return found, np.bincount(where, np.concatenate(counts)).astype(np.int64)
@@ -97,9 +105,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, bounds = text_bytes(batch.column(0))
         for first, last in chunks(bounds):
             words = split_words(data, bounds[first:last + 1], SOLID)
-            spelt, _, ends = spell(data, words)
-            for kind, keys in zip(kinds, (grams(spelt, ends), words.hashes)):
-                key, n = np.unique(keys, return_counts=True)
+            key, where, n = np.unique(words.hashes, return_index=True, return_counts=True)
+            spelt, _, ends = spell(data, _only(words, np.sort(where)))
+            for kind, (key, n) in zip(kinds, (np.unique(grams(spelt, ends), return_counts=True), (key, n))):
                 held[kind][0].append(key)
                 held[kind][1].append(n)
         if sum(map(len, held["word"][0])) > 1_000_000:

@@ -27,12 +27,16 @@ def result(df):
     return {r.doc_id: (r.held_out, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in df.collect()}
 
 
-def test_counts_and_held_out_perplexity(spark, sf001):
+def test_counts_equal_a_plain_count(spark, sf001):
     table = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     scored = lm.document_scores(spark, sf001).cache()
     assert result(scored) == base_scores([(r.doc_id, r.text) for r in table.collect()])
-    held = scored.where("held_out").selectExpr("sum(score) / sum(n_tokens)", "sum(base_score) / sum(n_tokens)").first()
-    assert held[0] > held[1], held
+
+
+def test_held_out_perplexity_is_below_that_of_words_alone(spark, sf001):
+    scored = lm.document_scores(spark, os.path.join(os.path.dirname(sf001), "sf0.1")).where("held_out")
+    model, words = scored.selectExpr("sum(score) / sum(n_tokens)", "sum(base_score) / sum(n_tokens)").first()
+    assert model > words, (model, words)
 
 
 def test_odd_rows_and_words_outside_the_common_ones(spark, rows, tmp_path):
