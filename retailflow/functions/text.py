@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month/day/year text: one- or two-digit month and day, four-digit year, nothing else.
-MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-# An ISO date at the start of the text, optionally followed by anything (a time of day).
-ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+# An ISO date at the start of the text, optionally followed by a time of day.
+ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9:.]*(?:Z|[+-][0-9:]+)?)?\z"
 
 
 def _col(c) -> Column:
@@ -63,7 +63,7 @@ def email_domain(c) -> Column:
 def phone_number(c) -> Column:
     """A phone's text as a whole integer when it is an optional sign and digits."""
     c = _col(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("long"))
 
 
 def date_key(c) -> Column:

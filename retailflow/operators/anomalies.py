@@ -171,7 +171,7 @@ def inventory_coverage(inventory: DataFrame, products: DataFrame) -> DataFrame:
                .groupBy("product_id").agg(F.count(F.lit(1)).alias("_masters")))
     paired = inventory.select("product_id").join(masters, "product_id", "left")
     return paired.agg(
-        F.sum(F.coalesce(F.col("_masters"), F.lit(1))).cast("long").alias("inventory_rows"),
+        F.coalesce(F.sum(F.coalesce(F.col("_masters"), F.lit(1))), F.lit(0)).cast("long").alias("inventory_rows"),
         F.count_distinct("product_id").alias("inventory_distinct_products"),
         F.count_distinct(F.when(F.col("_masters").isNotNull(), F.col("product_id")))
         .alias("matched_product_masters"))

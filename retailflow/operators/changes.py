@@ -23,8 +23,6 @@ from retailflow.functions.events import event_key
 
 CDC = ("cdc_action", "cdc_is_update", "cdc_seq")
 INSERT, DELETE = "INSERT", "DELETE"
-# Key sets with at most this many rows are broadcast when filtering tables by them.
-KEY_BROADCAST_LIMIT = 10_000_000
 
 
 def _key(changes: DataFrame, key) -> Column:
@@ -65,17 +63,9 @@ def winning_inserts(changes: DataFrame, key: Column) -> DataFrame:
     return won.where(F.col("cdc_action") == INSERT).select(*table_cols)
 
 
-def restrict(df: DataFrame, keys: DataFrame, df_key: str, how: str, key_count: int | None = None,
-             key_col: str = "_key") -> DataFrame:
-    """Semi or anti join of ``df`` with a one-column key set.
-
-    The key set is broadcast when its row count is known to be within the
-    limit; otherwise both sides are shuffled on the key.
-    """
-    if key_count is None:
-        key_count = keys.count()
-    side = F.broadcast(keys) if key_count <= KEY_BROADCAST_LIMIT else keys
-    return df.join(side, df[df_key] == side[key_col], how).select(*[df[c] for c in df.columns])
+def restrict(df: DataFrame, keys: DataFrame, df_key: str, how: str, key_col: str = "_key") -> DataFrame:
+    """Semi or anti join of ``df`` with a one-column key set."""
+    return df.join(keys, df[df_key] == keys[key_col], how).select(*[df[c] for c in df.columns])
 
 
 def merge_raw(raw: DataFrame, changes: DataFrame, key: Column) -> DataFrame:

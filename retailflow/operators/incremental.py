@@ -32,20 +32,18 @@ def feed_key(feed: str):
 
 @dataclass
 class KeySet:
-    """A stored one-column set of keys (column ``_key``) and its size."""
+    """A stored one-column set of keys (column ``_key``)."""
     keys: DataFrame
-    size: int
 
     @classmethod
     def of(cls, keys: DataFrame) -> "KeySet":
-        stored = materialize(keys)
-        return cls(stored, stored.count())
+        return cls(materialize(keys))
 
     def semi(self, df: DataFrame, column: str) -> DataFrame:
-        return restrict(df, self.keys, column, "left_semi", self.size)
+        return restrict(df, self.keys, column, "left_semi")
 
     def anti(self, df: DataFrame, column: str) -> DataFrame:
-        return restrict(df, self.keys, column, "left_anti", self.size)
+        return restrict(df, self.keys, column, "left_anti")
 
 
 def changed_order_ids(order_changes: DataFrame, shipment_changes: DataFrame, event_changes: DataFrame) -> DataFrame:
@@ -212,8 +210,8 @@ def rebuilt_fact_rows(changed_orders: KeySet, orders: DataFrame, shipments: Data
     lines = staging.stage_order_items(orders_c, stg_products)
     best = star.best_shipment(changed_orders.semi(shipments, "order_id"))
     latest = star.latest_event(changed_orders.semi(events, "order_id"))
-    rows = star.fact_rows(lines, orders_c, star.lookup(dim_product), star.lookup(dim_customer), best,
-                          star.lookup(dim_warehouse), latest)
+    rows = star.fact_rows(lines, orders_c, dim_product, dim_customer, best,
+                          dim_warehouse, latest)
     return number_rows(rows, "fact_order_key", start=start).select("fact_order_key", *rows.columns)
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.operators.keys import number_rows
-from retailflow.operators.star import lookup
 
 # Service level of the safety stock (one-sided z for about 95 %).
 SERVICE_Z = 1.65
@@ -154,6 +153,7 @@ def order_recommendation(lines: DataFrame, stg_orders: DataFrame, stg_customers:
     bought = (lines.select("order_id", "product_id").join(stg_orders.select("order_id", "customer_id"), "order_id")
               .where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
               .select("customer_id", "product_id").distinct())
+    # Customers without a segment form a segment of their own.
     buyers = bought.join(segment, "customer_id").groupBy("segment", "product_id").agg(
         F.count(F.lit(1)).alias("segment_buyers"))
     # Rank within segment without a per-segment window: number all rows in
@@ -165,11 +165,12 @@ def order_recommendation(lines: DataFrame, stg_orders: DataFrame, stg_customers:
     ranked = (numbered.join(starts, F.col("segment").eqNullSafe(F.col("_seg")))
               .select("segment", "product_id", "segment_buyers",
                       (F.col("_pos") - F.col("_start") + 1).alias("rank")))
-    ranked = ranked.where(F.col("segment").isNotNull())
     needs = (segment.join(bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_bought")), "customer_id", "left")
              .select("customer_id", "segment",
                      F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("n_bought", F.lit(0)))).alias("rank")))
-    candidates = needs.join(ranked, ["segment", "rank"]).join(bought, ["customer_id", "product_id"], "left_anti")
+    ranked = ranked.withColumnsRenamed({"segment": "_segment", "rank": "_rank"})
+    same = F.col("segment").eqNullSafe(F.col("_segment")) & (F.col("rank") == F.col("_rank"))
+    candidates = needs.join(ranked, same).join(bought, ["customer_id", "product_id"], "left_anti")
     top = candidates.withColumn("recommendation_rank", F.row_number().over(
         Window.partitionBy("customer_id").orderBy("rank")))
     return top.where(F.col("recommendation_rank") <= k).select(
@@ -185,7 +186,7 @@ def fulfilment_metrics(fact: DataFrame, warehouses: DataFrame, stg_inventory: Da
     over units on hand.
     """
     w = warehouses.select(F.col("dim_warehouse_key").alias("warehouse_key"), "warehouse_id")
-    f = fact.join(lookup(w), "warehouse_key", "left")
+    f = fact.join(w, "warehouse_key", "left")
     shipped = F.col("shipment_status").isNotNull()
     clean = (F.col("is_fulfilled") == F.lit(True)) & (F.coalesce(F.col("latest_event_status"), F.lit("")) != "FAILED")
     per = f.groupBy("warehouse_id").agg(

@@ -133,8 +133,10 @@ def value_share(df: DataFrame, column: str) -> DataFrame:
     """
     counts = df.groupBy(F.col(column).cast("string").alias("value")).agg(_n().alias("cnt"))
     total = df.agg(_n()).scalar()
-    pct = F.round(F.col("cnt").cast("decimal(38,0)") * 100 / total.cast("decimal(38,0)"), 2)
-    return counts.select(F.lit(column).alias("column_name"), "value", "cnt", pct.cast("double").alias("pct"))
+    # In whole hundredths of a percent, so that the only rounding is this one.
+    hundredths = F.expr("(20000 * cnt + total) div (2 * total)")
+    return (counts.withColumn("total", total)
+            .select(F.lit(column).alias("column_name"), "value", "cnt", (hundredths / 100).alias("pct")))
 
 
 def cross_counts(df: DataFrame, a: str, b: str, pair: str) -> DataFrame:

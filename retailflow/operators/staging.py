@@ -26,10 +26,6 @@ UNPARSEABLE_DATE = "UNPARSEABLE_DATE"
 DELIVERY_BEFORE_SHIPMENT = "DELIVERY_BEFORE_SHIPMENT"
 SHIPMENT_BEFORE_ORDER = "SHIPMENT_BEFORE_ORDER"
 
-# Above this many distinct products the product lookup of order lines is a
-# shuffled join instead of a broadcast.
-PRODUCT_BROADCAST_LIMIT = 2_000_000
-
 
 def stage_customers(raw: DataFrame) -> DataFrame:
     """All rows kept; state, region and segment trimmed and upper-cased."""
@@ -163,8 +159,6 @@ def assign_line_products(lines: DataFrame, positions: DataFrame, n_products: int
         return lines.withColumn("product_id", F.lit(None).cast("string")) \
                     .withColumn("unit_price", F.lit(None).cast("decimal(10,2)"))
     lookup = positions.select("_pos", "product_id", "unit_price")
-    if n_products <= PRODUCT_BROADCAST_LIMIT:
-        lookup = F.broadcast(lookup)
     lines = lines.withColumn("_pos", F.pmod(hash60("order_item_id"), F.lit(n_products)))
     return lines.join(lookup, "_pos", "left").drop("_pos")
 
@@ -179,9 +173,14 @@ def allocate_line_totals(lines: DataFrame) -> DataFrame:
     price_sums = lines.groupBy("order_id").agg(F.sum("unit_price").alias("_price_sum"))
     with_sum = lines.join(price_sums, "order_id", "left")
     multi = F.col("_n_lines") > 1
-    share = (F.col("total_amount").cast("decimal(20,2)") * F.col("unit_price")) / F.col("_price_sum")
-    total = F.when(multi & (F.col("_price_sum") != 0), F.round(share, 2))
-    return with_sum.select(
+    # Whole cents throughout, so that the only rounding is the last one.
+    cents = lambda c: (F.col(c) * 100).cast("decimal(18,0)")
+    priced = (with_sum.withColumn("_part", cents("total_amount") * cents("unit_price"))
+              .withColumn("_whole", cents("_price_sum")))
+    rounded = F.expr("(2 * abs(_part) + abs(_whole)) div (2 * abs(_whole))")
+    total = F.when(multi & (F.col("_price_sum") != 0),
+                   (F.signum("_part") * F.signum("_whole")).cast("int") * rounded.cast("decimal(18,0)") / 100)
+    return priced.select(
         "order_item_id", "order_id", "product_id",
         F.when(multi, F.lit(1)).cast("long").alias("quantity"),
         "unit_price",

@@ -3,8 +3,8 @@
 Surrogate keys come from ``operators.keys.number_rows`` (no single-partition
 window).  "One row per order" picks are aggregates of an ordered struct, which
 Spark combines map-side, so an order with a huge number of shipments or events
-is reduced before the shuffle.  Dimension lookups broadcast a dimension only
-when its stored row count is under a limit; otherwise they are shuffled joins.
+is reduced before the shuffle.  Dimension lookups are plain joins; Spark
+broadcasts a dimension when its size allows.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ WAREHOUSES = {"W1": ("North Hub", "NORTH"), "W2": ("South Hub", "SOUTH"), "W3":
 UNKNOWN_WAREHOUSE = ("Unknown", "UNKNOWN")
 # Calendar of the date dimension: first day and number of days.
 CALENDAR_START, CALENDAR_DAYS = "2025-01-01", 90
-# Dimensions with at most this many rows are broadcast to the fact's tasks.
-DIMENSION_BROADCAST_LIMIT = 5_000_000
 # Demand is stale when the last order is more than this many days after the stock update.
 STALE_AFTER_DAYS = 30
 # An item is overstocked above this multiple of its reorder level.
@@ -34,11 +32,6 @@ OVERSTOCK = "OVERSTOCK"
 OK = "OK"
 
 
-def lookup(dim: DataFrame, limit: int = DIMENSION_BROADCAST_LIMIT) -> DataFrame:
-    """A stored dimension, hinted for broadcast when its row count is within ``limit``."""
-    return F.broadcast(dim) if dim.count() <= limit else dim
-
-
 def dim_customer(stg_customers: DataFrame) -> DataFrame:
     """One row per staged customer row (repeats too) with a surrogate key."""
     keyed = number_rows(stg_customers, "dim_customer_key")
@@ -61,7 +54,8 @@ def inventory_summary(stg_inventory: DataFrame) -> DataFrame:
     """Per product: total stock, mean reorder level (rounded, halves away from zero),
     distinct warehouses and total reorder level."""
     level = F.col("reorder_level")
-    mean_level = F.round(F.sum(level).cast("decimal(38,0)") / F.count(level), 0)
+    # In whole numbers, so that a mean just under a half is not rounded twice.
+    mean_level = F.expr("(2 * sum(reorder_level) + count(reorder_level)) div nullif(2 * count(reorder_level), 0)")
     return stg_inventory.groupBy("product_id").agg(
         F.sum("stock_quantity").alias("total_stock_quantity"),
         mean_level.cast("long").alias("avg_reorder_level"),

@@ -100,9 +100,9 @@ class Star:
 
     @cached_property
     def fact_order(self) -> DataFrame:
-        return star.fact_order(self.order_items, self.stg["stg_orders"], star.lookup(self.dim_product),
-                               star.lookup(self.dim_customer), self.best_shipment(),
-                               star.lookup(self.dim_warehouse), self.latest_event())
+        return star.fact_order(self.order_items, self.stg["stg_orders"], self.dim_product,
+                               self.dim_customer, self.best_shipment(),
+                               self.dim_warehouse, self.latest_event())
 
     def product_demand(self) -> DataFrame:
         return star.product_demand(self.fact_order, self.dim_product, self.dim_warehouse, self.dim_date)
@@ -163,15 +163,18 @@ def masked_customer_rows(dim: DataFrame, roles=ROLES) -> DataFrame:
     """One row per (role, customer row) with email and phone masked for that role."""
     with_role = dim.select(F.explode(F.array(*[F.lit(r) for r in roles])).alias("role"), "*")
     role = F.col("role")
-    return with_role.select("role", "dim_customer_key", "customer_id", "customer_name",
-                            mask_email("email", role).alias("email"), mask_phone("phone", role).alias("phone"),
-                            "city", "state", "region", "customer_segment")
+    return with_role.withColumns({"email": mask_email("email", role), "phone": mask_phone("phone", role)})
 
 
 def masked_customers(spark: SparkSession, root: str) -> DataFrame:
     return masked_customer_rows(Star.from_raw(spark, root).dim_customer)
 
 
+def masked_staged_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Staged customers as each role may read them, for roles that work on staging."""
+    return masked_customer_rows(staging.stage_customers(Raw(spark, root).customers))
+
+
 def write_star_schema(spark: SparkSession, stg: dict[str, DataFrame], curated_root: str) -> dict[str, DataFrame]:
     """Write the four dimensions, then the fact that looks them up."""
     built = Star(spark, stg)

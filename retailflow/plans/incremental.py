@@ -20,7 +20,7 @@ from retailflow.plans.curated import STAR_CTES, Star, StoredOnUse, write_curated
 from retailflow.sources import schemas
 from retailflow.sources.layout import (
     in_months, is_monthly, month_folder, month_names_of, month_of, write_layer_table, written_months)
-from retailflow.sources.tables import conform, materialize, read_table, scratch_root, table_path, write_table
+from retailflow.sources.tables import is_missing, conform, materialize, read_table, scratch_root, table_path, write_table
 
 STAGING_TABLES = ("stg_customers", "stg_orders", "stg_products", "stg_shipments", "stg_inventory",
                   "stg_events", "stg_order_items")
@@ -53,8 +53,10 @@ class Snapshot:
         if self._where is None:
             try:
                 rows = self.spark.read.schema(self.MANIFEST_SCHEMA).parquet(f"{self.root}/_manifest").collect()
-            except AnalysisException:
-                rows = []
+            except AnalysisException as error:
+                if not is_missing(error):
+                    raise
+                rows = []  # a version that is being created
             self._where = {r.table_name: r.folder for r in rows}
         return self._where
 

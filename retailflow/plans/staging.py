@@ -21,44 +21,59 @@ ENTITIES = (("CUSTOMERS", "raw_customers", "stg_customers"),
             ("EVENTS", "raw_events", "stg_events"))
 
 
-def stage_customers(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stage_customers(Raw(spark, root).customers)
+def _shipments(raw: Raw) -> DataFrame:
+    return staging.stage_shipments(raw.shipments, staging.stage_orders(raw.orders))
 
 
-def stage_orders(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stage_orders(Raw(spark, root).orders)
+def _order_items(raw: Raw) -> DataFrame:
+    return staging.stage_order_items(staging.stage_orders(raw.orders), staging.stage_products(raw.products))
 
 
-def stage_products(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stage_products(Raw(spark, root).products)
+def store(df: DataFrame, name: str, stg_root: str | None = None) -> DataFrame:
+    """Write one staging table under a root, replacing what it held, and return the stored rows.
 
+    Without a root the table goes to a new folder in the checkpoint folder.
+    """
+    shaped = conform(df, schemas.STG[name], schemas.STG_WIDTHS[name], name)
+    return write_layer_table(shaped, stg_root or scratch_root(df.sparkSession, "staging"), name, schemas.STG[name])
 
-def stage_shipments(spark: SparkSession, root: str) -> DataFrame:
-    raw = Raw(spark, root)
-    return staging.stage_shipments(raw.shipments, staging.stage_orders(raw.orders))
 
+def stage_customers(spark: SparkSession, root: str, stg_root: str | None = None) -> DataFrame:
+    return store(staging.stage_customers(Raw(spark, root).customers), "stg_customers", stg_root)
 
-def stage_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stage_inventory(Raw(spark, root).inventory)
 
+def stage_orders(spark: SparkSession, root: str, stg_root: str | None = None) -> DataFrame:
+    return store(staging.stage_orders(Raw(spark, root).orders), "stg_orders", stg_root)
 
-def stage_events(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stage_events(Raw(spark, root).events)
 
+def stage_products(spark: SparkSession, root: str, stg_root: str | None = None) -> DataFrame:
+    return store(staging.stage_products(Raw(spark, root).products), "stg_products", stg_root)
 
-def stage_order_items(spark: SparkSession, root: str) -> DataFrame:
-    raw = Raw(spark, root)
-    return staging.stage_order_items(staging.stage_orders(raw.orders), staging.stage_products(raw.products))
+
+def stage_shipments(spark: SparkSession, root: str, stg_root: str | None = None) -> DataFrame:
+    return store(_shipments(Raw(spark, root)), "stg_shipments", stg_root)
+
+
+def stage_inventory(spark: SparkSession, root: str, stg_root: str | None = None) -> DataFrame:
+    return store(staging.stage_inventory(Raw(spark, root).inventory), "stg_inventory", stg_root)
+
+
+def stage_events(spark: SparkSession, root: str, stg_root: str | None = None) -> DataFrame:
+    return store(staging.stage_events(Raw(spark, root).events), "stg_events", stg_root)
+
+
+def stage_order_items(spark: SparkSession, root: str, stg_root: str | None = None) -> DataFrame:
+    return store(_order_items(Raw(spark, root)), "stg_order_items", stg_root)
 
 
 def shipment_dq_summary(spark: SparkSession, root: str) -> DataFrame:
     """Staged shipments per validity and rejection reason."""
-    return audits.shipment_dq_summary(stage_shipments(spark, root))
+    return audits.shipment_dq_summary(_shipments(Raw(spark, root)))
 
 
 def order_line_summary(spark: SparkSession, root: str) -> DataFrame:
     """Staged order lines and orders by single-line versus multi-line orders."""
-    return audits.order_line_summary(stage_order_items(spark, root))
+    return audits.order_line_summary(_order_items(Raw(spark, root)))
 
 
 def staged_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -89,8 +104,7 @@ def write_staging_layer(spark: SparkSession, root: str, stg_root: str) -> dict[s
     out: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        shaped = conform(df, schemas.STG[name], schemas.STG_WIDTHS[name], name)
-        out[name] = write_layer_table(shaped, stg_root, name, schemas.STG[name])
+        out[name] = store(df, name, stg_root)
         return out[name]
 
     put("stg_customers", staging.stage_customers(raw.customers))

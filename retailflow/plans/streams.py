@@ -21,7 +21,8 @@ def land_feeds(spark: SparkSession, root: str, landing_root: str) -> None:
         getattr(raw, feed).write.mode("append").parquet(f"{landing_root}/{feed}")
 
 
-def run_stream(spark: SparkSession, root: str, work_root: str | None = None) -> change_stream.Snapshot:
+def run_stream(spark: SparkSession, root: str, work_root: str | None = None,
+               max_files_per_trigger: int | None = None) -> change_stream.Snapshot:
     """Full load of the raw tables, then the change stream over the landed feeds until caught up.
 
     The stream runs twice on one checkpoint: the second run finds no new file,
@@ -33,7 +34,7 @@ def run_stream(spark: SparkSession, root: str, work_root: str | None = None) ->
     landing = f"{work_root}/landing"
     land_feeds(spark, root, landing)
     for _ in range(2):
-        q = change_stream.start(spark, landing, state, f"{work_root}/checkpoint", max_files_per_trigger=1)
+        q = change_stream.start(spark, landing, state, f"{work_root}/checkpoint", max_files_per_trigger=max_files_per_trigger)
         q.awaitTermination()
     return change_stream.latest_snapshot(spark, state)
 

@@ -47,7 +47,8 @@ def write_layer_table(df: DataFrame, root: str, name: str, schema: T.StructType)
     if not is_monthly(name):
         return write_table(df, root, name)
     path = table_path(root, name)
-    df.withColumn(MONTH_COLUMN, month_of(name)).write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path)
+    # Rows are regrouped by month first; otherwise every task writes a file for every month.
+    df.withColumn(MONTH_COLUMN, month_of(name)).hint("rebalance", MONTH_COLUMN).write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

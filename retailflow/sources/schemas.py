@@ -90,20 +90,19 @@ STG = {
         ("unit_price", MONEY), ("line_total", MONEY)),
 }
 
-# Declared text widths of staging columns, in characters.  Two columns are wider
-# than a 10-character code: channel, so that MARKETPLACE fits, and the order's
-# customer_id, which keeps a trailing space when the source sent one.
+# Declared text widths of staging columns, in characters.  Ids leave room for
+# more digits than today's tables need; over-long text fails the load.
 STG_WIDTHS = {
-    "stg_customers": {"customer_id": 10, "customer_name": 100, "email": 150, "phone": 20,
+    "stg_customers": {"customer_id": 20, "customer_name": 100, "email": 150, "phone": 20,
                       "city": 50, "state": 10, "region": 20, "customer_segment": 20},
-    "stg_orders": {"order_id": 10, "customer_id": 20, "order_status": 20,
+    "stg_orders": {"order_id": 20, "customer_id": 20, "order_status": 20,
                    "payment_method": 20, "channel": 20},
-    "stg_products": {"product_id": 10, "product_name": 100, "category": 50, "sub_category": 50},
-    "stg_shipments": {"shipment_id": 20, "order_id": 20, "warehouse_id": 10,
+    "stg_products": {"product_id": 20, "product_name": 100, "category": 50, "sub_category": 50},
+    "stg_shipments": {"shipment_id": 20, "order_id": 20, "warehouse_id": 20,
                       "shipment_status": 20, "rejection_reason": 50},
-    "stg_inventory": {"inventory_id": 10, "product_id": 10, "warehouse_id": 10},
+    "stg_inventory": {"inventory_id": 20, "product_id": 20, "warehouse_id": 20},
     "stg_events": {"event_id": 20, "order_id": 20, "event_type": 30, "event_status": 20},
-    "stg_order_items": {"order_item_id": 20, "order_id": 10, "product_id": 10},
+    "stg_order_items": {"order_item_id": 30, "order_id": 20, "product_id": 20},
 }
 
 CURATED = {
@@ -131,9 +130,9 @@ CURATED = {
 CURATED_WIDTHS = {
     "dim_customer": STG_WIDTHS["stg_customers"],
     "dim_product": STG_WIDTHS["stg_products"],
-    "dim_warehouse": {"warehouse_id": 10, "warehouse_name": 50, "region": 30},
+    "dim_warehouse": {"warehouse_id": 20, "warehouse_name": 50, "region": 30},
     "dim_date": {"month_name": 10, "day_of_week": 10},
-    "fact_order": {"order_item_id": 20, "order_id": 10, "order_status": 20, "payment_method": 20,
+    "fact_order": {"order_item_id": 30, "order_id": 20, "order_status": 20, "payment_method": 20,
                    "channel": 20, "shipment_status": 20, "shipment_dq_reason": 50,
                    "latest_event_type": 30, "latest_event_status": 20},
 }

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +46,11 @@ def read_raw_tables(spark: SparkSession, root: str,
     return {n: read_raw(spark, root, n) for n in names}
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its path does not exist, and for no other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> DataFrame:
     """Write a table and return a DataFrame that reads it back.
 

@@ -14,12 +14,14 @@ input and overwrites the same folder, so it gives the same tables.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.plans.incremental import Snapshot, apply_changes_to_snapshot
 from retailflow.sources import schemas
+from retailflow.sources.tables import is_missing
 
 INITIAL = "initial"
 
@@ -54,7 +56,9 @@ def split_feeds(batch: DataFrame) -> dict[str, DataFrame]:
 def _committed(spark: SparkSession, state_root: str, batch_id: int) -> bool:
     try:
         marks = spark.read.schema("batch_id long").parquet(f"{state_root}/_commits/*")
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return False
     return marks.where(F.col("batch_id") == batch_id).limit(1).count() == 1
 
@@ -89,6 +93,8 @@ def latest_snapshot(spark: SparkSession, state_root: str) -> Snapshot:
     """The snapshot of the last committed batch (the initial one before any batch)."""
     try:
         top = spark.read.schema("batch_id long").parquet(f"{state_root}/_commits/*").agg(F.max("batch_id")).first()[0]
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         top = None
     return Snapshot(spark, snapshot_root(state_root, INITIAL if top is None else top))
