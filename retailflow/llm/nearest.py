@@ -51,8 +51,8 @@ def usable(vector) -> F.Column:
 def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
     """The k nearest other rows of each row, by inner product."""
     out = []
-    for a in range(0, len(x), 1024):
-        scores = x[a:a + 1024] @ x.T
+    for a in range(0, len(x), 256):
+        scores = x[a:a + 256] @ x.T
         scores[np.arange(len(scores)), np.arange(a, a + len(scores))] = -np.inf
         out.append(np.argpartition(-scores, k, axis=1)[:, :k])
     return np.concatenate(out)
