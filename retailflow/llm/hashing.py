@@ -46,7 +46,7 @@ class _Powers:
     @classmethod
     def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            size = max(n, CHUNK_BYTES + 1)
+            size = max(n, 2 * CHUNK_BYTES + 1)
             inverse = pow(_BASE, -1, 1 << 64)
             cls.up, cls.down = (np.cumprod(np.where(np.arange(size) == 0, np.uint64(1), np.uint64(b)))
                                 for b in (_BASE, inverse))

@@ -17,7 +17,7 @@ from retailflow.llm.hashing import CHUNK_BYTES, SOLID, chunks, split_words, text
 
 TOKENIZER = "word_bpe_49k.json"
 SEPARATOR = 0  # the id that ends every document
-MOST_WORDS = 2_000_000  # words remembered before the store starts anew
+MOST_WORDS = 1_000_000  # words remembered before the store starts anew
 
 
 class Encoder:
@@ -40,7 +40,7 @@ class Encoder:
 
     def forget(self) -> None:
         self.known = np.zeros(0, np.uint64)  # sorted word hashes, with the place and number of their ids
-        self.start = self.size = np.zeros(0, np.int64)
+        self.start = self.size = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.int32)
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
@@ -49,7 +49,7 @@ class Encoder:
         begins = np.array([a for a, _ in coded.offsets], np.int64)
         lengths = np.array([len(w.decode("utf-8", "replace")) for w in words]) + 1
         cuts = np.searchsorted(begins, np.concatenate([[0], np.cumsum(lengths)]))
-        start, size = cuts[:-1] + len(self.ids), np.diff(cuts)
+        start, size = (cuts[:-1] + len(self.ids)).astype(np.int32), np.diff(cuts).astype(np.int32)
         self.ids = np.concatenate([self.ids, np.array(coded.ids, np.int32)])
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
@@ -63,7 +63,7 @@ class Encoder:
         Every text ends with the separator; null is an empty text.
         """
         data, bounds = text_bytes(texts)
-        for first, last in chunks(bounds, 4 * CHUNK_BYTES):
+        for first, last in chunks(bounds, 2 * CHUNK_BYTES):
             words = split_words(data, bounds[first:last + 1], SOLID)
             distinct, where, back = np.unique(words.hashes, return_index=True, return_inverse=True)
             if len(self.known) + len(distinct) > MOST_WORDS:
