@@ -242,7 +242,7 @@ def _score(shared):
                     [pa.array(words.hashes[~held].view(np.int64)), pa.array(spelling[~held])], ["word", "spelling"])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(first, n), pa.array(words.counts + 1), pa.array(score),
-                     pa.array(np.bincount(text, logs[at], n)), pa.array(known), pa.ListArray.from_arrays(pa.array(rest), others)],
+                     pa.array(np.bincount(text, logs[at], n).astype(np.float64)), pa.array(known), pa.ListArray.from_arrays(pa.array(rest), others)],
                     ["id", "n_tokens", "common_score", "common_base", "common", "others"])
     return run
 
