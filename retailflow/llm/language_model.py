@@ -1,8 +1,10 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-All words (A-Z lower-cased) and text ends are customers of one restaurant of a
-Chinese restaurant process, with a table per word.  Its new tables are named by
-a hierarchy that spells: it predicts each byte of a word, and the end of a word
+Every text is a restaurant of a Chinese restaurant process, whose customers are
+its words so far (A-Z lower-cased), so a word used before is expected again.  All
+texts share one parent, whose customers are the words and ends of the training
+texts; both have a table per word.  The parent's new tables are named by a
+hierarchy that spells: it predicts each byte of a word, and the end of a word
 or text, from up to three bytes before.  There every context is a restaurant
 whose parent is the context without its oldest byte; seating is sampled by Gibbs
 sweeps over all of them, and the predictions of several sweeps are averaged.  A
@@ -41,11 +43,13 @@ _LOWER[65:91] += 32
 
 @dataclass(frozen=True)
 class Settings:
-    """discount and strength of every restaurant; Gibbs sweeps, of which the first ``burn_in`` are
-    not averaged; common_words: words whose counts every task holds."""
+    """discount and strength of the spelling restaurants, and of those of single texts; Gibbs sweeps, of
+    which the first ``burn_in`` are not averaged; common_words: words whose counts every task holds."""
 
     discount: float = 0.5
     strength: float = 1.0
+    text_discount: float = 0.9
+    text_strength: float = 10.0
     sweeps: int = 6
     burn_in: int = 2
     common_words: int = 1 << 16
@@ -215,15 +219,41 @@ class WordTable:
     fresh: float
     strength: float
 
-    def log(self, counts, spelling):
-        """log10 probability of words with their counts, as numbers or as columns."""
+    def new(self, spelling):
+        """Probability that a word comes from a new table."""
+        return self.fresh * spelling / (self.customers + self.strength)
+
+    def log(self, counts, rest):
+        """log10 of the probability of words at their old tables plus ``rest``, for numbers or columns."""
         columns = isinstance(counts, Column)
         seated = F.greatest(counts - self.discount, F.lit(0.0)) if columns else np.maximum(counts - self.discount, 0)
         log10 = F.log10 if columns else np.log10
-        return log10((seated + self.fresh * spelling) / (self.customers + self.strength))
+        return log10(seated / (self.customers + self.strength) + rest)
+
 
+def seat_in_texts(words: Words, discount: float, strength: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What each text's own restaurant says, word by word, from the words before.
 
-def _score(shared):
+    Returns for every word the weight of its own table and that of asking the
+    parent, and for every text the parent's weight at its end.
+    """
+    n = len(words.hashes)
+    text, place = np.repeat(np.arange(len(words.counts)), words.counts), np.arange(n)
+    order = np.lexsort((words.hashes, text))
+    first = np.ones(n, bool)
+    first[1:] = (np.diff(text[order]) != 0) | (words.hashes[order][1:] != words.hashes[order][:-1])
+    earlier, is_new = np.empty(n, np.int64), np.empty(n, bool)
+    earlier[order] = place - np.maximum.accumulate(np.where(first, place, 0))
+    is_new[order] = first
+    tables = np.concatenate([[0], np.cumsum(is_new)])
+    bounds = np.concatenate([[0], np.cumsum(words.counts)])
+    guests = place - bounds[text]
+    own = np.maximum(earlier - discount, 0) / (strength + guests)
+    parent = (strength + discount * (tables[:-1] - tables[bounds[text]])) / (strength + guests)
+    return own, parent, (strength + discount * np.diff(tables[bounds])) / (strength + words.counts)
+
+
+def _score(shared, settings: Settings):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, table, ends_seen, common, counts, logs = shared.value
         for batch in batches:
@@ -232,17 +262,22 @@ def _score(shared):
                 n = last - first
                 words = split_words(data, bounds[first:last + 1], SOLID)
                 spelling, end_spelling = model.read(*spell(data, words))
+                own, parent, parent_at_end = seat_in_texts(words, settings.text_discount, settings.text_strength)
+                # own + parent * word = parent * (own / parent + word): the first factor needs no counts
+                rest = own / parent + table.new(spelling)
+                factors = np.log10(parent_at_end) + np.bincount(np.repeat(np.arange(n), words.counts), np.log10(parent), n)
                 at = np.minimum(np.searchsorted(common, words.hashes), max(len(common) - 1, 0))
                 held = common[at] == words.hashes if len(common) else np.zeros(len(at), bool)
                 text, at = np.repeat(np.arange(n), words.counts)[held], at[held]
-                score = np.bincount(text, table.log(counts[at], spelling[held]), n) + table.log(ends_seen, end_spelling)
+                score = factors + np.bincount(text, table.log(counts[at], rest[held]), n) + table.log(ends_seen, table.new(end_spelling))
                 known = np.bincount(text, minlength=n)
-                rest = np.concatenate([[0], np.cumsum(words.counts - known)]).astype(np.int32)
+                bounds_of_others = np.concatenate([[0], np.cumsum(words.counts - known)]).astype(np.int32)
                 others = pa.StructArray.from_arrays(
-                    [pa.array(words.hashes[~held].view(np.int64)), pa.array(spelling[~held])], ["word", "spelling"])
+                    [pa.array(words.hashes[~held].view(np.int64)), pa.array(rest[~held])], ["word", "rest"])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(first, n), pa.array(words.counts + 1), pa.array(score),
-                     pa.array(np.bincount(text, logs[at], n).astype(np.float64)), pa.array(known), pa.ListArray.from_arrays(pa.array(rest), others)],
+                     pa.array(np.bincount(text, logs[at], n).astype(np.float64)), pa.array(known),
+                     pa.ListArray.from_arrays(pa.array(bounds_of_others), others)],
                     ["id", "n_tokens", "common_score", "common_base", "common", "others"])
     return run
 
@@ -270,11 +305,11 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     shared = spark.sparkContext.broadcast(  # bounded by the settings and by the four-byte strings
         (model, table, ends, hashes, seen, np.log10((seen + 0.5) / weight)))
     scored = materialize(texts.select("id", "text").mapInArrow(
-        _score(shared), "id long, n_tokens long, common_score double, common_base double, common long, "
-                        "others array<struct<word:long,spelling:double>>"))
+        _score(shared, settings), "id long, n_tokens long, common_score double, common_base double, common long, "
+                        "others array<struct<word:long,rest:double>>"))
     n = F.coalesce("n", F.lit(0))
     others = (scored.select("id", F.inline("others")).join(vocabulary, "word", "left").groupBy("id").agg(
-        F.sum(table.log(n, F.col("spelling"))).alias("other_score"), F.sum(F.log10((n + 0.5) / weight)).alias("other_base"),
+        F.sum(table.log(n, F.col("rest"))).alias("other_score"), F.sum(F.log10((n + 0.5) / weight)).alias("other_base"),
         F.count_if(n > 0).alias("other_known")))
     plus = lambda c: F.coalesce(F.col(c), F.lit(0))
     end_base = float(np.log10((ends + 0.5) / weight))

@@ -61,3 +61,26 @@ def test_predictions_sum_to_one():
     model = lm.Speller(keys, counts * 50)
     sums = (10.0 ** model.logs[:, :-1].astype(float)).sum(axis=1) + (256 - len(model.letters)) * 10.0 ** model.logs[:, -1]
     assert np.allclose(sums, 1, atol=1e-4)
+
+
+def test_words_of_a_text_sit_down_one_after_another():
+    texts = ["b a b", "", "a a c a", "b"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    words = lm.split_words(data, np.cumsum([0, *map(len, texts)]), lm.SOLID)
+    own, parent, at_end = lm.seat_in_texts(words, 0.5, 2.0)
+    want, ends = [], []
+    for text in texts:
+        seen = Counter()
+        for word in text.split():
+            n = 2.0 + seen.total()
+            want.append((max(seen[word] - 0.5, 0) / n, (2.0 + 0.5 * len(seen)) / n))
+            seen[word] += 1
+        ends.append((2.0 + 0.5 * len(seen)) / (2.0 + seen.total()))
+    assert np.allclose(np.transpose([own, parent]), want) and np.allclose(at_end, ends)
+
+
+def test_a_text_that_repeats_itself_is_likelier(spark, rows):
+    docs = [(1, "one two three four five six"), (2, "one one one one one one"), (3, "six five four three two one")]
+    scored = lm.score_texts(rows(docs, "doc_id long, text string"), lm.F.col("doc_id") != 2).collect()
+    score = {r.doc_id: r.score for r in scored}
+    assert score[2] > score[1] and score[1] == pytest.approx(score[3], abs=0.5)
