@@ -123,16 +123,22 @@ def merge_shipments(stg_shipments: DataFrame, shipment_changes: DataFrame, merge
     return stable.unionByName(staging.flag_shipments(to_flag, orders_needed))
 
 
-def upsert_dim_warehouse(dim: DataFrame, stg_shipments: DataFrame, stg_inventory: DataFrame) -> DataFrame:
+def upsert_dim_warehouse(dim: DataFrame, stg_shipments: DataFrame, stg_inventory: DataFrame,
+                         first: DataFrame | None = None) -> DataFrame:
     """Type 1 upsert: existing ids keep their keys, new ids get keys above the maximum.
 
     Ids match null-safely, so a NULL warehouse id is one row however often the
     upsert runs.  Names and regions are derived from the id again.  No row is
-    deleted.
+    deleted, unless ``first`` names the dimension before any change: then ids
+    in neither it nor the merged tables go.  Such a warehouse came and went
+    between batches, and one larger batch would never have seen it.
     """
     ids = star.warehouse_ids(stg_shipments, stg_inventory)
     new_ids = ids.join(dim, ids["warehouse_id"].eqNullSafe(dim["warehouse_id"]), "left_anti")
     existing = _refresh_attributes(dim)
+    if first is not None:
+        lasting = ids.unionByName(first.select("warehouse_id")).withColumnRenamed("warehouse_id", "_id")
+        existing = existing.join(lasting, existing["warehouse_id"].eqNullSafe(lasting["_id"]), "left_semi")
     added = number_rows(star.warehouse_attributes(new_ids), "dim_warehouse_key",
                         start=next_key_start(dim, "dim_warehouse_key"))
     cols = ["dim_warehouse_key", "warehouse_id", "warehouse_name", "region"]

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.operators.keys import number_rows
+from retailflow.sources.tables import materialize
 
 # Service level of the safety stock (one-sided z for about 95 %).
 SERVICE_Z = 1.65
@@ -20,6 +21,8 @@ REVIEW_WEEKS = 2
 DEFAULT_LEAD_WEEKS = 1.0
 # Recommendations per customer.
 RECOMMENDATIONS = 5
+# Products per stored list of a segment's ranking.
+LIST_SIZE = 64
 
 
 def units(quantity: Column) -> Column:
@@ -145,8 +148,9 @@ def order_recommendation(lines: DataFrame, stg_orders: DataFrame, stg_customers:
 
     Products are ranked per segment by distinct buying customers (ties by
     product id).  A customer who bought n products needs at most the first
-    k + n ranks, so each customer is joined to exactly those ranks by an
-    equi-join on (segment, rank): no customer meets more candidates than that.
+    k + n ranks and is offered exactly those.  Each segment's ranking is kept as
+    lists of ``LIST_SIZE`` products.  Every customer meets the first list, one
+    row per segment; only those who bought many products need a later one.
     """
     segment = (stg_customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
                .agg(F.min("customer_segment").alias("segment")))
@@ -165,12 +169,20 @@ def order_recommendation(lines: DataFrame, stg_orders: DataFrame, stg_customers:
     ranked = (numbered.join(starts, F.col("segment").eqNullSafe(F.col("_seg")))
               .select("segment", "product_id", "segment_buyers",
                       (F.col("_pos") - F.col("_start") + 1).alias("rank")))
+    list_of = F.floor((F.col("rank") - 1) / LIST_SIZE)
+    lists = materialize(ranked.groupBy(F.col("segment").alias("_segment"), list_of.alias("_list")).agg(
+        F.sort_array(F.collect_list(F.struct("rank", "product_id", "segment_buyers"))).alias("_products")))
+    wanted = F.lit(k) + F.coalesce("n_bought", F.lit(0))
     needs = (segment.join(bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_bought")), "customer_id", "left")
-             .select("customer_id", "segment",
-                     F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("n_bought", F.lit(0)))).alias("rank")))
-    ranked = ranked.withColumnsRenamed({"segment": "_segment", "rank": "_rank"})
-    same = F.col("segment").eqNullSafe(F.col("_segment")) & (F.col("rank") == F.col("_rank"))
-    candidates = needs.join(ranked, same).join(bought, ["customer_id", "product_id"], "left_anti")
+             .select("customer_id", "segment", wanted.alias("_wanted")))
+    later = needs.where(F.col("_wanted") > LIST_SIZE).withColumn(
+        "_needed", F.explode(F.sequence(F.lit(1), F.floor((F.col("_wanted") - 1) / LIST_SIZE))))
+    same_segment = F.col("segment").eqNullSafe(F.col("_segment"))
+    offered = (needs.join(lists.where("_list = 0"), same_segment)
+               .unionByName(later.join(lists.where("_list > 0"), same_segment & (F.col("_needed") == F.col("_list"))).drop("_needed")))
+    left = (F.col("_wanted") - F.col("_list") * LIST_SIZE).cast("int")
+    candidates = (offered.select("customer_id", "segment", F.inline(F.slice("_products", F.lit(1), left)))
+                  .join(bought, ["customer_id", "product_id"], "left_anti"))
     top = candidates.withColumn("recommendation_rank", F.row_number().over(
         Window.partitionBy("customer_id").orderBy("rank")))
     return top.where(F.col("recommendation_rank") <= k).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailflow.operators import incremental as inc
 from retailflow.operators import staging
@@ -19,7 +20,7 @@ from retailflow.plans.common import (
 from retailflow.plans.curated import STAR_CTES, Star, StoredOnUse, write_curated
 from retailflow.sources import schemas
 from retailflow.sources.layout import (
-    in_months, is_monthly, month_folder, month_names_of, month_of, write_layer_table, written_months)
+    in_parts, is_parted, part_folder, part_names, part_of, write_layer_table, written_parts)
 from retailflow.sources.tables import is_missing, conform, materialize, read_table, scratch_root, table_path, write_table
 
 STAGING_TABLES = ("stg_customers", "stg_orders", "stg_products", "stg_shipments", "stg_inventory",
@@ -36,10 +37,10 @@ class Snapshot:
     """One version of the staging and curated tables.
 
     Tables a version rewrites live under its own root; tables it leaves
-    unchanged are inherited from the previous version.  Monthly tables (see
-    ``sources.layout``) are tracked per month, so a version can rewrite some
-    months of a table and inherit the rest.  A small manifest (one row per
-    table or month: its folder) records where everything lives; a version is
+    unchanged are inherited from the previous version.  Tables stored in parts
+    (see ``sources.layout``) are tracked per part, so a version can rewrite some
+    parts of a table and inherit the rest.  A small manifest (one row per
+    table or part: its folder) records where everything lives; a version is
     complete once its manifest is written.
     """
 
@@ -63,49 +64,54 @@ class Snapshot:
     def folder(self, layer: str, name: str) -> str:
         return self._locations().get(f"{layer}/{name}", f"{self.root}/{layer}")
 
-    def months(self, layer: str, name: str) -> dict[str, str]:
-        """Month (folder name) -> folder, for a monthly table tracked by month."""
+    def parts(self, layer: str, name: str) -> dict[str, str]:
+        """Part (folder name) -> folder, for a table tracked by part."""
         prefix = f"{layer}/{name}@"
         return {k[len(prefix):]: v for k, v in self._locations().items() if k.startswith(prefix)}
 
-    def table(self, layer: str, name: str, months=None) -> DataFrame:
-        """A table, or for a monthly table only the given months (read from their folders alone)."""
-        schema = (schemas.STG if layer == "stg" else schemas.CURATED)[name]
-        tracked = self.months(layer, name) if is_monthly(name) else {}
+    def table(self, layer: str, name: str, parts=None) -> DataFrame:
+        """A table, or only the given parts of it (read from their folders alone)."""
+        schema = schema_of(layer, name)
+        tracked = self.parts(layer, name) if is_parted(name) else {}
         if not tracked:
             whole = read_table(self.spark, self.folder(layer, name), name, schema).select(*schema.fieldNames())
-            return whole if months is None else whole.where(in_months(name, months))
-        chosen = [f for m, f in tracked.items() if months is None or m in months]
+            return whole if parts is None else whole.where(in_parts(name, parts))
+        chosen = [f for p, f in tracked.items() if parts is None or p in parts]
         if not chosen:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*chosen)
 
-    def stg(self, name: str, months=None) -> DataFrame:
-        return self.table("stg", name, months)
+    def stg(self, name: str, parts=None) -> DataFrame:
+        return self.table("stg", name, parts)
 
-    def cur(self, name: str, months=None) -> DataFrame:
-        return self.table("curated", name, months)
+    def cur(self, name: str, parts=None) -> DataFrame:
+        return self.table("curated", name, parts)
 
-    def fact(self, months=None) -> DataFrame:
-        return self.table("curated", FACT, months)
+    def fact(self, parts=None) -> DataFrame:
+        return self.table("curated", FACT, parts)
+
+    def first_warehouses(self) -> DataFrame:
+        """The warehouse dimension of the full load that this version descends from."""
+        return read_table(self.spark, self._locations()[FIRST_WAREHOUSES], "dim_warehouse")
 
     def _store(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         if layer == "stg":
             return write_layer_table(conform(df, schemas.STG[name], schemas.STG_WIDTHS[name], name),
                                      f"{self.root}/stg", name, schemas.STG[name])
+        if layer == "applied":
+            return write_layer_table(df, f"{self.root}/applied", name, schema_of(layer, name))
         return write_curated(df, f"{self.root}/curated", name)
 
     def _track(self, layer: str, name: str, inherited: dict[str, str]) -> None:
         where = self._locations()
         for key in [k for k in where if k.startswith(f"{layer}/{name}@") or k == f"{layer}/{name}"]:
             del where[key]
-        if not is_monthly(name):
+        if not is_parted(name):
             where[f"{layer}/{name}"] = f"{self.root}/{layer}"
             return
         where.update({f"{layer}/{name}@{m}": f for m, f in inherited.items()})
-        schema = (schemas.STG if layer == "stg" else schemas.CURATED)[name]
-        for m in written_months(self.spark, f"{self.root}/{layer}", name, schema):
-            where[f"{layer}/{name}@{m}"] = month_folder(f"{self.root}/{layer}", name, m)
+        for part in written_parts(self.spark, f"{self.root}/{layer}", name):
+            where[f"{layer}/{name}@{part}"] = part_folder(f"{self.root}/{layer}", name, part)
 
     def put(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Write a whole table into this version."""
@@ -113,11 +119,10 @@ class Snapshot:
         self._track(layer, name, {})
         return self.table(layer, name)
 
-    def put_months(self, layer: str, name: str, df: DataFrame, prev: "Snapshot", months) -> DataFrame:
-        """Write the given months of a monthly table; inherit its other months from ``prev``."""
+    def put_parts(self, layer: str, name: str, df: DataFrame, prev: "Snapshot", parts) -> DataFrame:
+        """Write the given parts of a table; inherit its other parts from ``prev``."""
         self._store(layer, name, df)
-        kept = {m: f for m, f in prev.months(layer, name).items() if m not in months}
-        self._track(layer, name, kept)
+        self._track(layer, name, {p: f for p, f in prev.parts(layer, name).items() if p not in parts})
         return self.table(layer, name)
 
     def put_stg(self, name: str, df: DataFrame) -> DataFrame:
@@ -132,34 +137,40 @@ class Snapshot:
             self._track("stg", name, {})
         for name in schemas.CURATED:
             self._track("curated", name, {})
+        for feed in schemas.FEEDS:
+            self._track("applied", feed, {})
+        self._locations()[FIRST_WAREHOUSES] = f"{self.root}/curated"
 
     def inherit(self, layer: str, name: str, prev: "Snapshot") -> DataFrame:
         """Keep the previous version's table without copying it."""
         where = self._locations()
-        if is_monthly(name) and prev.months(layer, name):
-            where.update({f"{layer}/{name}@{m}": f for m, f in prev.months(layer, name).items()})
+        if is_parted(name) and prev.parts(layer, name):
+            where.update({f"{layer}/{name}@{m}": f for m, f in prev.parts(layer, name).items()})
         else:
             where[f"{layer}/{name}"] = prev.folder(layer, name)
         return self.table(layer, name)
 
+    def descend(self, prev: "Snapshot") -> None:
+        """Remember the full load behind ``prev``."""
+        self._locations()[FIRST_WAREHOUSES] = prev._locations()[FIRST_WAREHOUSES]
+
     def commit(self) -> None:
         """Write the manifest; a version is complete once its manifest exists."""
         rows = sorted(self._locations().items())
         self.spark.createDataFrame(rows, self.MANIFEST_SCHEMA).write.mode("overwrite").parquet(
             f"{self.root}/_manifest")
 
-    def applied(self, feed: str) -> DataFrame:
-        return read_table(self.spark, f"{self.root}/applied", feed, APPLIED_SCHEMA)
-
-    def put_applied(self, feed: str, df: DataFrame) -> DataFrame:
-        return write_table(df, f"{self.root}/applied", feed)
-
 
 FACT = "fact_order"
-
+FIRST_WAREHOUSES = "first/dim_warehouse"
 
 # Last applied change per key and feed: its sequence number and whether it was an INSERT.
-APPLIED_SCHEMA = "_key string, _seq long, _ins boolean"
+APPLIED_SCHEMA = T.StructType([T.StructField("_key", T.StringType()), T.StructField("_seq", T.LongType()),
+                               T.StructField("_ins", T.BooleanType())])
+
+
+def schema_of(layer: str, name: str) -> T.StructType:
+    return APPLIED_SCHEMA if layer == "applied" else (schemas.STG if layer == "stg" else schemas.CURATED)[name]
 
 
 def fresh_changes(prev: Snapshot, nxt: Snapshot, feed: str, changes: DataFrame) -> DataFrame:
@@ -169,8 +180,9 @@ def fresh_changes(prev: Snapshot, nxt: Snapshot, feed: str, changes: DataFrame)
     only when it wins against the last change applied to its key.  Applying
     the winners again is harmless, so replaying a batch changes nothing.
     """
-    won = winning_changes(changes, inc.feed_key(feed))
-    before = prev.applied(feed)
+    won = materialize(winning_changes(changes, inc.feed_key(feed)))
+    parts = parts_touched(feed, won)
+    before = prev.table("applied", feed, parts)
     joined = won.join(before.withColumnRenamed("_key", "_k0"), won["_key"] == F.col("_k0"), "left")
     newer = F.col("_k0").isNull() | (F.struct(F.col("cdc_seq"), F.col("cdc_action") == "INSERT")
                                      >= F.struct(F.col("_seq"), F.col("_ins")))
@@ -178,7 +190,7 @@ def fresh_changes(prev: Snapshot, nxt: Snapshot, feed: str, changes: DataFrame)
     state = (before.join(fresh.select("_key"), "_key", "left_anti")
              .unionByName(fresh.select("_key", F.col("cdc_seq").alias("_seq"),
                                        (F.col("cdc_action") == "INSERT").alias("_ins"))))
-    nxt.put_applied(feed, state)
+    nxt.put_parts("applied", feed, state, prev, parts)
     return fresh.drop("_key")
 
 
@@ -190,7 +202,7 @@ def full_load(spark: SparkSession, root: str, snapshot_root: str) -> Snapshot:
     stg = write_staging_layer(spark, root, f"{snapshot_root}/stg")
     write_star_schema(spark, stg, f"{snapshot_root}/curated")
     for feed in schemas.FEEDS:
-        write_table(spark.createDataFrame([], APPLIED_SCHEMA), f"{snapshot_root}/applied", feed)
+        write_layer_table(spark.createDataFrame([], APPLIED_SCHEMA), f"{snapshot_root}/applied", feed, APPLIED_SCHEMA)
     snap.record()
     snap.commit()
     return snap
@@ -209,6 +221,7 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
     upserted into the customer dimension.
     """
     nxt = Snapshot(spark, out_root)
+    nxt.descend(prev)
     named_orders = inc.changed_order_ids(feeds["order_changes"], feeds["shipment_changes"], feeds["event_changes"])
     named_products = inc.changed_product_ids(feeds["inventory_changes"])
     feeds = {feed: fresh_changes(prev, nxt, feed, rows) for feed, rows in feeds.items()}
@@ -218,22 +231,24 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
 
     # Orders: only the months holding a changed order's old or new rows are rewritten.
     new_orders = staging.stage_orders(winning_inserts(feeds["order_changes"], F.col("order_id")))
-    o_months = months_touched("stg_orders", order_keys.semi(prev.stg("stg_orders"), "order_id"), new_orders)
-    orders = nxt.put_months("stg", "stg_orders", inc.merge_orders(prev.stg("stg_orders", o_months),
-                                                                  feeds["order_changes"]), prev, o_months)
+    o_parts = parts_touched("stg_orders", order_keys.semi(prev.stg("stg_orders"), "order_id"), new_orders)
+    orders = nxt.put_parts("stg", "stg_orders", inc.merge_orders(prev.stg("stg_orders", o_parts),
+                                                                  feeds["order_changes"]), prev, o_parts)
     # Shipments: months of changed shipments, of shipments of changed orders, and of new rows.
     prev_ships = prev.stg("stg_shipments")
     touched = ship_keys.semi(prev_ships, "shipment_id").unionByName(order_keys.semi(prev_ships, "order_id"))
     new_ships = staging.parse_shipments(winning_inserts(feeds["shipment_changes"], F.col("shipment_id")))
-    s_months = months_touched("stg_shipments", touched, new_ships)
-    shipments = nxt.put_months("stg", "stg_shipments", inc.merge_shipments(
-        prev.stg("stg_shipments", s_months), feeds["shipment_changes"], orders, order_keys), prev, s_months)
-    inventory = nxt.put_stg("stg_inventory", inc.merge_inventory(prev.stg("stg_inventory"),
-                                                                 feeds["inventory_changes"]))
+    s_parts = parts_touched("stg_shipments", touched, new_ships)
+    shipments = nxt.put_parts("stg", "stg_shipments", inc.merge_shipments(
+        prev.stg("stg_shipments", s_parts), feeds["shipment_changes"], orders, order_keys), prev, s_parts)
+    # Inventory and order lines are stored by a hash of their key, which tells the parts to rewrite.
+    i_parts = parts_touched("stg_inventory", feeds["inventory_changes"])
+    inventory = nxt.put_parts("stg", "stg_inventory", inc.merge_inventory(
+        prev.stg("stg_inventory", i_parts), feeds["inventory_changes"]), prev, i_parts)
     new_events = staging.stage_events(winning_inserts(feeds["event_changes"], event_key("raw")))
-    e_months = months_touched("stg_events", event_keys.semi(prev.stg("stg_events"), "event_id"), new_events)
-    events = nxt.put_months("stg", "stg_events", inc.merge_events(prev.stg("stg_events", e_months),
-                                                                  feeds["event_changes"]), prev, e_months)
+    e_parts = parts_touched("stg_events", event_keys.semi(prev.stg("stg_events"), "event_id"), new_events)
+    events = nxt.put_parts("stg", "stg_events", inc.merge_events(prev.stg("stg_events", e_parts),
+                                                                  feeds["event_changes"]), prev, e_parts)
     changed_orders = write_table(named_orders, f"{out_root}/keys", "changed_orders")
     changed_products = write_table(named_products, f"{out_root}/keys", "changed_products")
     products = nxt.inherit("stg", "stg_products", prev)
@@ -247,9 +262,10 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
     product_set = KeySet.of(inc.affected_product_ids(changed_products, prev.stg("stg_inventory"),
                                                      feeds["inventory_changes"]).select(F.col("product_id").alias("_key")))
     # Order lines of changed orders are derived again; the others are unchanged.
-    kept_lines = order_set.anti(prev.stg("stg_order_items"), "order_id")
+    l_parts = parts_touched("stg_order_items", order_set.keys.withColumnRenamed("_key", "order_id"))
+    kept_lines = order_set.anti(prev.stg("stg_order_items", l_parts), "order_id")
     new_lines = staging.stage_order_items(order_set.semi(orders, "order_id"), products)
-    nxt.put_stg("stg_order_items", kept_lines.unionByName(new_lines))
+    nxt.put_parts("stg", "stg_order_items", kept_lines.unionByName(new_lines), prev, l_parts)
 
     if customer_snapshot is None:
         dim_customer = nxt.inherit("curated", "dim_customer", prev)
@@ -258,26 +274,26 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
     nxt.inherit("curated", "dim_date", prev)
     dim_product = nxt.put_cur("dim_product", inc.upsert_dim_product(prev.cur("dim_product"), products, inventory,
                                                                     product_set))
-    dim_warehouse = nxt.put_cur("dim_warehouse", inc.upsert_dim_warehouse(prev.cur("dim_warehouse"), shipments,
-                                                                          inventory))
+    dim_warehouse = nxt.put_cur("dim_warehouse", inc.upsert_dim_warehouse(
+        prev.cur("dim_warehouse"), shipments, inventory, prev.first_warehouses()))
     # Fact: only the months that hold a changed order's old or new rows are rewritten.
     start = next_key_start(prev.fact().select("fact_order_key"), "fact_order_key")
     rebuilt = materialize(inc.rebuilt_fact_rows(order_set, orders, shipments, events, products, dim_product,
                                                 dim_customer, dim_warehouse, start))
-    f_months = months_touched(FACT, order_set.semi(prev.fact(), "order_id"), rebuilt)
-    kept = order_set.anti(prev.fact(f_months), "order_id")
-    nxt.put_months("curated", FACT, kept.unionByName(rebuilt), prev, f_months)
+    f_parts = parts_touched(FACT, order_set.semi(prev.fact(), "order_id"), rebuilt)
+    kept = order_set.anti(prev.fact(f_parts), "order_id")
+    nxt.put_parts("curated", FACT, kept.unionByName(rebuilt), prev, f_parts)
     nxt.commit()
     return nxt
 
 
-def months_touched(name: str, *frames: DataFrame) -> set[str]:
-    """Months of a monthly table that hold any of the given rows (a calendar-bounded set)."""
-    month = month_of(name).alias("_month")
-    union = frames[0].select(month)
+def parts_touched(name: str, *frames: DataFrame) -> set[str]:
+    """Parts of a table that hold any of the given rows (as few as months or key parts)."""
+    part = part_of(name).alias("_part")
+    union = frames[0].select(part)
     for df in frames[1:]:
-        union = union.unionByName(df.select(month))
-    return set(month_names_of(union))
+        union = union.unionByName(df.select(part))
+    return set(part_names(union))
 
 
 def _refreshed_counts(snap: Snapshot) -> DataFrame:

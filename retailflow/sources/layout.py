@@ -1,81 +1,85 @@
-"""Physical layout of the larger tables: stored by calendar month.
+"""Physical layout of the larger tables: stored in parts, by calendar month or by key.
 
 Orders, shipments, events and the fact are written partitioned by a yyyymm
-month of their main date.  Readers that filter on that date prune whole
-folders, and an incremental batch rewrites only the months its changes touch.
-The month is a folder name, not a column of the declared schema.
+month of their main date; readers that filter on that date prune whole folders.
+Order lines, inventory and the record of applied changes have no date, so they
+are partitioned by a hash of their key.  An incremental batch rewrites only the
+parts its changes touch.  The part is a folder name, not a column of the
+declared schema.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailflow.sources.schemas import FEEDS
 from retailflow.sources.tables import table_path, write_table
 
-MONTH_COLUMN = "month"
-# Folder name Spark gives the partition of rows whose month is NULL.
-NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
+PART_COLUMN = "part"
+# Folder name Spark gives the part of rows whose month is NULL.
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _yyyymm(c: Column) -> Column:
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
-# The month each stored table is partitioned by.
-MONTHLY = {
+KEY_PARTS = 32
+
+
+def _by_key(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_PARTS)).cast("int")
+
+
+# The part each row of a stored table belongs to.
+PARTED = {
     "fact_order": lambda: F.floor(F.col("order_date_key") / 100).cast("int"),
     "stg_orders": lambda: _yyyymm(F.col("order_date")),
     "stg_shipments": lambda: _yyyymm(F.col("shipment_date")),
     "stg_events": lambda: _yyyymm(F.col("event_timestamp")),
+    "stg_order_items": lambda: _by_key("order_id"),
+    "stg_inventory": lambda: _by_key("inventory_id"),
+    **{feed: lambda: _by_key("_key") for feed in FEEDS},
 }
 
 
-def is_monthly(name: str) -> bool:
-    return name in MONTHLY
+def is_parted(name: str) -> bool:
+    return name in PARTED
 
 
-def month_of(name: str) -> Column:
-    return MONTHLY[name]()
+def part_of(name: str) -> Column:
+    return PARTED[name]()
 
 
 def write_layer_table(df: DataFrame, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Write a layer table (by month when it is a monthly table) and read it back."""
-    if not is_monthly(name):
+    """Write a layer table (in parts when it has them) and read it back."""
+    if not is_parted(name):
         return write_table(df, root, name)
     path = table_path(root, name)
-    # Rows are regrouped by month first; otherwise every task writes a file for every month.
-    df.withColumn(MONTH_COLUMN, month_of(name)).hint("rebalance", MONTH_COLUMN).write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path)
+    # Rows are regrouped by part first; otherwise every task writes a file for every part.
+    (df.withColumn(PART_COLUMN, part_of(name)).hint("rebalance", PART_COLUMN)
+     .write.mode("overwrite").partitionBy(PART_COLUMN).parquet(path))
     return df.sparkSession.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def month_names(df: DataFrame, name: str) -> list[str]:
-    """Distinct months of rows as folder names; a calendar-bounded list."""
-    return month_names_of(df.select(month_of(name).alias(MONTH_COLUMN)))
-
-
-def month_names_of(months: DataFrame) -> list[str]:
-    """Distinct values of a one-column frame of months, as folder names."""
-    rows = months.distinct().collect()
-    return [NULL_MONTH if r[0] is None else str(r[0]) for r in rows]
+def part_names(parts: DataFrame) -> list[str]:
+    """Distinct values of a one-column frame of parts, as folder names; as few as months or ``KEY_PARTS``."""
+    return [NULL_PART if r[0] is None else str(r[0]) for r in parts.distinct().collect()]
 
 
-def written_months(spark, root: str, name: str, schema: T.StructType) -> list[str]:
-    """Months present in a stored monthly table, read from its file listing (no Spark job)."""
-    files = spark.read.schema(schema).parquet(table_path(root, name)).inputFiles()
-    found = {m.group(1) for f in files if (m := re.search(rf"/{MONTH_COLUMN}=([^/]+)/", f))}
-    return sorted(found)
+def written_parts(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Parts that hold rows of a stored table."""
+    return sorted(part_names(spark.read.schema(f"{PART_COLUMN} string").parquet(table_path(root, name))))
 
 
-def month_folder(root: str, name: str, month: str) -> str:
-    return f"{table_path(root, name)}/{MONTH_COLUMN}={month}"
+def part_folder(root: str, name: str, part: str) -> str:
+    return f"{table_path(root, name)}/{PART_COLUMN}={part}"
 
 
-def in_months(name: str, months) -> Column:
-    """Rows of a monthly table whose month is one of ``months`` (folder names)."""
-    numbers = [int(m) for m in months if m != NULL_MONTH]
-    m = month_of(name)
-    return m.isin(numbers) | (m.isNull() & F.lit(NULL_MONTH in months))
+def in_parts(name: str, parts) -> Column:
+    """Rows of a table whose part is one of ``parts`` (folder names)."""
+    numbers = [int(p) for p in parts if p != NULL_PART]
+    part = part_of(name)
+    return part.isin(numbers) | (part.isNull() & F.lit(NULL_PART in parts))

@@ -97,13 +97,35 @@ def test_small_batch_rewrites_only_touched_months(spark, sf001):
     small = {name: (rows.where(F.col("cdc_seq") == seq) if name == "order_changes" else rows.limit(0))
              for name, rows in feeds.items()}
     nxt = plans.apply_changes_to_snapshot(spark, base, small, f"{work}/v1")
-    before, after = base.months("curated", "fact_order"), nxt.months("curated", "fact_order")
+    before, after = base.parts("curated", "fact_order"), nxt.parts("curated", "fact_order")
     rewritten = {m for m, folder in after.items() if folder.startswith(f"{work}/v1")}
     assert 1 <= len(rewritten) <= 2
     assert all(after[m] == before[m] for m in after if m not in rewritten)
     assert nxt.folder("stg", "stg_customers") == base.folder("stg", "stg_customers")
-    o_before, o_after = base.months("stg", "stg_orders"), nxt.months("stg", "stg_orders")
+    o_before, o_after = base.parts("stg", "stg_orders"), nxt.parts("stg", "stg_orders")
     assert 1 <= sum(1 for m, f in o_after.items() if f.startswith(f"{work}/v1")) <= 2
     assert sum(1 for m in o_after if o_after[m] == o_before.get(m)) >= 1
-    assert all(f == base.months("stg", "stg_events")[m] for m, f in nxt.months("stg", "stg_events").items())
+    assert all(f == base.parts("stg", "stg_events")[m] for m, f in nxt.parts("stg", "stg_events").items())
     assert nxt.fact().count() == nxt.fact().select("fact_order_key").distinct().count()
+    assert nxt.parts("stg", "stg_inventory") == base.parts("stg", "stg_inventory")
+    lines_before, lines_after = base.parts("stg", "stg_order_items"), nxt.parts("stg", "stg_order_items")
+    assert len(lines_before) > 2 and sum(lines_after.get(p) != f for p, f in lines_before.items()) <= 1
+    changed = [r.order_id for r in small["order_changes"].select("order_id").distinct().collect()]
+    others = [sorted(rows_of_spark(v.stg("stg_order_items").where(~F.col("order_id").isin(changed))), key=repr)
+              for v in (base, nxt)]
+    assert len(changed) == 1 and others[0] == others[1]
+    assert len(nxt.parts("applied", "order_changes")) == 1
+
+
+def test_warehouse_seen_only_between_batches_leaves_no_row(spark):
+    ids = "warehouse_id string"
+    first = spark.createDataFrame([(1, "W1", "a", "b"), (2, None, None, None)],
+                                  "dim_warehouse_key long, warehouse_id string, warehouse_name string, region string")
+    def shipments(*w):
+        return spark.createDataFrame([(x,) for x in w], ids)
+    middle = inc.upsert_dim_warehouse(first, shipments("W9"), shipments("W2"), first)
+    assert {r.warehouse_id for r in middle.collect()} == {"W1", None, "W9", "W2"}
+    last = {r.warehouse_id: r.dim_warehouse_key
+            for r in inc.upsert_dim_warehouse(middle, shipments("W3"), shipments("W2"), first).collect()}
+    assert set(last) == {"W1", None, "W2", "W3"} and last["W1"] == 1 and last[None] == 2
+    assert len(set(last.values())) == 4

@@ -29,7 +29,9 @@ def test_forecast_matches_least_squares_with_zero_weeks(spark):
     assert len(got) == 6
 
 
-def test_recommendations_equal_brute_force(spark):
+@pytest.mark.parametrize("list_size", [2, 64])
+def test_recommendations_equal_brute_force(spark, monkeypatch, list_size):
+    monkeypatch.setattr(insights, "LIST_SIZE", list_size)
     lines = spark.createDataFrame([  # made-up order lines for the test
         ("O1", "P1"), ("O1", "P2"), ("O2", "P1"), ("O3", "P3"), ("O4", "P2"), ("O4", "P4"), ("O5", "P5"),
         ("O6", "P1"), ("O6", "P6"), ("O7", None)], "order_id string, product_id string")

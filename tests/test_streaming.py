@@ -44,8 +44,7 @@ def test_late_files_with_older_changes(spark, odd):
     assert_same(snap.stg("stg_inventory"), con, incremental.MERGE_INVENTORY_SQL)
     natural = snap.cur("fact_order").select(*schemas.FACT_NATURAL_COLUMNS)
     assert_same(natural, con, incremental.REFRESH_FACT_SQL)
-    assert sorted(rows_of_spark(snap.cur("dim_warehouse").select("warehouse_id")), key=repr) == \
-        sorted({r for r in rows_of_spark(snap.cur("dim_warehouse").select("warehouse_id"))}, key=repr)
+    assert_same(snap.cur("dim_warehouse").drop("dim_warehouse_key"), con, incremental.UPSERT_DIM_WAREHOUSE_ROWS_SQL)
 
 
 def test_retried_batch_gives_the_same_tables(spark, tiny):
