@@ -75,13 +75,13 @@ def test_months_are_written_in_few_files(spark, tmp_path):
         "cast(id as string) order_id", "'C' customer_id", "date_add(date'2025-01-01', cast(id % 90 as int)) order_date",
         "'PLACED' order_status", "cast(1 as decimal(10,2)) total_amount", "'card' payment_method", "'WEB' channel")
     layout.write_layer_table(rows, str(tmp_path), "stg_orders", schemas.STG["stg_orders"])
-    assert len(list(tmp_path.glob("stg_orders.parquet/month=*/*.parquet"))) == 3
+    assert len(list(tmp_path.glob("stg_orders.parquet/part=*/*.parquet"))) == 3
 
 
 def test_a_broken_manifest_is_an_error(spark, tmp_path):
-    assert Snapshot(spark, str(tmp_path / "new")).months("stg", "stg_orders") == {}
+    assert Snapshot(spark, str(tmp_path / "new")).parts("stg", "stg_orders") == {}
     (tmp_path / "_manifest").mkdir()
     (tmp_path / "_manifest" / "part-0.parquet").write_text("not a table")  # deliberately corrupted
     with pytest.raises(Exception) as error:
-        Snapshot(spark, str(tmp_path)).months("stg", "stg_orders")
+        Snapshot(spark, str(tmp_path)).parts("stg", "stg_orders")
     assert not isinstance(error.value, AnalysisException) or error.value.getCondition() != "PATH_NOT_FOUND"
