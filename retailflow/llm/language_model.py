@@ -1,18 +1,20 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
 Every text is a restaurant of a Chinese restaurant process, whose customers are
-its words so far (A-Z lower-cased), so a word used before is expected again.  All
-texts share one parent, whose customers are the words and ends of the training
-texts; both have a table per word.  The parent's new tables are named by a
-hierarchy that spells: it predicts each byte of a word, and the end of a word
+its words so far (A-Z lower-cased), so a word used before is expected again.  Its
+parent is the restaurant of the word before, whose customers are the words and
+ends that follow that word in the training texts; a text begins as if after an
+end.  All those share one parent, whose customers are all words and ends of the
+training texts.  These restaurants have a table per word.  The last one's new
+tables are named by a hierarchy that spells: it predicts each byte of a word, and the end of a word
 or text, from up to three bytes before.  There every context is a restaurant
 whose parent is the context without its oldest byte; seating is sampled by Gibbs
 sweeps over all of them, and the predictions of several sweeps are averaged.  A
 word is spelt once for each megabyte of text that holds it, so that common words
 do not drown the spelling of rare ones.
 
-The vocabulary grows with the corpus and stays in Spark: each task holds the
-counts of the commonest words, and all others are looked up by a join.  The
+Words and word pairs grow with the corpus and stay in Spark: each task holds the
+counts of the commonest ones, and all others are looked up by a join.  The
 spelling hierarchy is bounded by the number of four-byte strings, so every task
 can hold a copy.  Counts cover all training documents.
 
@@ -32,11 +34,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm.hashing import SOLID, Words, chunks, split_words, text_bytes
+from retailflow.llm.hashing import SOLID, Words, chunks, mix, split_words, text_bytes
 from retailflow.sources.tables import materialize, table_path
 
 ORDER = 3
 SPACE, END = 32, 10  # neither occurs inside a word
+END_WORD = np.uint64(0)  # stands for a text's end among the hashes of words
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -44,7 +47,8 @@ _LOWER[65:91] += 32
 @dataclass(frozen=True)
 class Settings:
     """discount and strength of the spelling restaurants, and of those of single texts; Gibbs sweeps, of
-    which the first ``burn_in`` are not averaged; common_words: words whose counts every task holds."""
+    which the first ``burn_in`` are not averaged; common_words and common_pairs: how many words, and at most
+    how many pairs of words, have their counts in every task."""
 
     discount: float = 0.5
     strength: float = 1.0
@@ -53,6 +57,7 @@ class Settings:
     sweeps: int = 6
     burn_in: int = 2
     common_words: int = 1 << 16
+    common_pairs: int = 1 << 20
 
 
 def spell(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,6 +124,40 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
+def with_ends(values: np.ndarray, counts: np.ndarray, ends) -> np.ndarray:
+    """Values of the words of several texts, each text followed by the value of its end."""
+    return np.insert(values, np.cumsum(counts), ends)
+
+
+def pair_up(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and ends, of what stands before each, and of both together."""
+    hashes = with_ends(words.hashes, words.counts, END_WORD)
+    before = np.concatenate([[END_WORD], hashes[:-1]])
+    return hashes, before, mix(before * np.uint64(0x9E3779B97F4A7C15) + hashes)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(pair, before, n): counts of words and ends with what stands before them."""
+    held, size = [], 0
+
+    def flush() -> pa.RecordBatch:
+        before, pairs = map(np.concatenate, zip(*held))
+        pair, where, n = np.unique(pairs, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(before[where].view(np.int64)), pa.array(n)],
+                                          ["pair", "before", "n"])
+
+    for batch in batches:
+        data, bounds = text_bytes(batch.column(0))
+        for first, last in chunks(bounds):
+            held.append(pair_up(split_words(data, bounds[first:last + 1], SOLID))[1:])
+            size += len(held[-1][0])
+            if size > 1_000_000:
+                yield flush()
+                held, size = [], 0
+    if held:
+        yield flush()
+
+
 def _seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Tables of each dish after its customers sat down; ``fresh`` is the weight of a new table.
 
@@ -211,24 +250,24 @@ class Speller:
 
 
 @dataclass(frozen=True)
-class WordTable:
-    """The restaurant of words: customers in all, discount, and the weight of a new table."""
+class Restaurant:
+    """Predictions of a restaurant with a table per word, for numbers or columns."""
 
-    customers: float
     discount: float
-    fresh: float
     strength: float
 
-    def new(self, spelling):
-        """Probability that a word comes from a new table."""
-        return self.fresh * spelling / (self.customers + self.strength)
+    def old(self, seen, customers):
+        """Probability that a word comes from its old table."""
+        left = seen - self.discount
+        return (F.greatest(left, F.lit(0.0)) if isinstance(left, Column) else np.maximum(left, 0)) / (customers + self.strength)
+
+    def new(self, tables, customers):
+        """Probability of a new table, which asks the parent."""
+        return (self.strength + self.discount * tables) / (customers + self.strength)
+
 
-    def log(self, counts, rest):
-        """log10 of the probability of words at their old tables plus ``rest``, for numbers or columns."""
-        columns = isinstance(counts, Column)
-        seated = F.greatest(counts - self.discount, F.lit(0.0)) if columns else np.maximum(counts - self.discount, 0)
-        log10 = F.log10 if columns else np.log10
-        return log10(seated / (self.customers + self.strength) + rest)
+def _discount(once: int, twice: int) -> float:
+    return (once + 0.5) / (once + 2 * twice + 1)
 
 
 def seat_in_texts(words: Words, discount: float, strength: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -253,9 +292,21 @@ def seat_in_texts(words: Words, discount: float, strength: float) -> tuple[np.nd
     return own, parent, (strength + discount * np.diff(tables[bounds])) / (strength + words.counts)
 
 
+def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of keys in a sorted array, and which of them it holds."""
+    at = np.minimum(np.searchsorted(sorted_keys, keys), max(len(sorted_keys) - 1, 0))
+    return at, sorted_keys[at] == keys if len(sorted_keys) else np.zeros(len(keys), bool)
+
+
+def _lists(text: np.ndarray, n: int, **columns: np.ndarray) -> pa.ListArray:
+    """A list of structs for each of n texts."""
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(list(map(pa.array, columns.values())), list(columns)))
+
+
 def _score(shared, settings: Settings):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, table, ends_seen, common, counts, logs = shared.value
+        model, words_, total, distinct, pairs_, common, counts, followers, logs, common_pairs, pair_counts = shared.value
         for batch in batches:
             data, bounds = text_bytes(batch.column("text"))
             for first, last in chunks(bounds):
@@ -264,21 +315,37 @@ def _score(shared, settings: Settings):
                 spelling, end_spelling = model.read(*spell(data, words))
                 own, parent, parent_at_end = seat_in_texts(words, settings.text_discount, settings.text_strength)
                 # own + parent * word = parent * (own / parent + word): the first factor needs no counts
-                rest = own / parent + table.new(spelling)
-                factors = np.log10(parent_at_end) + np.bincount(np.repeat(np.arange(n), words.counts), np.log10(parent), n)
-                at = np.minimum(np.searchsorted(common, words.hashes), max(len(common) - 1, 0))
-                held = common[at] == words.hashes if len(common) else np.zeros(len(at), bool)
-                text, at = np.repeat(np.arange(n), words.counts)[held], at[held]
-                score = factors + np.bincount(text, table.log(counts[at], rest[held]), n) + table.log(ends_seen, table.new(end_spelling))
-                known = np.bincount(text, minlength=n)
-                bounds_of_others = np.concatenate([[0], np.cumsum(words.counts - known)]).astype(np.int32)
-                others = pa.StructArray.from_arrays(
-                    [pa.array(words.hashes[~held].view(np.int64)), pa.array(rest[~held])], ["word", "rest"])
+                rest = with_ends(own / parent, words.counts, 0.0)
+                parent = with_ends(parent, words.counts, parent_at_end)
+                spelt = with_ends(spelling, words.counts, end_spelling) * words_.new(distinct, total)
+                text = np.repeat(np.arange(n), words.counts + 1)
+                hashes, before, pair = pair_up(words)
+                at, held = _find(common, hashes)
+                at_before, held_before = (np.concatenate([[x], y[:-1]]) for x, y in ((0, at), (True, held)))  # an end is first
+                score = np.log10(parent)
+                both = held & held_before
+                guests = counts[at_before[both]]
+                plain = rest[both] + pairs_.new(followers[at_before[both]], guests) * (words_.old(counts[at[both]], total) + spelt[both])
+                # plain + old table of the pair = plain * (1 + gain * customers there)
+                gain = 1 / (plain * (guests + pairs_.strength))
+                at_pair, held_pair = _find(common_pairs, pair[both])
+                if len(common_pairs):
+                    plain = np.where(held_pair, plain * (1 + gain * np.maximum(pair_counts[at_pair] - pairs_.discount, 0)), plain)
+                score[both] += np.log10(plain)
+                asked, other = np.flatnonzero(both)[~held_pair], np.flatnonzero(~both)
+                keys = pair[other].view(np.int64)  # what is known here meets no word in the join, and no crowd
+                known, known_before = held[other], held_before[other]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(first, n), pa.array(words.counts + 1), pa.array(score),
-                     pa.array(np.bincount(text, logs[at], n).astype(np.float64)), pa.array(known),
-                     pa.ListArray.from_arrays(pa.array(bounds_of_others), others)],
-                    ["id", "n_tokens", "common_score", "common_base", "common", "others"])
+                    [batch.column("id").slice(first, n), pa.array(words.counts + 1), pa.array(np.bincount(text, score, n)),
+                     pa.array(np.bincount(text[held], logs[at[held]], n).astype(np.float64)),
+                     pa.array(np.bincount(text[held], counts[at[held]] > 0, n).astype(np.int64)),
+                     _lists(text[asked], n, pair=pair[asked].view(np.int64), gain=gain[~held_pair].astype(np.float32)),
+                     _lists(text[other], n, pair=keys, word=np.where(known, keys, hashes[other].view(np.int64)),
+                            before=np.where(known_before, keys, before[other].view(np.int64)),
+                            seen=np.where(known, counts[at[other]], -1),
+                            guests=np.where(known_before, counts[at_before[other]], -1),
+                            tables=np.where(known_before, followers[at_before[other]], -1), rest=rest[other], spelt=spelt[other])],
+                    ["id", "n_tokens", "score", "base", "known", "pairs", "others"])
     return run
 
 
@@ -287,37 +354,65 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     """Model and unigram scores of every document; the model learns from those where ``training`` holds."""
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), training.alias("training"))
-    counts = materialize(texts.where("training").select("text").mapInArrow(_count, "kind string, key long, n long")
+    learnt = texts.where("training").select("text")
+    counts = materialize(learnt.mapInArrow(_count, "kind string, key long, n long")
                          .groupBy("kind", "key").agg(F.sum("n").alias("n")))
     spelling = counts.where("kind = 'gram'").select("key", "n").toArrow()  # at most one row per four bytes
     model = Speller(spelling["key"].to_numpy(), spelling["n"].to_numpy(), settings)
-    vocabulary = counts.where("kind = 'word'").select(F.col("key").alias("word"), "n")
+    pairs = materialize(learnt.mapInArrow(_count_pairs, "pair long, before long, n long")
+                        .groupBy("pair", "before").agg(F.sum("n").alias("n")))
+    followers = pairs.groupBy(F.col("before").alias("key")).agg(F.count("pair").alias("followers"))
+    after_end = followers.where(F.col("key") == int(END_WORD)).first()
+    vocabulary = materialize(counts.where("kind = 'word'").join(followers, "key").select(F.col("key").alias("word"), "n", "followers"))
     size = vocabulary.agg(F.count("n").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
                           F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
-    ends = texts.where("training").count()
+    ends = learnt.count()
     total, distinct = size["n"] + ends, size["words"] + (ends > 0)
     weight = total + 0.5 * (distinct + 1)
-    discount = (size["once"] + 0.5) / (size["once"] + 2 * size["twice"] + 1)
-    table = WordTable(total, discount, settings.strength + discount * distinct, settings.strength)
+    all_words = Restaurant(_discount(size["once"], size["twice"]), settings.strength)
     common = vocabulary.orderBy(F.desc("n"), "word").limit(settings.common_words).toArrow()
     order = np.argsort(common["word"].to_numpy().view(np.uint64))
-    hashes, seen = common["word"].to_numpy().view(np.uint64)[order], common["n"].to_numpy()[order]
+    hashes, seen, tables = (np.concatenate([[first], common[c].to_numpy()[order]]) for c, first in (
+        ("word", 0), ("n", ends), ("followers", after_end["followers"] if after_end else 0)))
+    # Pairs seen equally often are all common or all not.
+    often = {r["n"]: r["pairs"] for r in pairs.groupBy("n").agg(F.count("pair").alias("pairs")).collect()}
+    least, room = max(often, default=0) + 1, settings.common_pairs
+    for n in sorted(often, reverse=True):
+        room -= often[n]
+        if room < 0:
+            break
+        least = n
+    after = Restaurant(_discount(often.get(1, 0), often.get(2, 0)), settings.strength)
+    common_pairs = pairs.where(F.col("n") >= least).select("pair", "n").toArrow()
+    order = np.argsort(common_pairs["pair"].to_numpy().view(np.uint64))
     shared = spark.sparkContext.broadcast(  # bounded by the settings and by the four-byte strings
-        (model, table, ends, hashes, seen, np.log10((seen + 0.5) / weight)))
+        (model, all_words, total, distinct, after, hashes.view(np.uint64), seen, tables, np.log10((seen + 0.5) / weight),
+         common_pairs["pair"].to_numpy().view(np.uint64)[order], common_pairs["n"].to_numpy()[order]))
     scored = materialize(texts.select("id", "text").mapInArrow(
-        _score(shared, settings), "id long, n_tokens long, common_score double, common_base double, common long, "
-                        "others array<struct<word:long,rest:double>>"))
-    n = F.coalesce("n", F.lit(0))
-    others = (scored.select("id", F.inline("others")).join(vocabulary, "word", "left").groupBy("id").agg(
-        F.sum(table.log(n, F.col("rest"))).alias("other_score"), F.sum(F.log10((n + 0.5) / weight)).alias("other_base"),
-        F.count_if(n > 0).alias("other_known")))
+        _score(shared, settings), "id long, n_tokens long, score double, base double, known long, "
+        "pairs array<struct<pair:long,gain:float>>, others array<struct<pair:long,word:long,before:long,seen:long,guests:long,"
+        "tables:long,rest:double,spelt:double>>"))
+    known = lambda here, there: F.when(F.col(here) >= 0, F.col(here)).otherwise(F.coalesce(F.col(there), F.lit(0)))
+    others = (scored.select("id", F.inline("others")).join(vocabulary.select("word", "n"), "word", "left")
+              .join(vocabulary.select(F.col("word").alias("before"), F.col("n").alias("n_before"), "followers"), "before", "left")
+              .select("id", "pair", "rest", "spelt", (F.col("seen") < 0).alias("is_other"), known("seen", "n").alias("n"),
+                      known("guests", "n_before").alias("guests"), known("tables", "followers").alias("tables")))
+    plain = F.col("rest") + after.new(F.col("tables"), F.col("guests")) * (all_words.old(F.col("n"), total) + F.col("spelt"))
+    others = materialize(others.withColumn("plain", plain).select(
+        "id", "pair", (1 / (F.col("plain") * (F.col("guests") + after.strength))).cast("float").alias("gain"),
+        F.log10("plain").alias("score"), F.when(F.col("is_other"), F.log10((F.col("n") + 0.5) / weight)).alias("base"),
+        (F.col("is_other") & (F.col("n") > 0)).cast("long").alias("known")))
+    gains = (scored.select("id", F.inline("pairs")).unionByName(others.select("id", "pair", "gain"))
+             .join(pairs.select("pair", "n"), "pair").groupBy("id")
+             .agg(F.sum(F.log10(1 + F.col("gain") * F.greatest(F.col("n") - after.discount, F.lit(0.0)))).alias("gained")))
+    sums = others.groupBy("id").agg(*[F.sum(c).alias(f"other_{c}") for c in ("score", "base", "known")])
     plus = lambda c: F.coalesce(F.col(c), F.lit(0))
-    end_base = float(np.log10((ends + 0.5) / weight))
-    return (scored.drop("others").join(others, "id", "left").join(texts.select("id", "training"), "id").select(
-        F.col("id").alias(doc_id), (~F.col("training")).alias("held_out"), "n_tokens",
-        (F.col("common") + plus("other_known") + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common_base") + plus("other_base") + end_base).alias("base_score"),
-        (F.col("common_score") + plus("other_score")).alias("score")))
+    return (scored.drop("pairs", "others").join(sums, "id", "left").join(gains, "id", "left")
+            .join(texts.select("id", "training"), "id").select(
+                F.col("id").alias(doc_id), (~F.col("training")).alias("held_out"), "n_tokens",
+                (F.col("known") + plus("other_known")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                (F.col("base") + plus("other_base")).alias("base_score"),
+                (F.col("score") + plus("other_score") + plus("gained")).alias("score")))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

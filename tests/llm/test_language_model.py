@@ -84,3 +84,22 @@ def test_a_text_that_repeats_itself_is_likelier(spark, rows):
     scored = lm.score_texts(rows(docs, "doc_id long, text string"), lm.F.col("doc_id") != 2).collect()
     score = {r.doc_id: r.score for r in scored}
     assert score[2] > score[1] and score[1] == pytest.approx(score[3], abs=0.5)
+
+
+def test_a_word_is_expected_after_the_word_before_it(spark, rows):
+    """Both new texts hold the same words, which are equally frequent; only one keeps their order."""
+    docs = [(i, "red apples green pears blue plums") for i in range(8)] + [(8, "red apples"), (9, "red pears")]
+    table = rows(docs, "doc_id long, text string")
+    for settings in (lm.Settings(), lm.Settings(common_words=2, common_pairs=3), lm.Settings(common_words=0, common_pairs=0)):
+        score = {r.doc_id: r.score for r in lm.score_texts(table, lm.F.col("doc_id") < 8, settings=settings).collect()}
+        if settings == lm.Settings():
+            want = score
+        assert score == pytest.approx(want, abs=1e-5)
+        assert score[8] > score[9] + 0.3
+
+
+def test_words_after_a_word_sum_to_one():
+    seen = np.array([5, 1, 1, 0, 0])
+    after = lm.Restaurant(0.6, 1.0)
+    parent = np.array([0.3, 0.1, 0.2, 0.3, 0.1])
+    assert (after.old(seen, 7) + after.new(3, 7) * parent).sum() == pytest.approx(1)
