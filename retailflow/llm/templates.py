@@ -3,9 +3,10 @@
 A leaked question is often re-parameterised: the same sentence with other
 numbers, names or units.  Texts are therefore reduced to templates in which
 these become typed placeholders, and a document leaks an item when it holds
-most of the item's template windows (five words each) in a consistent way:
-within one place of a document, a slot value of the item must always stand for
-the same value of the document.
+most of the item's template windows (five words each).  Within one place of a
+document, a name or unit of the item stands for one value of the document, the
+one found most often; windows that hold another value there do not count, unless
+they repeat the item word for word.  Equal numbers may stand for different ones.
 
 The windows of the items go through a fixed-size filter first, so only windows
 that probably match leave their document; the exact join decides.  All steps
@@ -85,6 +86,22 @@ def item_windows(items: DataFrame, item_id: str = "item_id", text: str = "text")
     return firsts.join(sizes, "item_id").select("item_id", "window", "first.at", "first.slots", "n_windows")
 
 
+def _consistent(met: Column) -> Column:
+    """Places of the windows of one copy that are exact or agree with what each name and unit mostly stands for."""
+    pairs = F.flatten(F.transform(met, lambda w: w["pairs"]))
+    different = F.array_distinct(pairs)
+    items = F.array_distinct(F.transform(pairs, lambda p: p["item"]))
+
+    def most_often(item: Column) -> Column:
+        return F.array_max(F.transform(F.filter(different, lambda p: p["item"] == item), lambda p: F.struct(
+            F.size(F.filter(pairs, lambda q: q == p)).alias("n"), p.alias("pair"))))["pair"]
+
+    # An array of one element, so that the choice is made once for all windows.
+    agreeing = F.transform(F.array(F.transform(items, most_often)), lambda chosen: F.filter(
+        met, lambda w: w["exact"] | F.forall(w["pairs"], lambda p: F.array_contains(chosen, p))))[0]
+    return F.transform(F.when(F.size(different) == F.size(items), met).otherwise(agreeing), lambda w: w["at"])
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
                text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Pairs (doc_id, item_id) where the document holds the item, with the share of its windows found."""
@@ -95,12 +112,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
             .select(F.col("key").alias("doc_id"), "w.window", F.col("w.at").alias("doc_at"),
                     _slots("words", F.col("w.at")).alias("doc_slots")))
     met = hits.join(wanted, "window")
-    pairs = F.transform(F.arrays_zip("slots", "doc_slots"), lambda s: F.struct(
-        s["slots"]["value"].alias("item"), s["doc_slots"]["value"].alias("doc")))
+    pairs = F.filter(F.transform(F.arrays_zip("slots", "doc_slots"), lambda s: F.struct(
+        s["slots"]["value"].alias("item"), s["doc_slots"]["value"].alias("doc"))), lambda p: _template(p["item"]) != NUMBER)
     # Windows of one copy of an item lie at one distance from the item's own places.
     copies = (met.groupBy("doc_id", "item_id", "n_windows", (F.col("doc_at") - F.col("at")).alias("shift"))
-              .agg(F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-              .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))))
+              .agg(F.collect_list(F.struct("at", (F.col("slots") == F.col("doc_slots")).alias("exact"), pairs.alias("pairs"))).alias("met"))
+              .withColumn("places", _consistent(F.col("met"))))
     return (copies.select("doc_id", "item_id", "n_windows", F.explode("places").alias("at"))
             .groupBy("doc_id", "item_id", "n_windows").agg(F.count_distinct("at").alias("found"))
             .select("doc_id", "item_id", (F.col("found") / F.col("n_windows")).alias("share"))

@@ -29,6 +29,16 @@ def test_two_versions_in_one_text(rows):
     assert leaks(rows, [(1, "so " + text)]) == [(1, 2)]
 
 
+def test_contradictory_values_discard_only_their_windows(rows):
+    """Made-up questions; the second document misspells one of three mentions of a name."""
+    items = [(1, "there are 3 red apples and 3 green pears in the bowl"),
+             (2, "when Anna goes to the market on a sunny day to buy some fruit for Anna and her friends then Anna pays")]
+    docs = [(1, items[0][1].replace("3 red", "7 red").replace("3 green", "4 green")), (2, items[1][1].replace("then Anna", "then Ana")),
+            (3, items[1][1].replace("when Anna", "when John").replace("for Anna", "for Peter").replace("then Anna", "then Maria"))]
+    found = templates.find_leaks(rows(docs, "doc_id long, text string"), rows(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.share for r in found} == {(1, 1): 1.0, (2, 2): 16 / 18}
+
+
 def test_equals_a_plain_search(spark, sf001):
     read = lambda name: spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
     grams = lambda t: {tuple(w[i:i + 5]) for w in [re.findall(r"\w+", (t or "").lower())] for i in range(len(w) - 4)}
