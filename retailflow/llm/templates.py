@@ -7,6 +7,8 @@ most of the item's template windows (five words each).  Within one place of a
 document, a name or unit of the item stands for one value of the document, the
 one found most often; windows that hold another value there do not count, unless
 they repeat the item word for word.  Equal numbers may stand for different ones.
+Names are known by their capitals, which a copy may lack or have everywhere, so
+windows are also compared as plain lower-case words.
 
 The windows of the items go through a fixed-size filter first, so only windows
 that probably match leave their document; the exact join decides.  All steps
@@ -61,12 +63,14 @@ def _template(word: Column) -> Column:
 
 
 def _windows(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per text: its words, their template and a hash per window."""
+    """One row per text: its words and, for each window, a hash of its template and one of its plain words."""
     split = docs.select(F.col(key).alias("key"), words(F.col(text)).alias("words"))
-    split = split.select("key", "words", F.transform("words", _template).alias("form"))
+    split = split.select("key", "words", F.transform("words", _template).alias("form"), F.transform(
+        "words", lambda w: F.translate(w, NUMBER + UNIT + NAME, "")).alias("plain"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("form") - WINDOW + 1, F.lit(1)))
     hashes = F.transform(starts, lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.slice("form", i, WINDOW)).alias("window")))
+        i.alias("at"), F.xxhash64(F.slice("form", i, WINDOW)).alias("window"),
+        F.xxhash64(F.slice("plain", i, WINDOW)).alias("plain")))
     return split.select("key", "words", F.when(F.size("form") > 0, hashes).alias("windows"))
 
 
@@ -78,12 +82,18 @@ def _slots(words_: str, at: Column) -> Column:
 
 
 def item_windows(items: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """Distinct template windows of each item with their slot values, and how many the item has."""
+    """Distinct template windows of each item with their slot values, and how many the item has.
+
+    Each comes once under its template's hash and once under that of every wording it has in the item (``exact``).
+    """
     each = (_windows(items, item_id, text).select("key", "words", F.explode("windows").alias("w"))
-            .select(F.col("key").alias("item_id"), "w.window", "w.at", _slots("words", F.col("w.at")).alias("slots")))
-    firsts = each.groupBy("item_id", "window").agg(F.min_by(F.struct("at", "slots"), "at").alias("first"))
+            .select(F.col("key").alias("item_id"), "w.window", "w.plain", "w.at", _slots("words", F.col("w.at")).alias("slots")))
+    firsts = each.groupBy("item_id", "window").agg(
+        F.min_by(F.struct("at", "slots"), "at").alias("first"), F.collect_set("plain").alias("plain"))
     sizes = firsts.groupBy("item_id").agg(F.count("window").alias("n_windows"))
-    return firsts.join(sizes, "item_id").select("item_id", "window", "first.at", "first.slots", "n_windows")
+    return (firsts.join(sizes, "item_id")
+            .select("item_id", "first", "plain", "n_windows", F.explode(F.array_union(F.array("window"), "plain")).alias("window"))
+            .select("item_id", "window", F.array_contains("plain", F.col("window")).alias("exact"), "first.at", "first.slots", "n_windows"))
 
 
 def _consistent(met: Column) -> Column:
@@ -108,15 +118,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     wanted = materialize(item_windows(items, item_id, text))
     cut = _windows(docs, doc_id, text).withColumn("filter", key_filter(wanted, "window"))
     hits = (cut.select("key", "words", F.explode(F.filter(
-                "windows", lambda w: may_hold(F.col("filter"), w["window"]))).alias("w"))
-            .select(F.col("key").alias("doc_id"), "w.window", F.col("w.at").alias("doc_at"),
-                    _slots("words", F.col("w.at")).alias("doc_slots")))
+                "windows", lambda w: may_hold(F.col("filter"), w["window"]) | may_hold(F.col("filter"), w["plain"]))).alias("w"))
+            .select(F.col("key").alias("doc_id"), F.array_distinct(F.array("w.window", "w.plain")).alias("hashes"),
+                    F.col("w.at").alias("doc_at"), _slots("words", F.col("w.at")).alias("doc_slots"))
+            .select("doc_id", F.explode("hashes").alias("window"), "doc_at", "doc_slots"))
     met = hits.join(wanted, "window")
     pairs = F.filter(F.transform(F.arrays_zip("slots", "doc_slots"), lambda s: F.struct(
         s["slots"]["value"].alias("item"), s["doc_slots"]["value"].alias("doc"))), lambda p: _template(p["item"]) != NUMBER)
+    pairs = F.when(F.col("exact"), F.array().cast("array<struct<item:string,doc:string>>")).otherwise(pairs)
     # Windows of one copy of an item lie at one distance from the item's own places.
     copies = (met.groupBy("doc_id", "item_id", "n_windows", (F.col("doc_at") - F.col("at")).alias("shift"))
-              .agg(F.collect_list(F.struct("at", (F.col("slots") == F.col("doc_slots")).alias("exact"), pairs.alias("pairs"))).alias("met"))
+              .agg(F.collect_list(F.struct("at", "exact", pairs.alias("pairs"))).alias("met"))
               .withColumn("places", _consistent(F.col("met"))))
     return (copies.select("doc_id", "item_id", "n_windows", F.explode("places").alias("at"))
             .groupBy("doc_id", "item_id", "n_windows").agg(F.count_distinct("at").alias("found"))

@@ -39,6 +39,14 @@ def test_contradictory_values_discard_only_their_windows(rows):
     assert {(r.doc_id, r.item_id): r.share for r in found} == {(1, 1): 1.0, (2, 2): 16 / 18}
 
 
+def test_copies_in_another_case_are_found(rows):
+    """A made-up question full of names, written in small letters and in capitals."""
+    item = "yesterday Anna met Peter and Maria near Paris while John and Laura drove from Rome to Berlin with Thomas"
+    docs = [(1, "so " + item.lower()), (2, item.upper()), (3, item.lower().replace("met", "saw").replace("drove", "went"))]
+    found = templates.find_leaks(rows(docs, "doc_id long, text string"), rows([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.share for r in found} == {1: 1.0, 2: 1.0}
+
+
 def test_equals_a_plain_search(spark, sf001):
     read = lambda name: spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
     grams = lambda t: {tuple(w[i:i + 5]) for w in [re.findall(r"\w+", (t or "").lower())] for i in range(len(w) - 4)}
