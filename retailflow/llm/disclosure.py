@@ -4,8 +4,8 @@ Two kinds of span are found in every text:
 
 * **identifiers** - mail addresses, IPv4 addresses, payment cards and phone
   numbers, found by pattern and checked (octet range, Luhn digit, digit count);
-* **telling terms** - words that, over the whole corpus, occur almost only near
-  one particular identifier.  For a term ``t`` and an identifier ``e`` the
+* **telling terms** - words that, over the whole corpus, occur almost only in
+  documents with one particular identifier, wherever they stand in them.  For a term ``t`` and an identifier ``e`` the
   pointwise mutual information ``log2(N * n(t,e) / (n(t) * n(e)))`` says how many
   bits seeing ``t`` gives away about ``e``; its normalised form is 1 when each
   occurs only with the other.  Terms past the threshold are disclosing.
@@ -49,13 +49,11 @@ TERM = "term"
 class Thresholds:
     """When a term discloses an identifier.
 
-    reach: characters read on each side of an identifier as its context;
-    contexts: different contexts in which the two must meet, so that copies of
-    one text prove nothing; information: normalised mutual information from 0 to 1.
+    texts: different texts in which the two must meet, so that copies of one
+    text prove nothing; information: normalised mutual information from 0 to 1.
     """
 
-    reach: int = 80
-    contexts: int = 3
+    texts: int = 3
     information: float = 0.8
 
 
@@ -115,10 +113,8 @@ def _terms(text: Column) -> Column:
 
 
 def _entities(kind: str) -> Column:
-    """The spans of one kind, each with a hash that names its identifier."""
-    return F.transform(F.col(kind), lambda s: F.struct(
-        F.xxhash64(F.lit(kind), F.lower(s["value"])).alias("entity"), s["start"].alias("start"),
-        s["end"].alias("end")))
+    """Hashes that name the identifiers of one kind."""
+    return F.transform(F.col(kind), lambda s: F.xxhash64(F.lit(kind), F.lower(s["value"])))
 
 
 def telling_terms(found: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
@@ -126,26 +122,27 @@ def telling_terms(found: DataFrame, limits: Thresholds = Thresholds()) -> DataFr
 
     ``found`` is the result of ``find_identifiers``.  Counts cover all documents.
     """
-    near = (found.select("doc_id", "text", F.explode(F.concat(*map(_entities, KINDS))).alias("s"))
-            .select("doc_id", "s.entity",
-                    F.expr(f"substring(text, greatest(s.start - {limits.reach}, 0) + 1, "
-                           f"least(s.start, {limits.reach}))").alias("left"),
-                    F.expr(f"substring(text, s.end + 1, {limits.reach})").alias("right")))
-    # The outermost word of a context may be cut, so it is left out.
-    around = F.concat_ws(" ", F.regexp_replace("left", r"^\p{L}+", ""), F.regexp_replace("right", r"\p{L}+$", ""))
-    near = near.select("doc_id", "entity", around.alias("around"))
-    met = (near.select("doc_id", "entity", F.xxhash64("around").alias("context"),
-                       F.explode(_terms(F.col("around"))).alias("term"))
-           .groupBy("term", "entity", "context").agg(F.count_distinct("doc_id").alias("docs"))
-           .groupBy("term", "entity").agg(F.sum("docs").alias("together"), F.count("context").alias("contexts"))
-           .where(F.col("contexts") >= limits.contexts))
-    entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_docs"))
+    # The words of an identifier itself are left out; equal texts are read once.
+    outside = _masked(F.col("text"), _labelled(KINDS), F.lit(" "))
+    texts = materialize(
+        found.select("doc_id", "text", F.array_distinct(F.concat(*map(_entities, KINDS))).alias("entities"), outside.alias("outside"))
+        .where(F.size("entities") > 0)
+        .select("doc_id", F.xxhash64("text").alias("content"), "entities", _terms(F.col("outside")).alias("terms"))
+        .groupBy("content").agg(F.count_distinct("doc_id").alias("docs"), F.first("entities").alias("entities"),
+                                F.first("terms").alias("terms")))
+    entities = materialize(texts.select("docs", F.explode("entities").alias("entity")).groupBy("entity")
+                           .agg(F.sum("docs").alias("entity_docs"), F.count("docs").alias("texts"))
+                           .where(F.col("texts") >= limits.texts).drop("texts"))
+    met = (texts.select("docs", "terms", F.explode("entities").alias("entity")).join(entities, "entity")
+           .select("docs", "entity", "entity_docs", F.explode("terms").alias("term"))
+           .groupBy("term", "entity", "entity_docs").agg(F.sum("docs").alias("together"), F.count("docs").alias("texts"))
+           .where(F.col("texts") >= limits.texts))
     terms = (found.select(F.explode(_terms(F.col("text"))).alias("term"))
-             .groupBy("term").agg(F.count("term").alias("term_docs")))
+             .groupBy("term").agg(F.count("term").alias("term_docs")).where(F.col("term_docs") >= limits.texts))
     total = found.agg(F.count(F.lit(1))).scalar()
     share = F.least(F.col("together"), F.col("term_docs"), F.col("entity_docs")) / total
     bits = F.log2(share * total * total / (F.col("term_docs") * F.col("entity_docs")))
-    return (met.join(entities, "entity").join(terms, "term")
+    return (met.join(terms, "term")
             .withColumn("information", F.when(share >= 1, F.lit(0.0)).otherwise(bits / -F.log2(share)))
             .where(F.col("information") >= limits.information)
             .groupBy("term").agg(F.max("information").alias("information")))
@@ -180,13 +177,16 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def _masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced; overlapping spans are merged under the first one's kind."""
+def _masked(text: Column, spans: Column, instead: Column | None = None) -> Column:
+    """The text with each span replaced, by its kind if nothing else is given.
+
+    Overlapping spans are merged under the first one's kind.
+    """
     start = F.expr("struct(0 AS at, CAST(array() AS array<string>) AS parts)")
 
     def step(acc: Column, s: Column) -> Column:
         gap = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        mark = F.when(s["kind"] == TERM, F.lit("")).otherwise(F.concat(F.lit("<"), s["kind"], F.lit(">")))
+        mark = F.when(s["kind"] == TERM, F.lit("")).otherwise(F.concat(F.lit("<"), s["kind"], F.lit(">"))) if instead is None else instead
         fresh = F.struct(s["end"].alias("at"), F.concat(acc["parts"], F.array(gap, mark)).alias("parts"))
         longer = F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["parts"].alias("parts"))
         return F.when(s["start"] >= acc["at"], fresh).otherwise(longer)

@@ -70,6 +70,18 @@ def test_sanitise_replaces_spans_and_keeps_the_rest(corpus):
     assert got[10].text == "the plan about note 0 from nobody" and got[10].pattern == "x"
 
 
+def test_names_far_from_an_identifier_and_in_fixed_signatures_are_telling(rows):
+    """Made-up letters: a name at the top with its address at the bottom, a fixed signature, and copies of one text."""
+    filler = "we talk about the weather and the harvest again " * 5
+    words = ["red", "blue", "green", "grey", "pink"]
+    far = [(i, f"dear quillon {w} {filler} q@host.example") for i, w in enumerate(words)]
+    signed = [(10 + i, f"{w} {filler} {filler} regards from ombrette at o@host.example today") for i, w in enumerate(words)]
+    copies = [(20 + i, f"copied marivelle {filler} m@host.example") for i in range(5)]
+    other = [(30 + i, f"dear {w} copied regards from nobody at home today {filler}") for i, w in enumerate(words * 8)]
+    found = disclosure.find_identifiers(rows(far + signed + copies + other, "doc_id long, text string"))
+    assert sorted(r.term for r in disclosure.telling_terms(found).collect()) == ["ombrette", "quillon"]
+
+
 def test_empty_table(rows):
     none = rows([], "doc_id long, text string")
     assert disclosure.sanitise(none).count() == 0
