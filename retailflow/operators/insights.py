@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.functions.text import date_key, leading_iso_date, parse_mdy_date
 from retailflow.operators.keys import number_rows
 from retailflow.sources.tables import materialize
 
@@ -189,12 +190,39 @@ def order_recommendation(lines: DataFrame, stg_orders: DataFrame, stg_customers:
         "customer_id", "segment", "recommendation_rank", "product_id", "segment_buyers")
 
 
-def fulfilment_metrics(fact: DataFrame, warehouses: DataFrame, stg_inventory: DataFrame) -> DataFrame:
-    """Per warehouse: fulfilment rate, return rate, mean fulfilment days, clean-order rate and stock turnover.
+def _day(c: str) -> Column:
+    return F.coalesce(parse_mdy_date(F.trim(c)), leading_iso_date(F.trim(c)))
+
+
+def order_scores(reviews: DataFrame) -> DataFrame:
+    """Sum and number of customer scores per order.
+
+    Scores outside 1 to 5 do not count.  A repeated review counts once, with its
+    latest score, and the lower one of the same day.
+    """
+    unnamed = F.when(F.col("review_id").isNull(), F.struct("order_id", "source", "score", "review_date"))
+    return (reviews.where(F.col("score").between(1, 5) & F.col("order_id").isNotNull())
+            .groupBy("review_id", unnamed.alias("_row"))
+            .agg(F.max(F.struct(_day("review_date").alias("day"), (-F.col("score")).alias("minus"), "order_id")).alias("last"))
+            .groupBy("last.order_id").agg(F.sum(-F.col("last.minus")).alias("score_sum"), F.count("last").alias("reviews")))
+
+
+def promised_days(promises: DataFrame) -> DataFrame:
+    """The earliest delivery date promised for each order, as a date key."""
+    return (promises.where(F.col("order_id").isNotNull()).groupBy("order_id")
+            .agg(F.min(date_key(_day("promised_date"))).alias("promised")).where(F.col("promised").isNotNull()))
+
+
+def fulfilment_metrics(fact: DataFrame, warehouses: DataFrame, stg_inventory: DataFrame,
+                       reviews: DataFrame, promises: DataFrame) -> DataFrame:
+    """Per warehouse: rates of fulfilment, return, punctuality and clean orders, satisfaction, days and stock turnover.
+
+    customer_satisfaction is the mean customer score, from 1 to 5, over all
+    reviews of the warehouse's orders; on_time_rate is the share of delivered
+    orders with a promised date that arrived by then.
 
     clean_order_rate is the share of shipped lines delivered, valid and whose
-    latest event did not fail: a service-quality figure in place of survey
-    scores, which the tables do not hold.  inventory_turnover is units ordered
+    latest event did not fail.  inventory_turnover is units ordered
     over units on hand.
     """
     w = warehouses.select(F.col("dim_warehouse_key").alias("warehouse_key"), "warehouse_id")
@@ -208,6 +236,13 @@ def fulfilment_metrics(fact: DataFrame, warehouses: DataFrame, stg_inventory: Da
         F.count_if(clean).alias("clean_lines"),
         F.avg(F.when(F.col("is_valid_shipment"), F.col("fulfillment_days"))).alias("avg_fulfillment_days"),
         F.sum(units(F.col("quantity"))).alias("units_ordered"))
+    orders = (f.where(F.col("order_id").isNotNull())
+              .select("warehouse_id", "order_id", F.when(F.col("is_fulfilled"), F.col("delivery_date_key")).alias("delivered")).distinct())
+    served = (orders.join(order_scores(reviews), "order_id", "left").join(promised_days(promises), "order_id", "left")
+              .groupBy(F.col("warehouse_id").alias("_warehouse")).agg(
+                  F.sum("reviews").alias("reviews"), (F.sum("score_sum") / F.sum("reviews")).alias("customer_satisfaction"),
+                  F.avg((F.col("delivered") <= F.col("promised")).cast("int")).alias("on_time_rate")))
+    per = per.join(served, F.col("warehouse_id").eqNullSafe(F.col("_warehouse")), "left").drop("_warehouse")
     on_hand = stg_inventory.groupBy("warehouse_id").agg(F.sum("stock_quantity").alias("units_on_hand"))
     out = per.join(on_hand, per["warehouse_id"].eqNullSafe(on_hand["warehouse_id"]), "left").select(
         per["*"], on_hand["units_on_hand"])
@@ -218,6 +253,7 @@ def fulfilment_metrics(fact: DataFrame, warehouses: DataFrame, stg_inventory: Da
         "warehouse_id", "order_lines", "shipped_lines",
         rate("fulfilled_lines", "shipped_lines").alias("fulfilment_rate"),
         rate("returned_lines", "shipped_lines").alias("return_rate"),
-        rate("clean_lines", "shipped_lines").alias("clean_order_rate"),
+        rate("clean_lines", "shipped_lines").alias("clean_order_rate"), "on_time_rate", "customer_satisfaction",
+        F.coalesce("reviews", F.lit(0)).alias("reviews"),
         "avg_fulfillment_days", "units_ordered", "units_on_hand",
         rate("units_ordered", "units_on_hand").alias("inventory_turnover"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.operators import insights
 from retailflow.plans.curated import Star
+from retailflow.sources.tables import read_table
 
 
 def _weekly(built: Star) -> DataFrame:
@@ -30,6 +31,7 @@ def order_recommendation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fulfilment_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Fulfilment, return and clean-order rates, fulfilment days and stock turnover per warehouse."""
+    """Fulfilment, return, on-time and clean-order rates, satisfaction, days and stock turnover per warehouse."""
     built = Star.from_raw(spark, root)
-    return insights.fulfilment_metrics(built.fact_order, built.dim_warehouse, built.stg["stg_inventory"])
+    return insights.fulfilment_metrics(built.fact_order, built.dim_warehouse, built.stg["stg_inventory"],
+                                       read_table(spark, root, "order_reviews"), read_table(spark, root, "order_promises"))

@@ -77,6 +77,26 @@ def test_fulfilment_metrics_rates(spark, sf001):
     assert sum(r.order_lines for r in rows) > sum(r.shipped_lines for r in rows)
 
 
+def test_satisfaction_and_punctuality_come_from_reviews_and_promises(spark):
+    """Made-up orders, reviews and promises, with repeats, junk and scores out of range."""
+    fact = spark.createDataFrame(
+        [(1, "O1", "DELIVERED", True, None, True, 2, 1, 20250110), (1, "O1", "DELIVERED", True, None, True, 2, 1, 20250110),
+         (1, "O2", "DELIVERED", True, None, True, 2, 1, 20250120), (None, "O3", None, None, None, None, None, 1, None)],
+        "warehouse_key long, order_id string, shipment_status string, is_fulfilled boolean, latest_event_status string, "
+        "is_valid_shipment boolean, fulfillment_days long, quantity long, delivery_date_key int")
+    warehouses = spark.createDataFrame([(1, "W1")], "dim_warehouse_key long, warehouse_id string")
+    stock = spark.createDataFrame([("W1", 10)], "warehouse_id string, stock_quantity long")
+    reviews = spark.createDataFrame(
+        [("R1", "O1", "survey", 5, "01/12/2025"), ("R1", "O1", "survey", 5, "01/12/2025"), ("R1", "O1", "survey", 2, "01/13/2025"),
+         ("R2", "O2", None, 5, "n/a"), ("R3", "O2", "survey", 9, None), ("R4", "O3", "survey", 1, None), ("R5", None, "survey", 1, None)],
+        "review_id string, order_id string, source string, score long, review_date string")
+    promises = spark.createDataFrame([("O1", " 2025-01-10"), ("O2", "01/19/2025"), ("O2", "1/25/2025"), ("O3", "n/a"), (None, "01/01/2025")],
+                                     "order_id string, promised_date string")
+    got = {r.warehouse_id: (r.order_lines, r.customer_satisfaction, r.reviews, r.on_time_rate)
+           for r in insights.fulfilment_metrics(fact, warehouses, stock, reviews, promises).collect()}
+    assert got == {"W1": (3, 3.5, 2, 0.5), None: (1, 1.0, 1, None)}
+
+
 def test_demand_forecast_job(spark, sf001):
     df = plans.demand_forecast(spark, sf001)
     assert df.count() > 0 and df.where("forecast_units < 0").count() == 0
