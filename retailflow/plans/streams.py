@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.plans.common import Raw
+from retailflow.plans.common import STG_EVENTS_CTE, Raw
 from retailflow.plans.incremental import full_load
 from retailflow.sources import schemas
-from retailflow.sources.tables import scratch_root
-from retailflow.streaming import change_stream
+from retailflow.sources.tables import scratch_root, table_path
+from retailflow.streaming import change_stream, order_activity
 
 STREAM_FACT_COLUMNS = ("order_item_id", "order_id", "order_status", "shipment_status", "quantity", "line_total",
                        "order_total", "latest_event_type", "latest_event_status")
@@ -39,6 +39,19 @@ def run_stream(spark: SparkSession, root: str, work_root: str | None = None,
     return change_stream.latest_snapshot(spark, state)
 
 
+def stream_order_activity(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """Events per hour, type and status after the stream consumed the landed events.
+
+    The stream starts twice on one checkpoint: the second start finds no new
+    file and leaves the counts as they were.
+    """
+    work_root = work_root or scratch_root(spark, "activity")
+    for _ in range(2):
+        order_activity.start(spark, table_path(root, "raw_events"), f"{work_root}/counts",
+                             f"{work_root}/checkpoint").awaitTermination()
+    return order_activity.current_activity(spark, f"{work_root}/counts")
+
+
 def stream_changes_to_staging(spark: SparkSession, root: str) -> DataFrame:
     """Final staged orders after the stream consumed every change file."""
     return run_stream(spark, root).stg("stg_orders")
@@ -55,3 +68,8 @@ def _stream_fact_sql() -> str:
 
 
 STREAM_STAGING_TO_CURATED_SQL = _stream_fact_sql()
+
+STREAM_ORDER_ACTIVITY_SQL = f"""
+WITH {STG_EVENTS_CTE}
+SELECT date_trunc('hour', event_timestamp) AS hour_start, event_type, event_status, count(*) AS event_count
+FROM stg_events GROUP BY ALL"""
