@@ -188,18 +188,6 @@ def fact_order(lines, stg_orders, products, customers, best, warehouses, latest,
     return number_rows(rows, "fact_order_key", start=start).select("fact_order_key", *rows.columns)
 
 
-def product_demand(fact: DataFrame, products: DataFrame, warehouses: DataFrame, dates: DataFrame) -> DataFrame:
-    """Ordered quantity, line count and last calendar order date per (product, warehouse)."""
-    p = products.select(F.col("dim_product_key").alias("product_key"), "product_id")
-    w = warehouses.select(F.col("dim_warehouse_key").alias("warehouse_key"), "warehouse_id")
-    d = F.broadcast(dates.select(F.col("date_key").alias("order_date_key"), "full_date"))
-    joined = (fact.select("product_key", "warehouse_key", "order_date_key", "quantity")
-              .join(p, "product_key").join(w, "warehouse_key", "left").join(d, "order_date_key", "left"))
-    return joined.groupBy("product_id", "warehouse_id").agg(
-        F.sum("quantity").alias("total_qty_ordered"), F.count(F.lit(1)).alias("order_line_count"),
-        F.max("full_date").alias("last_order_date"))
-
-
 def inventory_reconciliation(demand: DataFrame, stg_inventory: DataFrame) -> DataFrame:
     """Demand against stock per (product, warehouse), with flags and a status.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.masking import mask_email, mask_phone
-from retailflow.operators import staging, star
+from retailflow.operators import demand, staging, star
 from retailflow.operators.audits import row_counts
 from retailflow.plans.common import (
     STG_CUSTOMERS_CTE, STG_EVENTS_CTE, STG_INVENTORY_CTE, STG_ORDER_ITEMS_CTE, STG_ORDERS_CTE,
@@ -104,8 +104,13 @@ class Star:
                                self.dim_customer, self.best_shipment(),
                                self.dim_warehouse, self.latest_event())
 
+    @cached_property
+    def daily_demand(self) -> DataFrame:
+        return materialize(demand.daily_demand(self.order_items, self.stg["stg_orders"], self.stg["stg_products"],
+                                               self.stg["stg_customers"], self.best_shipment()))
+
     def product_demand(self) -> DataFrame:
-        return star.product_demand(self.fact_order, self.dim_product, self.dim_warehouse, self.dim_date)
+        return demand.product_demand(self.daily_demand, star.CALENDAR_START, star.CALENDAR_DAYS)
 
     def inventory_reconciliation(self) -> DataFrame:
         return star.inventory_reconciliation(self.product_demand(), self.stg["stg_inventory"])

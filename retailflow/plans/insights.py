@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.operators import insights
-from retailflow.plans.curated import Star
+from retailflow.operators import demand, insights
+from retailflow.plans.curated import STAR_CTES, Star
 from retailflow.sources.tables import read_table
 
 
+# The last month of the calendar, forecast to see how far forecasts are off.
+TEST_MONTH = dt.date(2025, 3, 1)
+
+
 def _weekly(built: Star) -> DataFrame:
     return insights.weekly_demand(built.fact_order, built.dim_product, built.dim_warehouse)
 
@@ -18,6 +24,11 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return insights.demand_forecast(_weekly(Star.from_raw(spark, root)))
 
 
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """March's demand per product and warehouse as forecast from earlier orders, and as it was."""
+    return demand.forecast_accuracy(Star.from_raw(spark, root).daily_demand, TEST_MONTH)
+
+
 def inventory_optimisation(spark: SparkSession, root: str) -> DataFrame:
     """Recommended reorder levels, target stock and balancing moves per product and warehouse."""
     built = Star.from_raw(spark, root)
@@ -35,3 +46,11 @@ def fulfilment_metrics(spark: SparkSession, root: str) -> DataFrame:
     built = Star.from_raw(spark, root)
     return insights.fulfilment_metrics(built.fact_order, built.dim_warehouse, built.stg["stg_inventory"],
                                        read_table(spark, root, "order_reviews"), read_table(spark, root, "order_promises"))
+
+
+# What forecasts are compared with: demand of the test month and of the one before.
+MONTHLY_DEMAND_SQL = f"""WITH {STAR_CTES}
+SELECT matched_product_id AS product_id, matched_warehouse_id AS warehouse_id,
+       coalesce(sum(quantity) FILTER (order_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'), 0)::BIGINT AS actual_quantity,
+       coalesce(sum(quantity) FILTER (order_date BETWEEN DATE '2025-02-01' AND DATE '2025-02-28'), 0)::BIGINT AS previous_quantity
+FROM fact WHERE matched_product_id IS NOT NULL AND order_date <= DATE '2025-03-31' GROUP BY ALL"""
