@@ -123,17 +123,35 @@ def merge_shipments(stg_shipments: DataFrame, shipment_changes: DataFrame, merge
     return stable.unionByName(staging.flag_shipments(to_flag, orders_needed))
 
 
+def warehouse_uses(*tables: DataFrame) -> DataFrame:
+    """How many rows of the tables name each warehouse id; NULL is one id."""
+    ids = tables[0].select("warehouse_id")
+    for t in tables[1:]:
+        ids = ids.unionByName(t.select("warehouse_id"))
+    return ids.groupBy("warehouse_id").agg(F.count(F.lit(1)).alias("uses"))
+
+
+def recount_uses(uses: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Uses per warehouse id after some rows went and others came; unused ids disappear."""
+    every = uses.unionByName(removed.select("warehouse_id", (-F.col("uses")).alias("uses"))).unionByName(added)
+    return every.groupBy("warehouse_id").agg(F.sum("uses").alias("uses")).where("uses > 0")
+
+
 def upsert_dim_warehouse(dim: DataFrame, stg_shipments: DataFrame, stg_inventory: DataFrame,
                          first: DataFrame | None = None) -> DataFrame:
+    """Upsert the warehouse ids of whole shipment and inventory tables (see ``upsert_warehouse_ids``)."""
+    return upsert_warehouse_ids(dim, star.warehouse_ids(stg_shipments, stg_inventory), first)
+
+
+def upsert_warehouse_ids(dim: DataFrame, ids: DataFrame, first: DataFrame | None = None) -> DataFrame:
     """Type 1 upsert: existing ids keep their keys, new ids get keys above the maximum.
 
     Ids match null-safely, so a NULL warehouse id is one row however often the
     upsert runs.  Names and regions are derived from the id again.  No row is
     deleted, unless ``first`` names the dimension before any change: then ids
-    in neither it nor the merged tables go.  Such a warehouse came and went
-    between batches, and one larger batch would never have seen it.
+    in neither it nor ``ids`` go.  Such a warehouse came and went between
+    batches, and one larger batch would never have seen it.
     """
-    ids = star.warehouse_ids(stg_shipments, stg_inventory)
     new_ids = ids.join(dim, ids["warehouse_id"].eqNullSafe(dim["warehouse_id"]), "left_anti")
     existing = _refresh_attributes(dim)
     if first is not None:

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailflow.operators import demand, staging, star
 from retailflow.operators import incremental as inc
-from retailflow.operators import staging
 from retailflow.operators.audits import row_counts
 from retailflow.operators.changes import change_feed as net_changes
 from retailflow.functions.events import event_key
 from retailflow.operators.changes import changed_keys, merge_raw, winning_changes, winning_inserts
 from retailflow.operators.incremental import KeySet
-from retailflow.operators.keys import next_key_start
 from retailflow.plans.common import (
     STG_EVENTS_CTE, STG_INVENTORY_CTE, STG_ORDERS_CTE, STG_SHIPMENTS_CTE, Raw)
 from retailflow.plans.curated import STAR_CTES, Star, StoredOnUse, write_curated
@@ -90,6 +89,20 @@ class Snapshot:
     def fact(self, parts=None) -> DataFrame:
         return self.table("curated", FACT, parts)
 
+    def sums(self, name: str, parts=None) -> DataFrame:
+        return self.table("sums", name, parts)
+
+    def product_demand(self) -> DataFrame:
+        """Ordered quantity, lines and last order date per product and warehouse, from the daily sums."""
+        return demand.product_demand(self.sums("daily_demand"), star.CALENDAR_START, star.CALENDAR_DAYS)
+
+    def next_fact_key(self) -> int:
+        """The first fact key that no version up to this one has used."""
+        return int(self._locations()[NEXT_FACT_KEY])
+
+    def use_fact_keys(self, prev: "Snapshot", count: int) -> None:
+        self._locations()[NEXT_FACT_KEY] = str(prev.next_fact_key() + count)
+
     def first_warehouses(self) -> DataFrame:
         """The warehouse dimension of the full load that this version descends from."""
         return read_table(self.spark, self._locations()[FIRST_WAREHOUSES], "dim_warehouse")
@@ -98,8 +111,8 @@ class Snapshot:
         if layer == "stg":
             return write_layer_table(conform(df, schemas.STG[name], schemas.STG_WIDTHS[name], name),
                                      f"{self.root}/stg", name, schemas.STG[name])
-        if layer == "applied":
-            return write_layer_table(df, f"{self.root}/applied", name, schema_of(layer, name))
+        if layer in ("applied", "sums"):
+            return write_layer_table(df, f"{self.root}/{layer}", name, schema_of(layer, name))
         return write_curated(df, f"{self.root}/curated", name)
 
     def _track(self, layer: str, name: str, inherited: dict[str, str]) -> None:
@@ -140,6 +153,11 @@ class Snapshot:
         for feed in schemas.FEEDS:
             self._track("applied", feed, {})
         self._locations()[FIRST_WAREHOUSES] = f"{self.root}/curated"
+        self.put("sums", "warehouse_uses", inc.warehouse_uses(self.stg("stg_shipments"), self.stg("stg_inventory")))
+        self.put("sums", "daily_demand", demand.daily_demand_of_fact(self.fact(), self.cur("dim_product"),
+                                                                     self.cur("dim_warehouse")))
+        top = self.fact().agg(F.max("fact_order_key")).first()[0]
+        self._locations()[NEXT_FACT_KEY] = str((top or 0) + 1)
 
     def inherit(self, layer: str, name: str, prev: "Snapshot") -> DataFrame:
         """Keep the previous version's table without copying it."""
@@ -163,6 +181,7 @@ class Snapshot:
 
 FACT = "fact_order"
 FIRST_WAREHOUSES = "first/dim_warehouse"
+NEXT_FACT_KEY = "next/fact_order_key"  # the manifest holds a number here instead of a folder
 
 # Last applied change per key and feed: its sequence number and whether it was an INSERT.
 APPLIED_SCHEMA = T.StructType([T.StructField("_key", T.StringType()), T.StructField("_seq", T.LongType()),
@@ -170,7 +189,9 @@ APPLIED_SCHEMA = T.StructType([T.StructField("_key", T.StringType()), T.StructFi
 
 
 def schema_of(layer: str, name: str) -> T.StructType:
-    return APPLIED_SCHEMA if layer == "applied" else (schemas.STG if layer == "stg" else schemas.CURATED)[name]
+    if layer == "applied":
+        return APPLIED_SCHEMA
+    return {"stg": schemas.STG, "curated": schemas.CURATED, "sums": schemas.SUMS}[layer][name]
 
 
 def fresh_changes(prev: Snapshot, nxt: Snapshot, feed: str, changes: DataFrame) -> DataFrame:
@@ -274,15 +295,30 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
     nxt.inherit("curated", "dim_date", prev)
     dim_product = nxt.put_cur("dim_product", inc.upsert_dim_product(prev.cur("dim_product"), products, inventory,
                                                                     product_set))
-    dim_warehouse = nxt.put_cur("dim_warehouse", inc.upsert_dim_warehouse(
-        prev.cur("dim_warehouse"), shipments, inventory, prev.first_warehouses()))
+    # Warehouses: rows with changed keys are taken off the counts and the new ones added.
+    stock_keys = KeySet.of(changed_keys(feeds["inventory_changes"], F.col("inventory_id")))
+    new_stock = staging.stage_inventory(winning_inserts(feeds["inventory_changes"], F.col("inventory_id")))
+    uses = nxt.put("sums", "warehouse_uses", inc.recount_uses(
+        prev.sums("warehouse_uses"),
+        inc.warehouse_uses(ship_keys.semi(prev.stg("stg_shipments", s_parts), "shipment_id"),
+                           stock_keys.semi(prev.stg("stg_inventory", i_parts), "inventory_id")),
+        inc.warehouse_uses(new_ships, new_stock)))
+    dim_warehouse = nxt.put_cur("dim_warehouse", inc.upsert_warehouse_ids(
+        prev.cur("dim_warehouse"), uses.select("warehouse_id"), prev.first_warehouses()))
     # Fact: only the months that hold a changed order's old or new rows are rewritten.
-    start = next_key_start(prev.fact().select("fact_order_key"), "fact_order_key")
     rebuilt = materialize(inc.rebuilt_fact_rows(order_set, orders, shipments, events, products, dim_product,
-                                                dim_customer, dim_warehouse, start))
+                                                dim_customer, dim_warehouse, prev.next_fact_key()))
+    nxt.use_fact_keys(prev, rebuilt.count())
     f_parts = parts_touched(FACT, order_set.semi(prev.fact(), "order_id"), rebuilt)
     kept = order_set.anti(prev.fact(f_parts), "order_id")
     nxt.put_parts("curated", FACT, kept.unionByName(rebuilt), prev, f_parts)
+    # Demand: the sums of the replaced fact rows go, those of the rebuilt ones come.
+    removed = materialize(demand.daily_demand_of_fact(order_set.semi(prev.fact(f_parts), "order_id"),
+                                                      prev.cur("dim_product"), prev.cur("dim_warehouse")))
+    added = materialize(demand.daily_demand_of_fact(rebuilt, dim_product, dim_warehouse))
+    d_parts = parts_touched("daily_demand", removed, added)
+    nxt.put_parts("sums", "daily_demand", demand.replace_sums(prev.sums("daily_demand", d_parts), removed, added),
+                  prev, d_parts)
     nxt.commit()
     return nxt
 
@@ -310,6 +346,13 @@ def apply_change_batch(spark: SparkSession, root: str, work_root: str | None = N
     return _refreshed_counts(nxt)
 
 
+def refresh_product_demand(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """Product demand after one batch of changes, renewed by adding and subtracting the changed orders' lines."""
+    work_root = work_root or scratch_root(spark, "incremental")
+    base = full_load(spark, root, f"{work_root}/v0")
+    return apply_changes_to_snapshot(spark, base, read_feeds(spark, root), f"{work_root}/v1").product_demand()
+
+
 # ---- single-table jobs ---------------------------------------------------
 
 def change_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -458,6 +501,7 @@ REFRESH_FACT_SQL = f"""WITH {MERGED_RAW_CTES}, {_on_merged(STAR_CTES)}
 SELECT order_item_id, order_id, order_status, payment_method, channel, shipment_status, quantity, unit_price,
        line_total, order_total, fulfillment_days, is_fulfilled, is_valid_shipment, shipment_dq_reason,
        latest_event_type, latest_event_status FROM fact"""
+REFRESH_PRODUCT_DEMAND_SQL = f"WITH {MERGED_RAW_CTES}, {_on_merged(STAR_CTES)} SELECT * FROM product_demand"
 CHANGED_ORDERS_SQL = f"""SELECT DISTINCT order_id FROM (
   SELECT order_id FROM order_changes UNION ALL SELECT order_id FROM shipment_changes
   UNION ALL SELECT CASE WHEN json_valid(raw) THEN json_extract_string(raw, '$.order_id') END FROM event_changes)

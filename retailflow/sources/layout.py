@@ -41,6 +41,7 @@ PARTED = {
     "stg_events": lambda: _yyyymm(F.col("event_timestamp")),
     "stg_order_items": lambda: _by_key("order_id"),
     "stg_inventory": lambda: _by_key("inventory_id"),
+    "daily_demand": lambda: _by_key("product_id"),
     **{feed: lambda: _by_key("_key") for feed in FEEDS},
 }
 

@@ -127,6 +127,13 @@ CURATED = {
         ("latest_event_status", S)).fields),
 }
 
+# Sums that each change batch adds to and subtracts from, so that no table is read whole to renew them.
+SUMS = {
+    "warehouse_uses": _struct(("warehouse_id", S), ("uses", L)),
+    "daily_demand": _struct(("product_id", S), ("warehouse_id", S), ("order_date", D), ("quantity", L),
+                            ("quantities", L), ("lines", L)),
+}
+
 CURATED_WIDTHS = {
     "dim_customer": STG_WIDTHS["stg_customers"],
     "dim_product": STG_WIDTHS["stg_products"],

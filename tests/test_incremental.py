@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from retailflow.operators import demand, star
 from retailflow.operators import incremental as inc
-from retailflow.operators import star
 from retailflow.plans import incremental as plans
 from retailflow.plans.curated import Star
 from tests.oracle import assert_same, duck, rows_of_spark
@@ -67,6 +67,12 @@ def test_upsert_dim_customer_type_one(spark):
     assert again.count() == 4
 
 
+def _demand_of_fact(snap):
+    """Demand counted again over the whole fact."""
+    daily = demand.daily_demand_of_fact(snap.fact(), snap.cur("dim_product"), snap.cur("dim_warehouse"))
+    return demand.product_demand(daily, star.CALENDAR_START, star.CALENDAR_DAYS)
+
+
 def test_apply_change_batch_and_replay(spark, odd):
     from retailflow.sources.tables import scratch_root
     work = scratch_root(spark, "test-batch")
@@ -74,7 +80,12 @@ def test_apply_change_batch_and_replay(spark, odd):
     feeds = plans.read_feeds(spark, odd)
     one = plans.apply_changes_to_snapshot(spark, base, feeds, f"{work}/v1")
     assert_same(plans._refreshed_counts(one), duck(odd), plans.APPLY_CHANGE_BATCH_SQL)
+    assert_same(one.product_demand(), duck(odd), plans.REFRESH_PRODUCT_DEMAND_SQL)
+    counted = inc.warehouse_uses(one.stg("stg_shipments"), one.stg("stg_inventory"))
+    assert set(map(tuple, one.sums("warehouse_uses").collect())) == set(map(tuple, counted.collect()))
+    assert one.next_fact_key() > one.fact().agg(F.max("fact_order_key")).first()[0]
     two = plans.apply_changes_to_snapshot(spark, one, feeds, f"{work}/v2")
+    assert sorted(rows_of_spark(one.product_demand()), key=repr) == sorted(rows_of_spark(two.product_demand()), key=repr)
     for name in ("stg_orders", "stg_shipments", "stg_inventory", "stg_events", "stg_order_items"):
         assert sorted(rows_of_spark(one.stg(name)), key=repr) == sorted(rows_of_spark(two.stg(name)), key=repr), name
     natural = [c for c in one.cur("fact_order").columns if not c.endswith("_key") or "date" in c]
@@ -115,6 +126,9 @@ def test_small_batch_rewrites_only_touched_months(spark, sf001):
               for v in (base, nxt)]
     assert len(changed) == 1 and others[0] == others[1]
     assert len(nxt.parts("applied", "order_changes")) == 1
+    sums_before, sums_after = base.parts("sums", "daily_demand"), nxt.parts("sums", "daily_demand")
+    assert sum(sums_after.get(p) != f for p, f in sums_before.items()) <= 3 < len(sums_before)
+    assert sorted(rows_of_spark(nxt.product_demand()), key=repr) == sorted(rows_of_spark(_demand_of_fact(nxt)), key=repr)
 
 
 def test_warehouse_seen_only_between_batches_leaves_no_row(spark):
