@@ -126,14 +126,16 @@ def _deal(stored: DataFrame, mixture: Mixture) -> DataFrame:
         held = phases({r.queue: r.tokens for r in totals.collect()}, mixture.targets, group_tokens)
         plan = stored.sparkSession.createDataFrame(
             held, "queue string, first_group long, groups long, first_token long, tokens long")
+    # Stored, so that its size is known and the ids are only shuffled to their groups if it is large.
+    lookup = materialize(offsets.join(plan, "queue"))
     # In its phase a queue has given groups 0..g-1 its share of tokens, rounded down to whole turns.
     exact = lambda e: F.expr(e).cast("long")
     least, begin, end = mixture.least, F.col("begin"), F.col("end")
     given = lambda g: (f"CASE WHEN {g} >= groups THEN tokens ELSE "
                        f"(CAST({g} AS DECIMAL(19,0)) * tokens DIV groups) DIV {least} * {least} END")
     group_of = lambda at: exact(f"LEAST(groups - 1, (CAST({at} DIV {least} * {least} + {least} AS DECIMAL(19,0)) * groups - 1) DIV tokens)")
-    placed = (stored.join(offsets, ["queue", "part"]).withColumn("at", F.col("before") + F.col("place"))
-              .join(plan, "queue").where("at < first_token + tokens AND at + length > first_token")
+    placed = (stored.join(lookup, ["queue", "part"]).withColumn("at", F.col("before") + F.col("place"))
+              .where("at < first_token + tokens AND at + length > first_token")
               .withColumn("begin", F.greatest(F.lit(0), F.col("at") - F.col("first_token")))
               .withColumn("end", F.least("tokens", F.col("at") + F.col("length") - F.col("first_token")))
               .withColumn("g", F.explode(F.sequence(group_of("begin"), group_of("(end - 1)"))))
