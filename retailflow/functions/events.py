@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 EVENT_FIELDS = ("event_id", "order_id", "event_type", "event_timestamp", "event_status")
 
 # The top-level keys read from each event document, all as text.  ``from_json``
-# reads only these keys, matches them exactly (case matters), renders numbers
-# as their decimal text.
+# reads only these keys and matches them exactly (case matters).  It writes a
+# number as decimal text of its value: 7 as 7, 1.50 as 1.5, 1e3 as 1000.0.
 _EVENT_JSON_SCHEMA = ", ".join(f"{name} string" for name in EVENT_FIELDS)
 
 # YYYY-MM-DD, then T or a space, then HH:MM:SS with an optional fraction, then

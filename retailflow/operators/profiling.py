@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators.quantiles import exact_percentiles
+from retailflow.operators.quantiles import exact_percentiles, percentiles_of_counts
 
 
 def _n() -> Column:
@@ -56,13 +56,20 @@ def approx_distinct_profile(df: DataFrame, table: str, columns: Sequence[str],
             .select(F.lit(table).alias("table_name"), "_c.column_name", "total_rows", "_c.approx_distinct"))
 
 
-def repeated_values(df: DataFrame, table: str, column: str, skip_nulls: bool = False) -> DataFrame:
-    """(table_name, column_name, value, occurrences) for values seen in more than one row."""
-    if skip_nulls:
-        df = df.where(F.col(column).isNotNull())
-    return (df.groupBy(F.col(column).cast("string").alias("value")).agg(_n().alias("occurrences"))
-            .where(F.col("occurrences") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "occurrences"))
+def count_values(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """(table_name, column_name, value, cnt): the values of several columns as text, counted in one pass.
+
+    NULL is one value of each column.  What is reported about single columns
+    is taken from such counts.
+    """
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+    return (df.select(F.inline(F.array(*pairs))).groupBy("column_name", "value").agg(_n().alias("cnt"))
+            .select(F.lit(table).alias("table_name"), "column_name", "value", "cnt"))
+
+
+def repeated_values(counts: DataFrame) -> DataFrame:
+    """(table_name, column_name, value, occurrences) for counted values seen in more than one row."""
+    return counts.where("cnt > 1").withColumnRenamed("cnt", "occurrences")
 
 
 def _combine_rows(parts: list[DataFrame], key: str, columns: list[str]) -> DataFrame:
@@ -77,21 +84,28 @@ def _combine_rows(parts: list[DataFrame], key: str, columns: list[str]) -> DataF
     return merged.groupBy(key).agg(*[F.max(c).alias(c) for c in columns])
 
 
-def numeric_stats(df: DataFrame, column: str, measure: str, quartiles: bool = True,
-                  total: bool = False) -> DataFrame:
-    """Min, max, mean, exact median, sample standard deviation, quartiles and sum of a column."""
-    x = F.col(column)
-    aggs = [F.min(x).cast("double").alias("min_value"), F.max(x).cast("double").alias("max_value"),
-            F.avg(x.cast("double")).alias("mean_value"), F.stddev_samp(x.cast("double")).alias("stddev_value")]
-    if total:
-        aggs.append(F.sum(x).cast("double").alias("total"))
-    base = df.agg(*aggs).withColumn("measure", F.lit(measure))
-    probs = {"median_value": 0.5}
-    if quartiles:
-        probs.update({"p25": 0.25, "p75": 0.75})
-    pct = exact_percentiles(df, column, probs).withColumn("measure", F.lit(measure))
-    cols = ["min_value", "max_value", "mean_value", "median_value", "stddev_value", "p25", "p75", "total"]
-    return _combine_rows([base, pct], "measure", cols).select("measure", *cols)
+def numeric_stats(counts: DataFrame, columns: Sequence[str], with_quartiles: Sequence[str],
+                  with_total: Sequence[str]) -> DataFrame:
+    """Min, max, mean, exact median and sample standard deviation of stored value counts, per column.
+
+    Quartiles and sums are given for the columns named; ``measure`` is the
+    column's name.  A column without values has a row of NULLs.
+    """
+    valued = counts.select(F.col("column_name").alias("measure"), F.col("value").cast("double").alias("_v"),
+                           F.col("cnt").alias("_c"))
+    total, rows = F.sum(F.col("_v") * F.col("_c")), F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")))
+    base = valued.groupBy("measure").agg(F.min("_v").alias("min_value"), F.max("_v").alias("max_value"),
+                                         (total / rows).alias("mean_value"), total.alias("total"), rows.alias("_rows"))
+    # Deviations are taken from the mean itself; squares of large values would cancel out.
+    squares = (valued.join(base.select("measure", "mean_value"), "measure").groupBy("measure")
+               .agg(F.sum(F.pow(F.col("_v") - F.col("mean_value"), 2) * F.col("_c")).alias("_squares")))
+    deviation = F.when(F.col("_rows") > 1, F.sqrt(F.col("_squares") / (F.col("_rows") - 1)))
+    ranks = percentiles_of_counts(valued.where("_v IS NOT NULL"), {"median_value": 0.5, "p25": 0.25, "p75": 0.75}, ("measure",))
+    only = lambda names, c: F.when(F.col("measure").isin(list(names)), F.col(c)).alias(c)
+    measures = counts.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("measure"))
+    return measures.join(base, "measure", "left").join(squares, "measure", "left").join(ranks, "measure", "left").select(
+        "measure", "min_value", "max_value", "mean_value", "median_value", deviation.alias("stddev_value"),
+        only(with_quartiles, "p25"), only(with_quartiles, "p75"), only(with_total, "total"))
 
 
 def approx_quartiles(df: DataFrame, column: str, measure: str, accuracy: int = 10_000) -> DataFrame:
@@ -118,25 +132,23 @@ def length_stats(df: DataFrame, column: str, prefix: str = "") -> DataFrame:
         F.avg(n).alias(f"avg_{prefix}length"))
 
 
-def value_counts(df: DataFrame, column: str, top: int | None = None) -> DataFrame:
-    """(column_name, value, cnt) per value as written, NULL one value; optionally the top k only."""
-    counts = df.groupBy(F.col(column).cast("string").alias("value")).agg(_n().alias("cnt"))
+def value_counts(counts: DataFrame, column: str, top: int | None = None) -> DataFrame:
+    """(column_name, value, cnt) of one column's counted values, or the commonest only."""
+    counts = counts.where(F.col("column_name") == column)
     if top is not None:
         counts = counts.orderBy(F.col("cnt").desc(), F.col("value").asc_nulls_last()).limit(top)
-    return counts.select(F.lit(column).alias("column_name"), "value", "cnt")
+    return counts.select("column_name", "value", "cnt")
 
 
-def value_share(df: DataFrame, column: str) -> DataFrame:
+def value_share(counts: DataFrame) -> DataFrame:
     """(column_name, value, cnt, pct): pct is 100 x cnt / all rows, to 2 decimals, halves away from zero.
 
-    The table's row count is a scalar subquery, evaluated once by Spark.
+    ``counts`` holds stored value counts of columns with different names.
     """
-    counts = df.groupBy(F.col(column).cast("string").alias("value")).agg(_n().alias("cnt"))
-    total = df.agg(_n()).scalar()
+    totals = counts.groupBy("column_name").agg(F.sum("cnt").alias("total"))
     # In whole hundredths of a percent, so that the only rounding is this one.
     hundredths = F.expr("(20000 * cnt + total) div (2 * total)")
-    return (counts.withColumn("total", total)
-            .select(F.lit(column).alias("column_name"), "value", "cnt", (hundredths / 100).alias("pct")))
+    return counts.join(totals, "column_name").select("column_name", "value", "cnt", (hundredths / 100).alias("pct"))
 
 
 def cross_counts(df: DataFrame, a: str, b: str, pair: str) -> DataFrame:

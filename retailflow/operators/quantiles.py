@@ -28,9 +28,14 @@ def exact_percentiles(df: DataFrame, value: str, probs: dict[str, float],
     ``probs`` maps output column names to fractions in [0, 1].  NULL values
     are ignored; a group with no values has no row.
     """
-    by = list(by)
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    return percentiles_of_counts(counts, probs, by)
+
+
+def percentiles_of_counts(counts: DataFrame, probs: dict[str, float], by: tuple[str, ...] = ()) -> DataFrame:
+    """The same from values already counted: group columns, ``_v`` (double) and ``_c`` (its rows)."""
+    by = list(by)
     ordered = counts.repartitionByRange(*by, "_v").sortWithinPartitions(*by, "_v")
     stored = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()))
     stored = stored.withColumn("_part", F.shiftright("_mid", _LOW_BITS))

@@ -15,7 +15,7 @@ from retailflow.functions.events import event_key
 from retailflow.operators.changes import changed_keys, merge_raw, winning_changes, winning_inserts
 from retailflow.operators.incremental import KeySet
 from retailflow.plans.common import (
-    STG_EVENTS_CTE, STG_INVENTORY_CTE, STG_ORDERS_CTE, STG_SHIPMENTS_CTE, Raw)
+    STG_CUSTOMERS_CTE, STG_EVENTS_CTE, STG_INVENTORY_CTE, STG_ORDERS_CTE, STG_SHIPMENTS_CTE, Raw)
 from retailflow.plans.curated import STAR_CTES, Star, StoredOnUse, write_curated
 from retailflow.sources import schemas
 from retailflow.sources.layout import (
@@ -424,6 +424,17 @@ def upsert_dim_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return write_curated(out, scratch_root(spark, "curated"), "dim_warehouse")
 
 
+def upsert_dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension before the changes, with the newest staged version of every changed customer upserted.
+
+    Deleted customers stay, since facts refer to them.
+    """
+    changes = read_table(spark, root, "customer_changes", schemas.CUSTOMER_CHANGES)
+    newest = staging.stage_customers(winning_inserts(changes, F.col("customer_id")))
+    out = inc.upsert_dim_customer(Star.from_raw(spark, root).dim_customer, newest)
+    return write_curated(out, scratch_root(spark, "curated"), "dim_customer")
+
+
 def upsert_dim_product(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension before the changes, with stock recomputed from merged inventory."""
     raw = Raw(spark, root)
@@ -519,6 +530,13 @@ per_key AS (
   SELECT order_id, bool_or(cdc_action = 'DELETE') AND bool_or(cdc_action = 'INSERT') AS upd
   FROM rows_out GROUP BY order_id)
 SELECT r.*, p.upd AS cdc_is_update FROM rows_out r JOIN per_key p ON r.order_id IS NOT DISTINCT FROM p.order_id"""
+# Every stored customer row with the newest version of its id, if that changed, and changed ids that are new.
+UPSERT_DIM_CUSTOMER_ROWS_SQL = f"""WITH {STG_CUSTOMERS_CTE},
+{_winners("customer_changes", "customer_id", [f.name for f in schemas.CUSTOMER_CHANGES.fields])},
+{STG_CUSTOMERS_CTE.replace("stg_customers AS", "newest AS").replace("raw_customers", "customer_changes_won WHERE cdc_action = 'INSERT'")}
+SELECT * FROM stg_customers s WHERE NOT EXISTS (SELECT 1 FROM newest n WHERE n.customer_id = s.customer_id)
+UNION ALL SELECT n.* FROM newest n JOIN stg_customers s ON n.customer_id = s.customer_id
+UNION ALL SELECT * FROM newest n WHERE NOT EXISTS (SELECT 1 FROM stg_customers s WHERE n.customer_id = s.customer_id)"""
 UPSERT_DIM_WAREHOUSE_ROWS_SQL = f"""WITH {MERGED_RAW_CTES}, {STAR_CTES}
 SELECT warehouse_id,
        CASE warehouse_id WHEN 'W1' THEN 'North Hub' WHEN 'W2' THEN 'South Hub' WHEN 'W3' THEN 'East Hub'

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from retailflow.plans.common import (
     PARSED_EVENTS_CTE, PARSED_INVENTORY_CTE, PARSED_ORDERS_CTE, PARSED_SHIPMENTS_CTE)
 from retailflow.plans.quality import Parsed
 from retailflow.sources import schemas
+from retailflow.sources.tables import materialize
 
 # Columns profiled per table; events are profiled on their five extracted fields.
 PROFILED_COLUMNS = {name: [f.name for f in schemas.RAW[name].fields] for name in schemas.RAW_TABLES[:-1]}
@@ -30,6 +33,14 @@ SHARE_COLUMNS = (("raw_customers", "customer_segment"), ("raw_customers", "regio
                  ("raw_products", "category"), ("raw_products", "sub_category"),
                  ("raw_shipments", "shipment_status"), ("raw_shipments", "warehouse_id"))
 
+# Columns whose summary statistics are reported.
+NUMERIC_COLUMNS = (("raw_inventory", "stock_quantity"), ("raw_inventory", "reorder_level"),
+                   ("raw_orders", "total_amount"), ("raw_products", "price"))
+
+# Columns whose value frequencies are reported; of cities, only the commonest.
+COUNTED_COLUMNS = (("raw_customers", "state"), ("raw_customers", "city"), ("raw_orders", "order_status"),
+                   ("raw_shipments", "shipment_status"))
+
 # Pairs of categorical columns counted together: (pair name, table, a, b).
 CROSS_PAIRS = (("region_segment", "raw_customers", "region", "customer_segment"),
                ("channel_status", "raw_orders", "channel", "order_status"),
@@ -54,18 +65,24 @@ def approx_column_distincts(spark: SparkSession, root: str) -> DataFrame:
     return union_all([P.approx_distinct_profile(t[n], n, cols) for n, cols in PROFILED_COLUMNS.items()])
 
 
+def counted_values(tables: dict[str, DataFrame], columns: Iterable[tuple[str, str]]) -> DataFrame:
+    """The values of (table, column) pairs, counted in one pass over each table."""
+    by_table: dict[str, list[str]] = {}
+    for table, column in columns:
+        by_table.setdefault(table, []).append(column)
+    return union_all([P.count_values(tables[t], t, names) for t, names in by_table.items()])
+
+
 def duplicate_values(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(Parsed(spark, root))
-    return union_all([P.repeated_values(t[n], n, c, skip) for n, c, skip in DUPLICATE_VALUE_COLUMNS])
+    counts = counted_values(_tables(Parsed(spark, root)), [(t, c) for t, c, _ in DUPLICATE_VALUE_COLUMNS])
+    without_nulls = [f"{t}.{c}" for t, c, skip in DUPLICATE_VALUE_COLUMNS if skip]
+    skipped = F.col("value").isNull() & F.concat_ws(".", "table_name", "column_name").isin(without_nulls)
+    return P.repeated_values(counts.where(~skipped))
 
 
 def numeric_stats(spark: SparkSession, root: str) -> DataFrame:
-    raw = Parsed(spark, root).raw
-    return union_all([
-        P.numeric_stats(raw.inventory, "stock_quantity", "stock_quantity"),
-        P.numeric_stats(raw.inventory, "reorder_level", "reorder_level", quartiles=False),
-        P.numeric_stats(raw.orders, "total_amount", "total_amount", total=True),
-        P.numeric_stats(raw.products, "price", "price")])
+    counts = materialize(counted_values(_tables(Parsed(spark, root)), NUMERIC_COLUMNS))
+    return P.numeric_stats(counts, [c for _, c in NUMERIC_COLUMNS], with_quartiles=["stock_quantity", "total_amount", "price"], with_total=["total_amount"])
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -94,15 +111,12 @@ def name_length_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
-    raw = Parsed(spark, root).raw
-    return union_all([P.value_counts(raw.customers, "state"), P.value_counts(raw.customers, "city", top=15),
-                      P.value_counts(raw.orders, "order_status"),
-                      P.value_counts(raw.shipments, "shipment_status")])
+    counts = materialize(counted_values(_tables(Parsed(spark, root)), COUNTED_COLUMNS))
+    return union_all([P.value_counts(counts, c, top=15 if c == "city" else None) for _, c in COUNTED_COLUMNS])
 
 
 def value_share(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(Parsed(spark, root))
-    return union_all([P.value_share(t[n], c) for n, c in SHARE_COLUMNS])
+    return P.value_share(materialize(counted_values(_tables(Parsed(spark, root)), SHARE_COLUMNS)))
 
 
 def cross_counts(spark: SparkSession, root: str) -> DataFrame:

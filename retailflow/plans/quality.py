@@ -9,6 +9,7 @@ from retailflow.functions.events import event_key
 from retailflow.operators import anomalies as A
 from retailflow.operators import audits
 from retailflow.functions.text import normalise, parse_mdy_date
+from retailflow.operators.presence import Source, earlier_pairs, presence, report, total, unmatched
 from retailflow.operators.staging import (
     EVENT_LOAD_STATUSES, ORDER_LOAD_STATUSES, parse_events, parse_inventory, parse_orders,
     parse_shipments)
@@ -146,37 +147,42 @@ ANOMALY_RULES = {
 }
 
 
-# Rules that look at one row of one table: counted together, one scan per table.
-_ROW_RULES = {
-    "customers": {"invalid_emails": A.invalid_email_rule},
-    "products": {"invalid_prices": A.invalid_price_rule},
-    "orders": {"invalid_order_statuses": A.invalid_status_rule, "invalid_order_amounts": A.invalid_amount_rule},
-    "inventory": {"negative_stock": A.negative_stock_rule, "low_stock": A.low_stock_rule},
-    "shipments": {"delivery_before_shipment": A.delivery_before_shipment_rule},
-    "events": {"malformed_events": A.malformed_event_rule},
-}
-
-
 def anomaly_report(spark: SparkSession, root: str) -> DataFrame:
     """One scorecard row per anomaly rule: the number of offending rows.
 
-    Row rules of a table are counted in one aggregate over that table; rules
-    that compare tables run as their own joins.  Counts equal the row counts
-    of the rules' own jobs.
+    Every table is read once and every event parsed once.  Counts equal the row
+    counts of the rules' own jobs.
     """
     p = Parsed(spark, root)
-    parts = []
-    for table, rules in _ROW_RULES.items():
-        counts = getattr(p, table).agg(*[F.count_if(rule()).alias(name) for name, rule in rules.items()])
-        pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("offending_rows"))
-                                    for n in rules]))
-        parts.append(counts.select(pairs.alias("_r")).select("_r.rule", "_r.offending_rows"))
-    in_rows = {name for rules in _ROW_RULES.values() for name in rules}
-    for name, rule in ANOMALY_RULES.items():
-        if name not in in_rows:
-            parts.append(rule(spark, root).agg(F.count(F.lit(1)).alias("offending_rows"))
-                         .select(F.lit(name).alias("rule"), "offending_rows"))
-    return audits.union_all(parts)
+    order_status = normalise("order_status")
+    arrived = normalise("shipment_status") == "DELIVERED"
+    by_key = presence([
+        Source("orders", p.orders, {"order": "order_id", "customer": "customer_id"}, {
+            "invalid_order_statuses": A.invalid_status_rule(), "invalid_order_amounts": A.invalid_amount_rule(),
+            "delivered": order_status == "DELIVERED", "cancelled": order_status == "CANCELLED"}, "order_date"),
+        Source("shipments", p.shipments, {"order": "order_id"}, {
+            "delivery_before_shipment": A.delivery_before_shipment_rule(),
+            "undelivered": ~F.coalesce(arrived, F.lit(False))}, "shipment_date"),
+        Source("events", p.events, {"order": "order_id"}, {"malformed_events": A.malformed_event_rule()}, "event_timestamp"),
+        Source("customers", p.customers, {"customer": "customer_id"}, {"invalid_emails": A.invalid_email_rule()}),
+        Source("products", p.products, {"product": "product_id"}, {"invalid_prices": A.invalid_price_rule()}),
+        Source("inventory", p.inventory, {"product": "product_id"}, {
+            "negative_stock": A.negative_stock_rule(), "low_stock": A.low_stock_rule()})])
+    shipped = F.col("key").isNotNull() & (F.col("shipments") > 0)
+    figures = {
+        "shipment_before_order": total(earlier_pairs("shipments", "orders"), "order"),
+        "event_before_order": total(earlier_pairs("events", "orders"), "order"),
+        "orphan_orders": unmatched("orders", "customers", "customer"),
+        "orphan_inventory": unmatched("inventory", "products", "product"),
+        "orphan_shipments": unmatched("shipments", "orders", "order"),
+        "orphan_events": unmatched("events", "orders", "order"),
+        "orders_without_shipments": unmatched("orders", "shipments", "order"),
+        "orders_without_events": unmatched("orders", "events", "order"),
+        # A delivered order is reported for each shipment that did not arrive, or once if it has none.
+        "delivered_without_delivery": total(F.col("delivered") * F.when(shipped, F.col("undelivered")).otherwise(1)),
+        "cancelled_but_shipped": total(F.when(shipped, F.col("cancelled") * F.col("shipments")).otherwise(0)),
+    }
+    return report(by_key, {(rule,): figures[rule] if rule in figures else total(rule) for rule in ANOMALY_RULES}, ["rule"], "offending_rows")
 
 
 # ---- load audits ---------------------------------------------------------
@@ -232,29 +238,28 @@ def route_invalid_shipments(spark: SparkSession, root: str, target_root: str | N
 
 
 def landing_audit(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
-    """Counts, null keys, duplicated keys, orphans and invalid shipments of landed tables."""
+    """Counts, null keys, duplicated keys, orphans and invalid shipments of landed tables.
+
+    The figures take one pass over each table; invalid shipments are then routed
+    to their reject table.
+    """
     raw = Raw(spark, root)
-    keyed = _keyed(raw)
-
-    def row(check: str, table: str, df: DataFrame, value) -> DataFrame:
-        return df.agg(value.alias("value")).select(F.lit(check).alias("check"),
-                                                   F.lit(table).alias("table_name"), "value")
-
-    parts = []
-    for name, (df, key) in keyed.items():
-        parts.append(row("row_count", name, df, F.count(F.lit(1))))
-        parts.append(row("null_key", name, df, F.count_if(F.col(key).isNull())))
-    for name, (df, key) in keyed.items():
-        if name == "raw_events":
-            continue
-        dupes = audits.duplicate_key_counts(df.where(F.col(key).isNotNull()), key)
-        parts.append(row("duplicated_keys", name, dupes, F.count(F.lit(1))))
-    parts.append(row("orphans", "raw_orders", A.orphan_orders(raw.orders, raw.customers), F.count(F.lit(1))))
-    parts.append(row("orphans", "raw_shipments", A.orphan_shipments(raw.shipments, raw.orders),
-                     F.count(F.lit(1))))
-    rejected = route_invalid_shipments(spark, root, target_root)
-    parts.append(row("invalid_shipments", "raw_shipments", rejected, F.count(F.lit(1))))
-    return audits.union_all(parts)
+    refers_to = {"raw_orders": {"customer_id": "customer_id"}, "raw_shipments": {"order_id": "order_id"}}
+    invalid = {"raw_shipments": {"invalid_shipments": invalid_shipment_rule()}}
+    by_key = presence([Source(name, table, {key: key} | refers_to.get(name, {}), invalid.get(name, {}))
+                       for name, (table, key) in _keyed(raw).items()])
+    figures = {}
+    for name, key in schemas.RAW_KEYS.items():
+        figures["row_count", name] = total(name, key)
+        figures["null_key", name] = total(F.when(F.col("key").isNull(), F.col(name)).otherwise(0), key)
+        if name != "raw_events":
+            repeated = F.col("key").isNotNull() & (F.col(name) > 1)
+            figures["duplicated_keys", name] = total(repeated.cast("int"), key)
+    figures["orphans", "raw_orders"] = unmatched("raw_orders", "raw_customers", "customer_id")
+    figures["orphans", "raw_shipments"] = unmatched("raw_shipments", "raw_orders", "order_id")
+    figures["invalid_shipments", "raw_shipments"] = total("invalid_shipments")
+    route_invalid_shipments(spark, root, target_root)
+    return report(by_key, figures, ["check", "table_name"], "value")
 
 
 def reject_tables(raw: Raw) -> dict[str, DataFrame]:

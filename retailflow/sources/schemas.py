@@ -49,11 +49,14 @@ FEEDS = {
     "inventory_changes": "raw_inventory",
     "event_changes": "raw_events",
 }
-CHANGE = {
-    feed: T.StructType(RAW[raw].fields + [T.StructField(n, t, n not in ("cdc_action", "cdc_is_update", "cdc_seq"))
-                                          for n, t in CDC_COLUMNS])
-    for feed, raw in FEEDS.items()
-}
+
+
+def _changes_of(raw: str) -> T.StructType:
+    return T.StructType(RAW[raw].fields + [T.StructField(n, t, False) for n, t in CDC_COLUMNS])
+
+
+CHANGE = {feed: _changes_of(raw) for feed, raw in FEEDS.items()}
+CUSTOMER_CHANGES = _changes_of("raw_customers")
 ALL_SOURCE_TABLES = RAW_TABLES + tuple(FEEDS)
 
 # Primary key of each raw table; events carry theirs inside the JSON document.

@@ -36,8 +36,23 @@ def test_values_are_rounded_once(spark):
     rows = spark.range(1_000_001).selectExpr("'P1' product_id", "'W1' warehouse_id", "1L stock_quantity",
                                              "if(id < 500000, 1L, 0L) reorder_level")
     assert star.inventory_summary(rows).first().avg_reorder_level == 0
-    share = profiling.value_share(spark.range(20_001).selectExpr("if(id = 0, 'a', 'b') v"), "v").where("value = 'a'").first()
-    assert share.pct == 0.0
+    counts = profiling.count_values(spark.range(20_001).selectExpr("if(id = 0, 'a', 'b') v"), "t", ["v"])
+    assert profiling.value_share(counts).where("value = 'a'").first().pct == 0.0
+
+
+def test_columns_without_values_keep_their_row(spark):
+    empty = profiling.count_values(spark.createDataFrame([(None,)], "x double"), "t", ["x"]).union(
+        profiling.count_values(spark.createDataFrame([], "y double"), "t", ["y"]))
+    assert {tuple(r) for r in profiling.numeric_stats(empty, ["x", "y"], ["x", "y"], ["x", "y"]).collect()} == {
+        (c, *[None] * 8) for c in "xy"}
+
+
+@pytest.mark.parametrize("number, text", [("7", "7"), ("1.50", "1.5"), ("1e3", "1000.0"), ("-0.25", "-0.25"),
+                                          ("12345678901234567890123", "12345678901234567890123"), ('"1.50"', "1.50")])
+def test_numbers_become_their_decimal_text(spark, number, text):
+    """Whole numbers keep every digit, fractions lose needless zeros, exponents are written out; strings stay as they are."""
+    row = spark.createDataFrame([(f'{{"event_id":{number}}}',)], "raw string").select(event_document("raw").alias("d")).first()
+    assert row.d.event_id == text
 
 
 def test_line_totals_of_large_orders(spark):

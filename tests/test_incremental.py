@@ -5,6 +5,7 @@ from retailflow.operators import demand, star
 from retailflow.operators import incremental as inc
 from retailflow.plans import incremental as plans
 from retailflow.plans.curated import Star
+from retailflow.sources import schemas
 from tests.oracle import assert_same, duck, rows_of_spark
 
 
@@ -67,6 +68,30 @@ def test_upsert_dim_customer_type_one(spark):
     assert again.count() == 4
 
 
+def test_upsert_dim_customer_reads_the_change_feed(spark, odd, sf001):
+    for folder in (odd, sf001):
+        before = {r.dim_customer_key: r.customer_id for r in Star.from_raw(spark, folder).dim_customer.collect()}
+        after = plans.upsert_dim_customer(spark, folder)
+        assert_same(after.drop("dim_customer_key"), duck(folder), plans.UPSERT_DIM_CUSTOMER_ROWS_SQL)
+        keys = {r.dim_customer_key: r.customer_id for r in after.collect()}
+        assert len(keys) == after.count() > len(before)
+        assert all(keys[k] == i for k, i in before.items())
+
+
+def test_customer_changes_update_insert_and_null_id(spark, tmp_path):
+    """Made-up customers: one changed twice, one deleted, one new, one change without an id."""
+    names = schemas.RAW["raw_customers"].fieldNames()
+    row = lambda i, name, *cdc: (i, name, *[None] * (len(names) - 2), *cdc)
+    spark.createDataFrame([row("C1", "Ann"), row("C2", "Bo"), row(None, "Nil")], schemas.RAW["raw_customers"]).write.parquet(
+        str(tmp_path / "raw_customers.parquet"))
+    spark.createDataFrame([row("C1", "Anna", "INSERT", True, 9), row("C1", "Anne", "INSERT", True, 4), row("C1", None, "DELETE", True, 9),
+                           row("C2", None, "DELETE", False, 5), row("C3", "Cy", "INSERT", False, 6),
+                           row(None, "Nobody", "INSERT", False, 7)], schemas.CUSTOMER_CHANGES).write.parquet(
+        str(tmp_path / "customer_changes.parquet"))
+    got = sorted((r.customer_id or "", r.customer_name) for r in plans.upsert_dim_customer(spark, str(tmp_path)).collect())
+    assert got == [("", "Nil"), ("C1", "Anna"), ("C2", "Bo"), ("C3", "Cy")]
+
+
 def _demand_of_fact(snap):
     """Demand counted again over the whole fact."""
     daily = demand.daily_demand_of_fact(snap.fact(), snap.cur("dim_product"), snap.cur("dim_warehouse"))

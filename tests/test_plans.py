@@ -42,3 +42,13 @@ def test_one_row_per_order_picks_combine_before_the_shuffle(spark, tiny):
     for job in (curated.best_shipment, curated.latest_event):
         plan = plan_of(job(spark, tiny))
         assert "partial_min" in plan
+
+
+def test_one_scan_per_table(spark, tiny):
+    tables = profiles._tables(quality.Parsed(spark, tiny))
+    for df, n in ((quality.anomaly_report(spark, tiny), 6), (quality.landing_audit(spark, tiny), 6),
+                  (profiles.duplicate_values(spark, tiny), 6),
+                  (profiles.counted_values(tables, profiles.SHARE_COLUMNS), 4),
+                  (profiles.counted_values(tables, profiles.NUMERIC_COLUMNS), 3)):
+        scanned = [line for line in plan_of(df).splitlines() if line.startswith("Location: InMemoryFileIndex")]
+        assert len(scanned) == len(set(scanned)) == n
