@@ -49,7 +49,7 @@ def test_odd_rows_and_words_outside_the_common_ones(spark, rows, tmp_path):
     table.write.parquet(str(tmp_path / "documents.parquet"))
     assert result(lm.document_scores(spark, str(tmp_path))) == base_scores(docs)
     fold = lm.F.crc32(lm.F.col("doc_id").cast("string").cast("binary")) % 5 != 1
-    assert result(lm.score_texts(table, fold, settings=lm.Settings(common_words=2))) == base_scores(docs)
+    assert result(lm.score_texts(table, fold, settings=lm.Settings(frequent=0.2))) == base_scores(docs)
     assert lm.score_texts(table.limit(0), fold).count() == 0
     untrained = lm.score_texts(table, lm.F.lit(False)).where("doc_id = 0").first()
     assert untrained.score == pytest.approx(np.log10(1 / 256))
@@ -90,7 +90,7 @@ def test_a_word_is_expected_after_the_word_before_it(spark, rows):
     """Both new texts hold the same words, which are equally frequent; only one keeps their order."""
     docs = [(i, "red apples green pears blue plums") for i in range(8)] + [(8, "red apples"), (9, "red pears")]
     table = rows(docs, "doc_id long, text string")
-    for settings in (lm.Settings(), lm.Settings(common_words=2, common_pairs=3), lm.Settings(common_words=0, common_pairs=0)):
+    for settings in (lm.Settings(), lm.Settings(common_pairs=3), lm.Settings(common_pairs=0)):
         score = {r.doc_id: r.score for r in lm.score_texts(table, lm.F.col("doc_id") < 8, settings=settings).collect()}
         if settings == lm.Settings():
             want = score
@@ -98,8 +98,30 @@ def test_a_word_is_expected_after_the_word_before_it(spark, rows):
         assert score[8] > score[9] + 0.3
 
 
-def test_words_after_a_word_sum_to_one():
-    seen = np.array([5, 1, 1, 0, 0])
-    after = lm.Restaurant(0.6, 1.0)
-    parent = np.array([0.3, 0.1, 0.2, 0.3, 0.1])
-    assert (after.old(seen, 7) + after.new(3, 7) * parent).sum() == pytest.approx(1)
+def test_a_score_does_not_depend_on_how_the_corpus_is_divided(spark, rows):
+    rng = np.random.default_rng(4)
+    docs = [(i, " ".join(rng.choice(["red", "green", "blue", "plum", f"x{i}", f"y{i % 7}"], 40))) for i in range(60)]
+    table = rows(docs, "doc_id long, text string")
+    parts = [{r.doc_id: r.score for r in lm.score_texts(table.repartition(n), lm.F.col("doc_id") % 5 > 0,
+                                                        settings=lm.Settings(frequent=0.01)).collect()} for n in (1, 6)]
+    assert parts[0] == pytest.approx(parts[1], rel=1e-9)
+
+
+def test_repeated_and_missing_ids_are_documents_of_their_own(spark, rows):
+    table = rows([(1, "a b"), (1, "a b"), (None, "a b"), (None, "c")], "doc_id long, text string")
+    got = lm.score_texts(table, lm.F.lit(True)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.train_tokens) for r in got) == [(0, 2, 11), (0, 3, 11), (1, 3, 11), (1, 3, 11)]
+
+
+def test_seats_and_tables_fill_a_context():
+    """Seats of the words after a word and the weight of new ones add up to all customers."""
+    rng = np.random.default_rng(2)
+    n = np.array([40, 7, 2, 1, 1, 300])
+    pair = np.arange(6)
+    words = rng.dirichlet(np.ones(6))
+    contexts = lm.Contexts(words, np.array([n.sum()]), [np.array([6.0])], 0.6, 1.0)
+    for sweep in range(3):
+        contexts.tables.append(np.array([contexts.sample(pair, n, sweep).sum()]))
+    seats, new = contexts.seats(pair, n, 1), contexts.new(1)
+    assert (seats >= 0).all() and contexts.tables[-1][0] > 6
+    assert (seats.sum() + new[0] * words.sum()) / (n.sum() + 1.0) == pytest.approx(1)
