@@ -43,6 +43,8 @@ PATTERNS = {
 _HINT = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]"}
 KINDS = tuple(PATTERNS)
 TERM = "term"
+CONTENT = ("content_a", "content_b")  # hashes that together name a text
+SLICE = 256  # spans folded into one list before it is stored with the others
 
 
 @dataclass(frozen=True)
@@ -71,24 +73,40 @@ def _holds(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _in_slices(values: Column, start: Column, step) -> Column:
+    """Fold an array, ``SLICE`` elements at a time: ``step(state, slice)`` for each slice in turn."""
+    whole = F.transform(F.array(values), lambda v: F.aggregate(  # a variable, so that the values are computed once
+        F.sequence(F.lit(0), F.floor((F.size(v) - 1) / SLICE).cast("int")), start,
+        lambda acc, i: step(acc, F.slice(v, i * SLICE + 1, F.lit(SLICE)))))
+    return F.get(whole, F.lit(0))
+
+
 def matches(text: Column, pattern: Column) -> Column:
-    """All matches with their places: array of (start, end, value, before, after).
+    """All matches with their places: array of (start, end, value).
 
     Splitting at the matches gives the text between them, so places follow from
-    running lengths.  Places count code points; the end is exclusive.
+    running lengths.  Places count code points; the end is exclusive.  Each
+    slice of the matches has a list of its own, so that long lists are not
+    copied for every match.
     """
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     pairs = F.arrays_zip(found.alias("value"), F.split(text, pattern, -1).alias("gap"))
-    empty = F.expr("struct(0 AS at, CAST(array() AS array<struct<start:int,end:int,value:string>>) AS spans)")
+    span = "array<struct<start:int,end:int,value:string>>"
 
-    def step(acc: Column, pair: Column) -> Column:
+    def place(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.length(pair["gap"])
         end = start + F.coalesce(F.length(pair["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
+        one = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(pair["value"].isNull(), acc["spans"])
-                        .otherwise(F.concat(acc["spans"], F.array(span))).alias("spans"))
+                        .otherwise(F.concat(acc["spans"], F.array(one))).alias("spans"))
+
+    def slice_of(acc: Column, part: Column) -> Column:
+        first = F.struct(acc["at"].alias("at"), F.expr(f"CAST(array() AS {span})").alias("spans"))
+        placed = F.array(F.aggregate(part, first, place))
+        return F.get(F.transform(placed, lambda p: F.struct(
+            p["at"].alias("at"), F.concat(acc["lists"], F.array(p["spans"])).alias("lists"))), F.lit(0))
 
-    return F.aggregate(pairs, empty, step, lambda acc: acc["spans"])
+    return F.flatten(_in_slices(pairs, F.expr(f"struct(0 AS at, CAST(array() AS array<{span}>) AS lists)"), slice_of)["lists"])
 
 
 def _no_spans() -> Column:
@@ -101,10 +119,15 @@ def identifiers(text: Column, kind: str) -> Column:
     return F.when(text.rlike(_HINT[kind]), spans).otherwise(_no_spans())
 
 
+def _with_identifiers(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The rows as they are in ``row``, and beside them id, text and one array of spans per kind."""
+    return docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                       *[identifiers(F.col(text), k).alias(k) for k in KINDS])
+
+
 def find_identifiers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, text and one array of spans per kind."""
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
-                       *[identifiers(F.col(text), k).alias(k) for k in KINDS])
+    return _with_identifiers(docs, doc_id, text).drop("row")
 
 
 def _terms(text: Column) -> Column:
@@ -112,6 +135,11 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) > 2))
 
 
+def _content() -> list[Column]:
+    """Two hashes that together name a text."""
+    return [F.xxhash64(F.lit(seed), F.col("text")).alias(c) for seed, c in enumerate(CONTENT)]
+
+
 def _entities(kind: str) -> Column:
     """Hashes that name the identifiers of one kind."""
     return F.transform(F.col(kind), lambda s: F.xxhash64(F.lit(kind), F.lower(s["value"])))
@@ -125,10 +153,10 @@ def telling_terms(found: DataFrame, limits: Thresholds = Thresholds()) -> DataFr
     # The words of an identifier itself are left out; equal texts are read once.
     outside = _masked(F.col("text"), _labelled(KINDS), F.lit(" "))
     texts = materialize(
-        found.select("doc_id", "text", F.array_distinct(F.concat(*map(_entities, KINDS))).alias("entities"), outside.alias("outside"))
+        found.select("text", F.array_distinct(F.concat(*map(_entities, KINDS))).alias("entities"), outside.alias("outside"))
         .where(F.size("entities") > 0)
-        .select("doc_id", F.xxhash64("text").alias("content"), "entities", _terms(F.col("outside")).alias("terms"))
-        .groupBy("content").agg(F.count_distinct("doc_id").alias("docs"), F.first("entities").alias("entities"),
+        .select(*_content(), "entities", _terms(F.col("outside")).alias("terms"))
+        .groupBy(*CONTENT).agg(F.count(F.lit(1)).alias("docs"), F.first("entities").alias("entities"),
                                 F.first("terms").alias("terms")))
     entities = materialize(texts.select("docs", F.explode("entities").alias("entity")).groupBy("entity")
                            .agg(F.sum("docs").alias("entity_docs"), F.count("docs").alias("texts"))
@@ -148,20 +176,23 @@ def telling_terms(found: DataFrame, limits: Thresholds = Thresholds()) -> DataFr
             .groupBy("term").agg(F.max("information").alias("information")))
 
 
-def find_disclosures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                     limits: Thresholds = Thresholds()) -> DataFrame:
-    """``find_identifiers`` plus the spans of telling terms, in column ``term``."""
-    found = find_identifiers(docs, doc_id, text)
+def _with_disclosures(found: DataFrame, limits: Thresholds) -> DataFrame:
+    """Add the spans of telling terms to documents with identifiers; what a text discloses depends on it alone."""
     telling = materialize(telling_terms(found, limits).withColumn("key", F.xxhash64("term")))
-    words = found.select("doc_id", _terms(F.col("text")).alias("terms"),
-                         key_filter(telling, "key").alias("filter"))
-    held = (words.select("doc_id", F.explode(F.filter(
+    words = found.select(*_content(), _terms(F.col("text")).alias("terms"), key_filter(telling, "key").alias("filter"))
+    held = (words.select(*CONTENT, F.explode(F.filter(
                 "terms", lambda t: may_hold(F.col("filter"), F.xxhash64(t)))).alias("term"))
             .join(telling.select("term"), "term")
-            .groupBy("doc_id").agg(F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.collect_set("term"), "|"),
+            .groupBy(*CONTENT).agg(F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.collect_set("term"), "|"),
                                             F.lit(r")(?!\p{L})")).alias("pattern")))
     spans = F.when(F.col("pattern").isNotNull(), matches(F.col("text"), F.col("pattern"))).otherwise(_no_spans())
-    return found.join(held, "doc_id", "left").select("doc_id", "text", *KINDS, spans.alias(TERM))
+    return found.select("*", *_content()).join(held, list(CONTENT), "left").select(*found.columns, spans.alias(TERM))
+
+
+def find_disclosures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                     limits: Thresholds = Thresholds()) -> DataFrame:
+    """``find_identifiers`` plus the spans of telling terms, in column ``term``."""
+    return _with_disclosures(find_identifiers(docs, doc_id, text), limits)
 
 
 def _labelled(kinds: tuple[str, ...]) -> Column:
@@ -184,34 +215,46 @@ def _masked(text: Column, spans: Column, instead: Column | None = None) -> Colum
     """
     start = F.expr("struct(0 AS at, CAST(array() AS array<string>) AS parts)")
 
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        mark = F.when(s["kind"] == TERM, F.lit("")).otherwise(F.concat(F.lit("<"), s["kind"], F.lit(">"))) if instead is None else instead
-        fresh = F.struct(s["end"].alias("at"), F.concat(acc["parts"], F.array(gap, mark)).alias("parts"))
-        longer = F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["parts"].alias("parts"))
-        return F.when(s["start"] >= acc["at"], fresh).otherwise(longer)
+    def slice_of(acc: Column, part: Column) -> Column:
+        """Replace one slice of the spans in the stretch of text that they cover."""
+        end = F.greatest(acc["at"], F.array_max(F.transform(part, lambda s: s["end"])))
+        stretch = F.array(F.struct(end.alias("end"), F.substring(text, acc["at"] + 1, end - acc["at"]).alias("text")))
+
+        def replace(here: Column) -> Column:
+            def step(inner: Column, s: Column) -> Column:
+                gap = F.substring(here["text"], inner["at"] - acc["at"] + 1, s["start"] - inner["at"])
+                mark = (F.when(s["kind"] == TERM, F.lit("")).otherwise(F.concat(F.lit("<"), s["kind"], F.lit(">")))
+                        if instead is None else instead)
+                fresh = F.struct(s["end"].alias("at"), F.concat(inner["parts"], F.array(gap, mark)).alias("parts"))
+                longer = F.struct(F.greatest(inner["at"], s["end"]).alias("at"), inner["parts"].alias("parts"))
+                return F.when(s["start"] >= inner["at"], fresh).otherwise(longer)
+
+            first = F.struct(acc["at"].alias("at"), F.expr("CAST(array() AS array<string>)").alias("parts"))
+            done = F.aggregate(part, first, step, lambda inner: F.array_join(inner["parts"], ""))
+            return F.struct(here["end"].alias("at"), F.concat(acc["parts"], F.array(done)).alias("parts"))
+
+        return F.get(F.transform(stretch, replace), F.lit(0))
 
-    rest = lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, rest))
+    done = F.array(_in_slices(spans, start, slice_of))
+    joined = F.transform(done, lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(text, d["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) == 0, text).otherwise(F.get(joined, F.lit(0)))
 
 
 def sanitise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              limits: Thresholds = Thresholds()) -> DataFrame:
     """The documents with identifiers generalised and telling terms removed.
 
-    ``doc_id`` must be unique.  Documents without a span keep their text as it is.
+    Documents without a span keep their text as it is.
     """
-    found = find_disclosures(docs, doc_id, text, limits)
-    clean = found.select("doc_id", _masked(F.col("text"), _labelled((*KINDS, TERM))).alias("text"))
-    rest = docs.select(*[c for c in docs.columns if c != text])
-    return (rest.join(clean.select(F.col("doc_id").alias(doc_id), F.col("text").alias(text)), doc_id, "left")
-            .select(*docs.columns))
+    found = _with_disclosures(_with_identifiers(docs, doc_id, text), limits)
+    clean = _masked(F.col("text"), _labelled((*KINDS, TERM)))
+    return found.select(*[clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Spans of personal data in every document, with counts per kind and a digest of the identifiers."""
     found = find_disclosures(spark.read.parquet(table_path(root, "documents")))
     return found.select(
-        "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in (*KINDS, TERM)],
+        "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
         F.sha2(_written(_labelled(KINDS)), 256).alias("base_sha256"),
-        _written(_labelled((*KINDS, TERM))).alias("spans"))
+        _written(_labelled((*KINDS, TERM))).alias("spans"), F.size(TERM).cast("long").alias(f"n_{TERM}"))

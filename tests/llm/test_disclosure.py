@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 import pytest
 
@@ -82,6 +83,27 @@ def test_names_far_from_an_identifier_and_in_fixed_signatures_are_telling(rows):
     assert sorted(r.term for r in disclosure.telling_terms(found).collect()) == ["ombrette", "quillon"]
 
 
+def test_time_grows_with_the_number_of_matches(rows):
+    """Made-up addresses, tens of thousands in one text: all are found and replaced, in time in proportion to their number."""
+    def seconds(n):
+        docs = rows([(1, "é a@b.example" * n)], "doc_id long, text string")
+        start = time.perf_counter()
+        found = disclosure.find_identifiers(docs).select(disclosure.F.size("email"), disclosure.F.element_at("email", -1)["start"]).first()
+        assert tuple(found) == (n, 13 * n - 11)
+        assert disclosure.sanitise(docs).first().text == "é <email>" * n
+        return time.perf_counter() - start
+    seconds(100)
+    few = seconds(16_000)
+    assert seconds(64_000) < 8 * few + 5
+
+
+def test_rows_without_an_id_and_repeated_ids_keep_their_texts(rows):
+    """Made-up addresses in rows that no id tells apart, with columns named like the operator's own."""
+    docs = rows([(None, "to a@b.example", 1), (None, "plain", 2), (1, "to c@d.example", 3), (1, None, 4)], "doc_id long, text string, row int")
+    got = sorted(disclosure.sanitise(docs).collect(), key=lambda r: r.row)
+    assert [tuple(r) for r in got] == [(None, "to <email>", 1), (None, "plain", 2), (1, "to <email>", 3), (1, None, 4)]
+
+
 def test_empty_table(rows):
     none = rows([], "doc_id long, text string")
     assert disclosure.sanitise(none).count() == 0
