@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.events import event_key
+from retailflow.functions.events import event_document, event_key, event_timestamp
 from retailflow.operators import anomalies as A
 from retailflow.operators import audits
 from retailflow.functions.text import normalise, parse_mdy_date
@@ -262,6 +262,39 @@ def landing_audit(spark: SparkSession, root: str, target_root: str | None = None
     return report(by_key, figures, ["check", "table_name"], "value")
 
 
+def broken_rules(rules: dict[str, Column]) -> Column:
+    """Names of the rules that a row breaks; a rule that is NULL is broken."""
+    return F.array_compact(F.array(*[F.when(~F.coalesce(holds, F.lit(False)), F.lit(name)) for name, holds in rules.items()]))
+
+
+def quarantine_invalid_rows(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+    """Write every order, stock row and event that staging drops to a quarantine table, unchanged and with the reasons.
+
+    Returns (table_name, record_id, reasons) of the quarantined rows.
+    """
+    target_root = target_root or scratch_root(spark, "quarantine")
+    raw = Raw(spark, root)
+    event = event_document("raw")
+    rules = {
+        "raw_orders": (F.col("order_id"), {
+            "UNPARSEABLE_DATE": parse_mdy_date("order_date").isNotNull(), "INVALID_AMOUNT": F.col("total_amount") > 0,
+            "UNKNOWN_STATUS": normalise("order_status").isin(*ORDER_LOAD_STATUSES)}),
+        "raw_inventory": (F.col("inventory_id"), {
+            "MISSING_PRODUCT": F.col("product_id").isNotNull(), "INVALID_STOCK": F.col("stock_quantity") >= 0,
+            "INVALID_REORDER_LEVEL": F.col("reorder_level") >= 0}),
+        "raw_events": (event["event_id"], {
+            "MISSING_EVENT_ID": event["event_id"].isNotNull(), "MISSING_ORDER_ID": event["order_id"].isNotNull(),
+            "UNPARSEABLE_TIMESTAMP": event_timestamp(event["event_timestamp"]).isNotNull(),
+            "UNKNOWN_STATUS": normalise(event["event_status"]).isin(*EVENT_LOAD_STATUSES)}),
+    }
+    found = []
+    for name, (record_id, checks) in rules.items():
+        judged = getattr(raw, name[4:]).withColumns({"record_id": record_id, "reasons": broken_rules(checks)})
+        held = write_table(judged.where(F.size("reasons") > 0), target_root, name)
+        found.append(held.select(F.lit(name).alias("table_name"), "record_id", "reasons"))
+    return audits.union_all(found)
+
+
 def reject_tables(raw: Raw) -> dict[str, DataFrame]:
     """Rows a load cannot carry, per reject table.
 
@@ -392,3 +425,19 @@ _LANDING_PARTS = (
           WHERE NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.order_id = s.order_id)""",
        f"SELECT 'invalid_shipments', 'raw_shipments', count(*) FROM ({ROUTE_INVALID_SHIPMENTS_SQL})"])
 LANDING_AUDIT_SQL = "\nUNION ALL\n".join(_LANDING_PARTS)
+
+_broken = lambda rules: "list_filter([" + ", ".join(
+    f"CASE WHEN coalesce({holds}, false) THEN NULL ELSE '{name}' END" for name, holds in rules.items()) + "], lambda r: r IS NOT NULL)"
+QUARANTINE_INVALID_ROWS_SQL = f"""WITH {_PO}, {_PE}, judged AS (
+  SELECT 'raw_orders' AS table_name, order_id AS record_id, {_broken({
+      "UNPARSEABLE_DATE": "order_date IS NOT NULL", "INVALID_AMOUNT": "total_amount > 0",
+      "UNKNOWN_STATUS": f"{norm('order_status')} IN ('PENDING', 'PLACED', 'SHIPPED', 'DELIVERED', 'CANCELLED', 'RETURNED')"})} AS reasons
+  FROM parsed_orders
+  UNION ALL SELECT 'raw_inventory', inventory_id, {_broken({
+      "MISSING_PRODUCT": "product_id IS NOT NULL", "INVALID_STOCK": "stock_quantity >= 0", "INVALID_REORDER_LEVEL": "reorder_level >= 0"})}
+  FROM raw_inventory
+  UNION ALL SELECT 'raw_events', event_id, {_broken({
+      "MISSING_EVENT_ID": "event_id IS NOT NULL", "MISSING_ORDER_ID": "order_id IS NOT NULL",
+      "UNPARSEABLE_TIMESTAMP": "event_timestamp IS NOT NULL", "UNKNOWN_STATUS": f"{norm('event_status')} IN ('SUCCESS', 'FAILED')"})}
+  FROM parsed_events)
+SELECT * FROM judged WHERE len(reasons) > 0"""

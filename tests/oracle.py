@@ -34,6 +34,8 @@ def _norm(v):
         return float(f"{v:.9g}")
     if isinstance(v, int):
         return v
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):

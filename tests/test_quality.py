@@ -6,7 +6,8 @@ from tests.oracle import assert_same, duck
 
 CASES = list(quality.ANOMALY_RULES) + [
     "anomaly_report", "row_counts", "null_key_counts", "duplicate_key_audit", "orphan_counts",
-    "inventory_coverage", "duplicate_order_groups", "route_invalid_shipments", "landing_audit"]
+    "inventory_coverage", "duplicate_order_groups", "route_invalid_shipments", "landing_audit",
+    "quarantine_invalid_rows"]
 
 
 @pytest.mark.parametrize("name", CASES)
