@@ -15,7 +15,8 @@ different tasks, so no group has to fit into one.
 
 Defined results for odd input: texts without words (null, empty, punctuation)
 are alone in their class and link to nothing; texts under five words have one
-shingle, all their words; ids must be unique integers.
+shingle, all their words; ids must be unique integers, and rows without one are
+compared with nothing and stay.
 """
 
 from __future__ import annotations
@@ -268,8 +269,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """The documents with one left of every group of near duplicates: the one with the least id."""
-    first = near_duplicates(docs, doc_id, **options).where(F.col(doc_id) == F.col("class_id")).select(doc_id)
-    return docs.join(first, doc_id, "left_semi").select(*docs.columns)
+    known = docs.where(F.col(doc_id).isNotNull())
+    others = near_duplicates(known, doc_id, **options).where(F.col(doc_id) != F.col("class_id")).select(doc_id)
+    return docs.join(others, doc_id, "left_anti").select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ partly filled, so dealing costs next to nothing.
 
 Defined results for odd input: a null or empty text is one separator token;
 longer documents are cut into full pieces and a rest; an empty table packs into
-nothing; repeated ids are packed as separate documents.
+nothing; repeated ids, and rows without an id, are packed as separate documents.
 """
 
 from __future__ import annotations
@@ -51,7 +51,6 @@ def _cut(path: str, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.of(path)
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, tokens, bounds in encoder.encode(batch.column(1)):
                 sizes = np.diff(bounds)
                 pieces = -(-sizes // most)
@@ -62,8 +61,8 @@ def _cut(path: str, most: int):
                 at = (bounds[doc] + piece * most) * 4
                 sums = [zlib.crc32(raw[a:a + 4 * n]) for a, n in zip(at.tolist(), length.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (ids[doc + first], piece.astype(np.int32), piece * most, length,
-                                           np.array(sums, np.int64))],
+                    [batch.column(0).take(pa.array(doc + first)), *map(pa.array, (piece.astype(np.int32), piece * most, length,
+                                           np.array(sums, np.int64)))],
                     ["doc_id", "piece", "start", "length", "ids_crc32"])
     return run
 

@@ -11,7 +11,8 @@ document's log odds then move by how far its section departs from the corpus.
 Defined results for odd input: a null or empty text has no evidence of its own
 and is rejected; a null site or section forms a group of its own; a table
 without labels of both kinds cannot be fitted and raises ``ValueError``; an
-empty document table gives an empty result.
+empty document table gives an empty result; rows without an id get no verdict
+that could be traced to them, and ``keep_good`` leaves them in.
 """
 
 from __future__ import annotations
@@ -90,7 +91,9 @@ def score_texts(docs: DataFrame, labels: DataFrame, keep: list[str], doc_id: str
     """``keep`` columns plus ``quality`` and ``toxicity``, each text judged by itself."""
     known = labels.where("quality is not null and toxic is not null").select(F.col("doc_id").alias(doc_id), "quality", "toxic")
     drawn = known.orderBy(F.xxhash64(doc_id), doc_id).limit(settings.fit_rows)
-    sample = materialize(describe(docs.join(drawn, doc_id), ["quality", "toxic"], text))
+    if docs.isEmpty():
+        return docs.select(*keep, F.lit(0.0).alias("quality"), F.lit(0.0).alias("toxicity"))
+    sample = materialize(describe(docs.select(doc_id, text).join(drawn, doc_id), ["quality", "toxic"], text))
     rows = describe(docs, keep, text)
     for label, name in (("quality", "quality"), ("toxic", "toxicity")):
         rows = _apply(fit(sample, label, settings), rows, name)
@@ -141,8 +144,8 @@ def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
 def keep_good(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """The documents worth keeping, with all their columns."""
-    good = judge(docs, labels, doc_id, **options).where("keep").select(doc_id)
-    return docs.join(good, doc_id, "left_semi").select(*docs.columns)
+    poor = judge(docs, labels, doc_id, **options).where(~F.coalesce("keep", F.lit(False))).select(doc_id)
+    return docs.join(poor, doc_id, "left_anti").select(*docs.columns)
 
 
 def good_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,8 @@ Exact copies of a document are represented by one of them, so a text that is
 copied a million times is sorted once.
 
 Defined results for odd input: null is an empty text; texts shorter than
-``LENGTH`` are kept whole; ids must be unique; an empty table stays empty.
+``LENGTH`` are kept whole; ids must be unique, and rows without one are compared
+with nothing and kept whole; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -226,7 +227,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     ``kept`` is binary, because a repeat may begin or end inside a character.
     """
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    every = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    texts = every.where("id IS NOT NULL")
     long_ones = texts.where(F.octet_length("text") >= LENGTH).select("id", F.sha2("text", 256).alias("digest"))
     groups = long_ones.groupBy("digest").agg(F.min("id").alias("first"), F.count("id").alias("n")).where("n > 1")
     copied = materialize(long_ones.join(groups, "digest").select("id", "first"))
@@ -239,7 +241,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     part = part.mapInArrow(_remove, "id long, n_spans long, kept binary")
     whole = copied.select("id", F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept"))
     changed = part.union(whole)
-    rest = texts.select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.col("text").cast("binary").alias("own"))
+    rest = every.select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.col("text").cast("binary").alias("own"))
     return rest.join(changed, "id", "left").select(
         F.col("id").alias(doc_id), "n_bytes", F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
         F.coalesce("kept", "own").alias("kept"))

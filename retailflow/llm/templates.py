@@ -15,9 +15,10 @@ that probably match leave their document; the exact join decides.  All steps
 are Spark expressions.
 
 Defined results for odd input: null and empty texts match nothing; an item
-shorter than one window counts as one window of all its words; repeated items
-are found each by their own id; an item all of whose words are placeholders is
-compared by its values as written.
+shorter than one window is found where it is a document's whole text, since so
+few words prove nothing inside a longer one; repeated items are found each by
+their own id; windows that hold nothing but placeholders, such as rows of
+numbers, are compared by their values as written.
 """
 
 from __future__ import annotations
@@ -87,7 +88,11 @@ def item_windows(items: DataFrame, item_id: str = "item_id", text: str = "text")
     Each comes once under its template's hash and once under that of every wording it has in the item (``exact``).
     """
     each = (_windows(items, item_id, text).select("key", "words", F.explode("windows").alias("w"))
-            .select(F.col("key").alias("item_id"), "w.window", "w.plain", "w.at", _slots("words", F.col("w.at")).alias("slots")))
+            .select(F.col("key").alias("item_id"), "w.window", "w.plain", "w.at", _slots("words", F.col("w.at")).alias("slots"),
+                    F.least(F.size("words"), F.lit(WINDOW)).alias("length")))
+    # A template of placeholders alone would meet any numbers; such a window is known by its values.
+    each = each.withColumn("bare", F.size("slots") == F.col("length")).withColumn(
+        "window", F.when(F.col("bare"), F.col("plain")).otherwise(F.col("window")))
     firsts = each.groupBy("item_id", "window").agg(
         F.min_by(F.struct("at", "slots"), "at").alias("first"), F.collect_set("plain").alias("plain"))
     sizes = firsts.groupBy("item_id").agg(F.count("window").alias("n_windows"))

@@ -12,8 +12,8 @@ reader finds slot ``s`` in shard ``s // shard_rows`` and can resume anywhere.
 
 Defined results for odd input: a null or empty text is one separator; the last
 sequence of a task's documents is filled up with separators and ``n_tokens``
-says how many ids count; an empty table has no sequences; repeated ids are
-separate documents.
+says how many ids count; an empty table has no sequences; repeated ids, and rows
+without an id, are separate documents.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ from retailflow.operators.keys import number_rows
 from retailflow.sources.tables import scratch_root, table_path
 
 
+NAMELESS = -(1 << 63)  # stands for the id of rows without one
+
+
 @dataclass(frozen=True)
 class Layout:
     """length: ids per sequence; shard_rows: sequences per shard; key: names the order."""
@@ -48,7 +51,7 @@ def _cut(path: str, length: int):
         rest, rest_docs = np.zeros(0, "<u2"), np.zeros(0, np.int64)
 
         def rows(ids: np.ndarray, docs: np.ndarray, used: int) -> pa.RecordBatch:
-            held = [pd.unique(d) for d in docs.reshape(-1, length)]
+            held = [[None if d == NAMELESS else d for d in pd.unique(row).tolist()] for row in docs.reshape(-1, length)]
             sizes = np.full(len(held), length)
             sizes[-1] = used
             return pa.RecordBatch.from_arrays(
@@ -57,7 +60,7 @@ def _cut(path: str, length: int):
                 ["doc_ids", "n_tokens", "packed"])
 
         for batch in batches:
-            names = batch.column(0).to_numpy(zero_copy_only=False)
+            names = batch.column(0).fill_null(NAMELESS).to_numpy(zero_copy_only=False)
             for first, ids, bounds in encoder.encode(batch.column(1)):
                 ids = np.concatenate([rest, ids.astype("<u2")])
                 docs = np.concatenate([rest_docs, np.repeat(names[first:first + len(bounds) - 1], np.diff(bounds))])

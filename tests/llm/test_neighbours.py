@@ -66,3 +66,9 @@ def test_components_of_a_long_chain(rows):
     links = rows([(i, i + 1) for i in range(40)] + [(101, 100), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in components.components(links).collect()}
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+
+
+def test_rows_without_an_id_stay(rows):
+    docs = rows([(None, "one two three four five six"), (None, "one two three four five six"), (1, "one two three four five six"),
+                 (2, "one two three four five six")], "doc_id long, text string")
+    assert sorted((r.doc_id or 0) for r in neighbours.keep_one_each(docs).collect()) == [0, 0, 1]

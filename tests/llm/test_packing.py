@@ -55,3 +55,9 @@ def test_packed_documents_read_back(spark, rows, plain):
     total = sum(map(len, docs_ids.values()))
     assert len(placed) <= total / 2048 + 3
     assert packing.pack_documents(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_are_packed(rows, plain):
+    docs = rows([(None, "a b"), (None, "c"), (5, None)], "doc_id long, text string")
+    got = packing.pack_documents(docs).collect()
+    assert sorted((r.doc_id or 0, r.length) for r in got) == sorted([(0, len(plain("a b"))), (0, len(plain("c"))), (5, 1)])

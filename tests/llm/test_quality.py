@@ -42,3 +42,8 @@ def test_odd_rows(rows):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(40))
     with pytest.raises(ValueError):
         quality.judge(docs, labels.limit(0))
+    clashing = docs.withColumns({"quality": F.lit("x"), "toxic": F.lit(1), "doc_id": F.expr("nullif(doc_id, 100)")})
+    kept = quality.keep_good(clashing, labels)
+    assert kept.columns == clashing.columns
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, *range(40)]  # the nameless row stays
+    assert quality.keep_good(docs.limit(0), labels).count() == 0 == quality.judge(docs.limit(0), labels).count()

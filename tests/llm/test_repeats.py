@@ -52,3 +52,9 @@ def test_multikey_quicksort_orders_like_bytes():
     rows[:, :14] = 1
     order = repeats.multikey_quicksort(rows)
     assert [bytes(r) for r in rows[order]] == sorted(bytes(r) for r in rows)
+
+
+def test_rows_without_an_id_are_kept_whole(rows):
+    docs = rows([(None, "ab" * 300), (None, "ab" * 300), (1, "xyz" * 100)], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.n_bytes, len(r.kept)) for r in repeats.remove_repeats(docs).collect()) == [
+        (0, 600, 600), (0, 600, 600), (1, 300, 0)]

@@ -39,6 +39,12 @@ def test_contradictory_values_discard_only_their_windows(rows):
     assert {(r.doc_id, r.item_id): r.share for r in found} == {(1, 1): 1.0, (2, 2): 16 / 18}
 
 
+def test_rows_of_numbers_are_compared_by_value(rows):
+    items = rows([(1, "2, 4, 6, 8, 10"), (2, "5 km 7 days 9 apples or more if they are left")], "item_id long, text string")
+    docs = rows([(1, "x 11 22 33 44 55 66 77"), (2, "so 2 4 6 8 10 it is"), (3, "1 km 2 days 3 apples or more if they are left")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in templates.find_leaks(docs, items).collect()) == [(2, 1), (3, 2)]
+
+
 def test_copies_in_another_case_are_found(rows):
     """A made-up question full of names, written in small letters and in capitals."""
     item = "yesterday Anna met Peter and Maria near Paris while John and Laura drove from Rome to Berlin with Thomas"

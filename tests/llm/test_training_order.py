@@ -29,3 +29,9 @@ def test_every_document_is_read_back(spark, rows, tmp_path):
     assert {d for r in stored for d in r.doc_ids} == set(range(len(texts)))
     assert training_order.read_from(spark, str(tmp_path / "out"), 21, layout).count() == len(stored) - 21
     assert training_order.write_in_training_order(docs.limit(0), str(tmp_path / "none"), layout).count() == 0
+
+
+def test_rows_without_an_id_are_stored(rows, tmp_path):
+    docs = rows([(None, "a b c"), (7, "d")], "doc_id long, text string").coalesce(1)
+    stored = training_order.write_in_training_order(docs, str(tmp_path / "out"), training_order.Layout(length=64)).collect()
+    assert [r.doc_ids for r in stored] == [[None, 7]]
