@@ -19,7 +19,7 @@ from retailflow.plans.common import (
 from retailflow.plans.curated import STAR_CTES, Star, StoredOnUse, write_curated
 from retailflow.sources import schemas
 from retailflow.sources.layout import (
-    in_parts, is_parted, part_folder, part_names, part_of, write_layer_table, written_parts)
+    KEY_PARTS, in_parts, is_parted, key_parts_for, part_folder, part_names, part_of, write_layer_table, written_parts)
 from retailflow.sources.tables import is_missing, conform, materialize, read_table, scratch_root, table_path, write_table
 
 STAGING_TABLES = ("stg_customers", "stg_orders", "stg_products", "stg_shipments", "stg_inventory",
@@ -60,6 +60,22 @@ class Snapshot:
             self._where = {r.table_name: r.folder for r in rows}
         return self._where
 
+    @property
+    def key_parts(self) -> int:
+        """Parts of tables stored by key, chosen by the full load for the size of its tables."""
+        return int(self._locations().get(KEY_PARTS_USED, KEY_PARTS))
+
+    def use_key_parts(self, number: int) -> None:
+        self._locations()[KEY_PARTS_USED] = str(number)
+
+    def parts_touched(self, name: str, *frames: DataFrame) -> set[str]:
+        """Parts of a table that hold any of the given rows (as few as months or key parts)."""
+        part = part_of(name, self.key_parts).alias("_part")
+        union = frames[0].select(part)
+        for df in frames[1:]:
+            union = union.unionByName(df.select(part))
+        return set(part_names(union))
+
     def folder(self, layer: str, name: str) -> str:
         return self._locations().get(f"{layer}/{name}", f"{self.root}/{layer}")
 
@@ -74,7 +90,7 @@ class Snapshot:
         tracked = self.parts(layer, name) if is_parted(name) else {}
         if not tracked:
             whole = read_table(self.spark, self.folder(layer, name), name, schema).select(*schema.fieldNames())
-            return whole if parts is None else whole.where(in_parts(name, parts))
+            return whole if parts is None else whole.where(in_parts(name, parts, self.key_parts))
         chosen = [f for p, f in tracked.items() if parts is None or p in parts]
         if not chosen:
             return self.spark.createDataFrame([], schema)
@@ -110,9 +126,9 @@ class Snapshot:
     def _store(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         if layer == "stg":
             return write_layer_table(conform(df, schemas.STG[name], schemas.STG_WIDTHS[name], name),
-                                     f"{self.root}/stg", name, schemas.STG[name])
+                                     f"{self.root}/stg", name, schemas.STG[name], self.key_parts)
         if layer in ("applied", "sums"):
-            return write_layer_table(df, f"{self.root}/{layer}", name, schema_of(layer, name))
+            return write_layer_table(df, f"{self.root}/{layer}", name, schema_of(layer, name), self.key_parts)
         return write_curated(df, f"{self.root}/curated", name)
 
     def _track(self, layer: str, name: str, inherited: dict[str, str]) -> None:
@@ -169,7 +185,8 @@ class Snapshot:
         return self.table(layer, name)
 
     def descend(self, prev: "Snapshot") -> None:
-        """Remember the full load behind ``prev``."""
+        """Remember the full load behind ``prev`` and store tables in the same parts."""
+        self.use_key_parts(prev.key_parts)
         self._locations()[FIRST_WAREHOUSES] = prev._locations()[FIRST_WAREHOUSES]
 
     def commit(self) -> None:
@@ -181,7 +198,8 @@ class Snapshot:
 
 FACT = "fact_order"
 FIRST_WAREHOUSES = "first/dim_warehouse"
-NEXT_FACT_KEY = "next/fact_order_key"  # the manifest holds a number here instead of a folder
+# The manifest holds numbers here instead of folders.
+NEXT_FACT_KEY, KEY_PARTS_USED = "next/fact_order_key", "number/key_parts"
 
 # Last applied change per key and feed: its sequence number and whether it was an INSERT.
 APPLIED_SCHEMA = T.StructType([T.StructField("_key", T.StringType()), T.StructField("_seq", T.LongType()),
@@ -202,7 +220,7 @@ def fresh_changes(prev: Snapshot, nxt: Snapshot, feed: str, changes: DataFrame)
     the winners again is harmless, so replaying a batch changes nothing.
     """
     won = materialize(winning_changes(changes, inc.feed_key(feed)))
-    parts = parts_touched(feed, won)
+    parts = prev.parts_touched(feed, won)
     before = prev.table("applied", feed, parts)
     joined = won.join(before.withColumnRenamed("_key", "_k0"), won["_key"] == F.col("_k0"), "left")
     newer = F.col("_k0").isNull() | (F.struct(F.col("cdc_seq"), F.col("cdc_action") == "INSERT")
@@ -220,10 +238,12 @@ def full_load(spark: SparkSession, root: str, snapshot_root: str) -> Snapshot:
     from retailflow.plans.curated import write_star_schema
     from retailflow.plans.staging import write_staging_layer
     snap = Snapshot(spark, snapshot_root)
-    stg = write_staging_layer(spark, root, f"{snapshot_root}/stg")
+    snap.use_key_parts(key_parts_for(Raw(spark, root).orders.count()))
+    stg = write_staging_layer(spark, root, f"{snapshot_root}/stg", snap.key_parts)
     write_star_schema(spark, stg, f"{snapshot_root}/curated")
     for feed in schemas.FEEDS:
-        write_layer_table(spark.createDataFrame([], APPLIED_SCHEMA), f"{snapshot_root}/applied", feed, APPLIED_SCHEMA)
+        write_layer_table(spark.createDataFrame([], APPLIED_SCHEMA), f"{snapshot_root}/applied", feed, APPLIED_SCHEMA,
+                          snap.key_parts)
     snap.record()
     snap.commit()
     return snap
@@ -252,22 +272,22 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
 
     # Orders: only the months holding a changed order's old or new rows are rewritten.
     new_orders = staging.stage_orders(winning_inserts(feeds["order_changes"], F.col("order_id")))
-    o_parts = parts_touched("stg_orders", order_keys.semi(prev.stg("stg_orders"), "order_id"), new_orders)
+    o_parts = prev.parts_touched("stg_orders", order_keys.semi(prev.stg("stg_orders"), "order_id"), new_orders)
     orders = nxt.put_parts("stg", "stg_orders", inc.merge_orders(prev.stg("stg_orders", o_parts),
                                                                   feeds["order_changes"]), prev, o_parts)
     # Shipments: months of changed shipments, of shipments of changed orders, and of new rows.
     prev_ships = prev.stg("stg_shipments")
     touched = ship_keys.semi(prev_ships, "shipment_id").unionByName(order_keys.semi(prev_ships, "order_id"))
     new_ships = staging.parse_shipments(winning_inserts(feeds["shipment_changes"], F.col("shipment_id")))
-    s_parts = parts_touched("stg_shipments", touched, new_ships)
+    s_parts = prev.parts_touched("stg_shipments", touched, new_ships)
     shipments = nxt.put_parts("stg", "stg_shipments", inc.merge_shipments(
         prev.stg("stg_shipments", s_parts), feeds["shipment_changes"], orders, order_keys), prev, s_parts)
     # Inventory and order lines are stored by a hash of their key, which tells the parts to rewrite.
-    i_parts = parts_touched("stg_inventory", feeds["inventory_changes"])
+    i_parts = prev.parts_touched("stg_inventory", feeds["inventory_changes"])
     inventory = nxt.put_parts("stg", "stg_inventory", inc.merge_inventory(
         prev.stg("stg_inventory", i_parts), feeds["inventory_changes"]), prev, i_parts)
     new_events = staging.stage_events(winning_inserts(feeds["event_changes"], event_key("raw")))
-    e_parts = parts_touched("stg_events", event_keys.semi(prev.stg("stg_events"), "event_id"), new_events)
+    e_parts = prev.parts_touched("stg_events", event_keys.semi(prev.stg("stg_events"), "event_id"), new_events)
     events = nxt.put_parts("stg", "stg_events", inc.merge_events(prev.stg("stg_events", e_parts),
                                                                   feeds["event_changes"]), prev, e_parts)
     changed_orders = write_table(named_orders, f"{out_root}/keys", "changed_orders")
@@ -283,7 +303,7 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
     product_set = KeySet.of(inc.affected_product_ids(changed_products, prev.stg("stg_inventory"),
                                                      feeds["inventory_changes"]).select(F.col("product_id").alias("_key")))
     # Order lines of changed orders are derived again; the others are unchanged.
-    l_parts = parts_touched("stg_order_items", order_set.keys.withColumnRenamed("_key", "order_id"))
+    l_parts = prev.parts_touched("stg_order_items", order_set.keys.withColumnRenamed("_key", "order_id"))
     kept_lines = order_set.anti(prev.stg("stg_order_items", l_parts), "order_id")
     new_lines = staging.stage_order_items(order_set.semi(orders, "order_id"), products)
     nxt.put_parts("stg", "stg_order_items", kept_lines.unionByName(new_lines), prev, l_parts)
@@ -309,29 +329,20 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
     rebuilt = materialize(inc.rebuilt_fact_rows(order_set, orders, shipments, events, products, dim_product,
                                                 dim_customer, dim_warehouse, prev.next_fact_key()))
     nxt.use_fact_keys(prev, rebuilt.count())
-    f_parts = parts_touched(FACT, order_set.semi(prev.fact(), "order_id"), rebuilt)
+    f_parts = prev.parts_touched(FACT, order_set.semi(prev.fact(), "order_id"), rebuilt)
     kept = order_set.anti(prev.fact(f_parts), "order_id")
     nxt.put_parts("curated", FACT, kept.unionByName(rebuilt), prev, f_parts)
     # Demand: the sums of the replaced fact rows go, those of the rebuilt ones come.
     removed = materialize(demand.daily_demand_of_fact(order_set.semi(prev.fact(f_parts), "order_id"),
                                                       prev.cur("dim_product"), prev.cur("dim_warehouse")))
     added = materialize(demand.daily_demand_of_fact(rebuilt, dim_product, dim_warehouse))
-    d_parts = parts_touched("daily_demand", removed, added)
+    d_parts = prev.parts_touched("daily_demand", removed, added)
     nxt.put_parts("sums", "daily_demand", demand.replace_sums(prev.sums("daily_demand", d_parts), removed, added),
                   prev, d_parts)
     nxt.commit()
     return nxt
 
 
-def parts_touched(name: str, *frames: DataFrame) -> set[str]:
-    """Parts of a table that hold any of the given rows (as few as months or key parts)."""
-    part = part_of(name).alias("_part")
-    union = frames[0].select(part)
-    for df in frames[1:]:
-        union = union.unionByName(df.select(part))
-    return set(part_names(union))
-
-
 def _refreshed_counts(snap: Snapshot) -> DataFrame:
     return row_counts({"stg_orders": snap.stg("stg_orders"), "stg_shipments": snap.stg("stg_shipments"),
                        "stg_inventory": snap.stg("stg_inventory"), "stg_events": snap.stg("stg_events"),

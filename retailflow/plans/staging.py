@@ -9,7 +9,7 @@ from retailflow.plans.common import (
     STG_CUSTOMERS_CTE, STG_EVENTS_CTE, STG_INVENTORY_CTE, STG_ORDER_ITEMS_CTE, STG_ORDERS_CTE,
     STG_PRODUCTS_CTE, STG_SHIPMENTS_CTE, Raw)
 from retailflow.sources import schemas
-from retailflow.sources.layout import write_layer_table
+from retailflow.sources.layout import KEY_PARTS, write_layer_table
 from retailflow.sources.tables import conform, scratch_root
 
 # Entities of the raw-against-staged count report: (label, raw table, staged table).
@@ -29,13 +29,14 @@ def _order_items(raw: Raw) -> DataFrame:
     return staging.stage_order_items(staging.stage_orders(raw.orders), staging.stage_products(raw.products))
 
 
-def store(df: DataFrame, name: str, stg_root: str | None = None) -> DataFrame:
+def store(df: DataFrame, name: str, stg_root: str | None = None, key_parts: int = KEY_PARTS) -> DataFrame:
     """Write one staging table under a root, replacing what it held, and return the stored rows.
 
     Without a root the table goes to a new folder in the checkpoint folder.
     """
     shaped = conform(df, schemas.STG[name], schemas.STG_WIDTHS[name], name)
-    return write_layer_table(shaped, stg_root or scratch_root(df.sparkSession, "staging"), name, schemas.STG[name])
+    return write_layer_table(shaped, stg_root or scratch_root(df.sparkSession, "staging"), name, schemas.STG[name],
+                             key_parts)
 
 
 def stage_customers(spark: SparkSession, root: str, stg_root: str | None = None) -> DataFrame:
@@ -91,7 +92,7 @@ def staged_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def write_staging_layer(spark: SparkSession, root: str, stg_root: str) -> dict[str, DataFrame]:
+def write_staging_layer(spark: SparkSession, root: str, stg_root: str, key_parts: int = KEY_PARTS) -> dict[str, DataFrame]:
     """Full load: clean every raw table under ``root`` into ``stg_root``.
 
     Orders are written before shipments (shipments are flagged against the
@@ -104,7 +105,7 @@ def write_staging_layer(spark: SparkSession, root: str, stg_root: str) -> dict[s
     out: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        out[name] = store(df, name, stg_root)
+        out[name] = store(df, name, stg_root, key_parts)
         return out[name]
 
     put("stg_customers", staging.stage_customers(raw.customers))

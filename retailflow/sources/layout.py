@@ -2,9 +2,10 @@
 
 Orders, shipments, events and the fact are written partitioned by a yyyymm
 month of their main date; readers that filter on that date prune whole folders.
-Order lines, inventory and the record of applied changes have no date, so they
-are partitioned by a hash of their key.  An incremental batch rewrites only the
-parts its changes touch.  The part is a folder name, not a column of the
+Order lines, inventory, daily demand and the record of applied changes have no
+such date, so they are partitioned by a hash of their key, into more parts the
+larger the tables are.  An incremental batch rewrites only the parts its changes
+touch.  The part is a folder name, not a column of the
 declared schema.
 """
 
@@ -26,23 +27,28 @@ def _yyyymm(c: Column) -> Column:
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
-KEY_PARTS = 32
+# Parts of a table stored by key: at least so many, and one for so many rows.
+KEY_PARTS, ROWS_PER_PART = 32, 4_000_000
 
 
-def _by_key(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(KEY_PARTS)).cast("int")
+def key_parts_for(rows: int) -> int:
+    return max(KEY_PARTS, -(-rows // ROWS_PER_PART))
+
+
+def _by_key(key: str):
+    return lambda key_parts: F.pmod(F.xxhash64(key), F.lit(key_parts)).cast("int")
 
 
 # The part each row of a stored table belongs to.
 PARTED = {
-    "fact_order": lambda: F.floor(F.col("order_date_key") / 100).cast("int"),
-    "stg_orders": lambda: _yyyymm(F.col("order_date")),
-    "stg_shipments": lambda: _yyyymm(F.col("shipment_date")),
-    "stg_events": lambda: _yyyymm(F.col("event_timestamp")),
-    "stg_order_items": lambda: _by_key("order_id"),
-    "stg_inventory": lambda: _by_key("inventory_id"),
-    "daily_demand": lambda: _by_key("product_id"),
-    **{feed: lambda: _by_key("_key") for feed in FEEDS},
+    "fact_order": lambda _: F.floor(F.col("order_date_key") / 100).cast("int"),
+    "stg_orders": lambda _: _yyyymm(F.col("order_date")),
+    "stg_shipments": lambda _: _yyyymm(F.col("shipment_date")),
+    "stg_events": lambda _: _yyyymm(F.col("event_timestamp")),
+    "stg_order_items": _by_key("order_id"),
+    "stg_inventory": _by_key("inventory_id"),
+    "daily_demand": _by_key("product_id"),
+    **{feed: _by_key("_key") for feed in FEEDS},
 }
 
 
@@ -50,23 +56,23 @@ def is_parted(name: str) -> bool:
     return name in PARTED
 
 
-def part_of(name: str) -> Column:
-    return PARTED[name]()
+def part_of(name: str, key_parts: int = KEY_PARTS) -> Column:
+    return PARTED[name](key_parts)
 
 
-def write_layer_table(df: DataFrame, root: str, name: str, schema: T.StructType) -> DataFrame:
+def write_layer_table(df: DataFrame, root: str, name: str, schema: T.StructType, key_parts: int = KEY_PARTS) -> DataFrame:
     """Write a layer table (in parts when it has them) and read it back."""
     if not is_parted(name):
         return write_table(df, root, name)
     path = table_path(root, name)
     # Rows are regrouped by part first; otherwise every task writes a file for every part.
-    (df.withColumn(PART_COLUMN, part_of(name)).hint("rebalance", PART_COLUMN)
+    (df.withColumn(PART_COLUMN, part_of(name, key_parts)).hint("rebalance", PART_COLUMN)
      .write.mode("overwrite").partitionBy(PART_COLUMN).parquet(path))
     return df.sparkSession.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def part_names(parts: DataFrame) -> list[str]:
-    """Distinct values of a one-column frame of parts, as folder names; as few as months or ``KEY_PARTS``."""
+    """Distinct values of a one-column frame of parts, as folder names; as few as months or key parts."""
     return [NULL_PART if r[0] is None else str(r[0]) for r in parts.distinct().collect()]
 
 
@@ -79,8 +85,8 @@ def part_folder(root: str, name: str, part: str) -> str:
     return f"{table_path(root, name)}/{PART_COLUMN}={part}"
 
 
-def in_parts(name: str, parts) -> Column:
+def in_parts(name: str, parts, key_parts: int = KEY_PARTS) -> Column:
     """Rows of a table whose part is one of ``parts`` (folder names)."""
     numbers = [int(p) for p in parts if p != NULL_PART]
-    part = part_of(name)
+    part = part_of(name, key_parts)
     return part.isin(numbers) | (part.isNull() & F.lit(NULL_PART in parts))

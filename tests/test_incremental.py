@@ -5,7 +5,7 @@ from retailflow.operators import demand, star
 from retailflow.operators import incremental as inc
 from retailflow.plans import incremental as plans
 from retailflow.plans.curated import Star
-from retailflow.sources import schemas
+from retailflow.sources import layout, schemas
 from tests.oracle import assert_same, duck, rows_of_spark
 
 
@@ -98,13 +98,19 @@ def _demand_of_fact(snap):
     return demand.product_demand(daily, star.CALENDAR_START, star.CALENDAR_DAYS)
 
 
-def test_apply_change_batch_and_replay(spark, odd):
+def test_larger_tables_are_stored_in_more_parts():
+    assert [layout.key_parts_for(n) for n in (0, 10 ** 8, 10 ** 9)] == [32, 32, 250]
+
+
+def test_apply_change_batch_and_replay(spark, odd, monkeypatch):
     from retailflow.sources.tables import scratch_root
+    monkeypatch.setattr(layout, "ROWS_PER_PART", 100)  # more parts than the least number
     work = scratch_root(spark, "test-batch")
     base = plans.full_load(spark, odd, f"{work}/v0")
     feeds = plans.read_feeds(spark, odd)
     one = plans.apply_changes_to_snapshot(spark, base, feeds, f"{work}/v1")
     assert_same(plans._refreshed_counts(one), duck(odd), plans.APPLY_CHANGE_BATCH_SQL)
+    assert one.key_parts == base.key_parts > 32 and len(one.parts("stg", "stg_order_items")) > 32
     assert_same(one.product_demand(), duck(odd), plans.REFRESH_PRODUCT_DEMAND_SQL)
     counted = inc.warehouse_uses(one.stg("stg_shipments"), one.stg("stg_inventory"))
     assert set(map(tuple, one.sums("warehouse_uses").collect())) == set(map(tuple, counted.collect()))
