@@ -19,6 +19,8 @@ DAILY_KEY = ("product_id", "warehouse_id", "order_date")
 DAILY_SUMS = ("quantity", "quantities", "lines")
 # Months of history that a monthly forecast learns from.
 HISTORY_MONTHS = 2
+# Purchases cover the demand of so many consecutive days, in all but one in twenty such spans.
+PURCHASE_DAYS, UNCOVERED = 30, 0.05
 
 
 def _copies(table: DataFrame, key: str) -> DataFrame:
@@ -77,6 +79,33 @@ def product_demand(daily: DataFrame, first_day: str, days: int) -> DataFrame:
         F.sum("lines").alias("order_line_count"), F.max(F.when(in_calendar, F.col("order_date"))).alias("last_order_date"))
 
 
+def purchase_quantities(lines: DataFrame, stg_orders: DataFrame, stg_inventory: DataFrame, first_day: str, days: int) -> DataFrame:
+    """How much of each product to order so that stock covers a month's demand at a 95% service level.
+
+    Demand is summed over every span of ``PURCHASE_DAYS`` days within the
+    calendar, and the quantity that covers all but the highest twentieth of the
+    spans is required.  Spans without orders count as zero.
+    """
+    spans = days - PURCHASE_DAYS + 1
+    # An order's lines follow from its id, so repeated order rows repeat them, each on its own date.
+    derived = lines.select("order_item_id", "order_id", "product_id", "quantity").distinct()
+    dated = derived.join(stg_orders.select("order_id", F.datediff("order_date", F.lit(first_day).cast("date")).alias("day")), "order_id")
+    daily = (dated.where(F.col("day").between(0, days - 1)).groupBy("product_id", "day").agg(F.sum("quantity").alias("quantity"))
+             .where("quantity > 0"))
+    starts = F.sequence(F.greatest(F.lit(0), F.col("day") - PURCHASE_DAYS + 1), F.least(F.lit(spans - 1), F.col("day")))
+    in_spans = (daily.select("product_id", "quantity", F.explode(starts).alias("start"))
+                .groupBy("product_id", "start").agg(F.sum("quantity").alias("quantity")))
+    # At most one value per span: the first that may not be exceeded comes after those left uncovered.
+    highest = F.sort_array(F.collect_list("quantity"), asc=False)
+    required = in_spans.groupBy("product_id").agg(F.get(highest, F.lit(int(spans * UNCOVERED))).alias("required"))
+    stock = stg_inventory.groupBy("product_id").agg(F.sum("stock_quantity").alias("stock"))
+    products = derived.select("product_id").unionByName(stg_inventory.select("product_id")).where("product_id IS NOT NULL").distinct()
+    required_, stock_ = (F.coalesce(c, F.lit(0)) for c in ("required", "stock"))
+    return products.join(required, "product_id", "left").join(stock, "product_id", "left").select(
+        "product_id", required_.alias("required_quantity"), stock_.alias("stock_quantity"),
+        F.greatest(required_ - stock_, F.lit(0)).alias("order_quantity"))
+
+
 def month_after(day: dt.date) -> dt.date:
     return (day.replace(day=1) + dt.timedelta(days=31)).replace(day=1)
 

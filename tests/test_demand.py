@@ -63,3 +63,9 @@ def test_sums_of_staging_equal_those_of_the_fact(spark, odd):
     built = Star.from_raw(spark, odd)
     of_fact = demand.daily_demand_of_fact(built.fact_order, built.dim_product, built.dim_warehouse)
     assert sorted(rows_of_spark(of_fact), key=repr) == sorted(rows_of_spark(built.daily_demand), key=repr)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_purchases_match_reference_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(insights.purchase_quantities(spark, folder), duck(folder), insights.PURCHASE_QUANTITIES_SQL)
