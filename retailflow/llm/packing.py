@@ -8,7 +8,8 @@ dimension, and opens a new one if none has room.
 
 Pieces are dealt by hash into tasks of a bounded number of pieces, each packed
 by itself.  A task of tens of thousands of pieces leaves at most a few sequences
-partly filled, so dealing costs next to nothing.
+partly filled, so dealing costs next to nothing.  Only lengths are dealt; the
+token ids join their pieces once every place is known.
 
 Defined results for odd input: a null or empty text is one separator token;
 longer documents are cut into full pieces and a rest; an empty table packs into
@@ -17,7 +18,6 @@ nothing; repeated ids, and rows without an id, are packed as separate documents.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -57,20 +57,23 @@ def _cut(path: str, most: int):
                 doc = np.repeat(np.arange(len(sizes)), pieces)
                 piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 length = np.minimum(sizes[doc] - piece * most, most)
-                raw = memoryview(tokens.astype("<u4").tobytes())
+                raw = tokens.astype("<u4").tobytes()
                 at = (bounds[doc] + piece * most) * 4
-                sums = [zlib.crc32(raw[a:a + 4 * n]) for a, n in zip(at.tolist(), length.tolist())]
+                ids = [raw[a:a + 4 * n] for a, n in zip(at.tolist(), length.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(doc + first)), *map(pa.array, (piece.astype(np.int32), piece * most, length,
-                                           np.array(sums, np.int64)))],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    [batch.column(0).take(pa.array(doc + first)), *map(pa.array, (piece.astype(np.int32), piece * most, length)),
+                     pa.array(ids, pa.binary())],
+                    ["doc_id", "piece", "start", "length", "ids"])
     return run
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, most: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Pieces of at most ``most`` tokens of every document, each document ended by a separator."""
+    """Pieces of at most ``most`` tokens of every document, each document ended by a separator.
+
+    ``ids`` holds a piece's token ids, little-endian and 32 bits each.
+    """
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        _cut(tokenizer, most), "doc_id long, piece int, start long, length long, ids_crc32 long")
+        _cut(tokenizer, most), "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:
@@ -128,11 +131,16 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), task_rows: int = 40
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: Capacity = Capacity(), **columns) -> DataFrame:
-    """Every piece of every document with its sequence and its place there."""
+    """Every piece of every document: its token ids, their checksum, its sequence and its place there."""
     path = tokenizer or tokenizer_path()
-    return pack(materialize(cut_documents(docs, path, capacity.tokens, **columns)), capacity)
+    pieces = materialize(cut_documents(docs, path, capacity.tokens, **columns)
+                         .withColumn("_row", F.monotonically_increasing_id()))
+    placed = materialize(pack(pieces.drop("ids"), capacity))
+    # Places are small beside the ids: they are hashed, so that the ids need no sorting.
+    whole = pieces.select("_row", "ids").join(placed.hint("shuffle_hash"), "_row")
+    return whole.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(spark.read.parquet(table_path(root, "documents")))
+    """All documents packed into sequences of 2048 tokens; each piece's ids are given by their checksum."""
+    return pack_documents(spark.read.parquet(table_path(root, "documents"))).drop("ids")

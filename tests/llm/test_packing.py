@@ -61,3 +61,14 @@ def test_rows_without_an_id_are_packed(rows, plain):
     docs = rows([(None, "a b"), (None, "c"), (5, None)], "doc_id long, text string")
     got = packing.pack_documents(docs).collect()
     assert sorted((r.doc_id or 0, r.length) for r in got) == sorted([(0, len(plain("a b"))), (0, len(plain("c"))), (5, 1)])
+
+
+def test_sequences_hold_their_token_ids(rows, plain):
+    docs = rows([*enumerate(TEXTS), (None, "a b"), (1, "again")], "doc_id long, text string")
+    got = packing.pack_documents(docs).collect()
+    sequences = defaultdict(dict)
+    for r in got:
+        sequences[r.sequence_id][r.offset] = np.frombuffer(r.ids, "<u4").tolist()
+    stream = [i for places in sequences.values() for _, ids in sorted(places.items()) for i in ids]
+    assert sorted(stream) == sorted(i for t in [*TEXTS, "a b", "again"] for i in plain(t))
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in got)
