@@ -53,9 +53,12 @@ def presence(sources: Sequence[Source]) -> DataFrame:
             entries.append(F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"), F.lit(s.name).alias("source"),
                                     day.alias("day"), *counted))
         rows.append(s.table.select(F.inline(F.array(*entries))))
+    of = lambda s: F.col("source") == s.name
+    if not any(s.day for s in sources):  # without days one count per key is enough, and tasks hold half as much
+        return union_all(rows).groupBy("kind", "key").agg(
+            *[F.count_if(of(s)).alias(s.name) for s in sources], *[F.sum(c).alias(c) for c in conditions])
     by_day = union_all(rows).groupBy("kind", "key", "source", "day").agg(
         F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in conditions])
-    of = lambda s: F.col("source") == s.name
     dated = F.struct("day", "rows")
     return by_day.groupBy("kind", "key").agg(
         *[F.sum(F.when(of(s), F.col("rows")).otherwise(0)).alias(s.name) for s in sources],

@@ -52,3 +52,7 @@ def test_one_scan_per_table(spark, tiny):
                   (profiles.counted_values(tables, profiles.NUMERIC_COLUMNS), 3)):
         scanned = [line for line in plan_of(df).splitlines() if line.startswith("Location: InMemoryFileIndex")]
         assert len(scanned) == len(set(scanned)) == n
+
+
+def test_landed_keys_are_counted_in_one_shuffle(spark, tiny):
+    assert plan_of(quality.landing_audit(spark, tiny)).count("hashpartitioning(kind") == 1
