@@ -116,11 +116,11 @@ class Star:
         return star.inventory_reconciliation(self.product_demand(), self.stg["stg_inventory"])
 
 
-def write_curated(df: DataFrame, root: str, name: str) -> DataFrame:
+def write_curated(df: DataFrame, root: str, name: str, regroup: bool = True) -> DataFrame:
     """Conform a curated table to its declared schema and store it (the fact by order month)."""
     schema = schemas.CURATED[name]
     shaped = conform(df, schema, schemas.CURATED_WIDTHS.get(name), name)
-    return write_layer_table(shaped, root, name, schema)
+    return write_layer_table(shaped, root, name, schema, regroup=regroup)
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +152,7 @@ def latest_event(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_order(spark: SparkSession, root: str) -> DataFrame:
-    return write_curated(Star.from_raw(spark, root).fact_order, scratch_root(spark, "curated"), "fact_order")
+    return write_curated(Star.from_raw(spark, root).fact_order, scratch_root(spark, "curated"), "fact_order", regroup=False)
 
 
 def product_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -187,7 +187,7 @@ def write_star_schema(spark: SparkSession, stg: dict[str, DataFrame], curated_ro
     for name in ("dim_customer", "dim_date", "dim_product", "dim_warehouse"):
         out[name] = write_curated(getattr(built, name), curated_root, name)
     stored = Star(spark, stg, dimensions=out)
-    out["fact_order"] = write_curated(stored.fact_order, curated_root, "fact_order")
+    out["fact_order"] = write_curated(stored.fact_order, curated_root, "fact_order", regroup=False)
     return out
 
 

@@ -473,7 +473,7 @@ def refresh_fact(spark: SparkSession, root: str) -> DataFrame:
     dim_warehouse = inc.upsert_dim_warehouse(before.dim_warehouse, merged["stg_shipments"], merged["stg_inventory"])
     out = inc.refresh_fact(fact, order_set, merged["stg_orders"], merged["stg_shipments"], merged["stg_events"],
                            products, before.dim_product, before.dim_customer, dim_warehouse)
-    stored = write_curated(out, scratch_root(spark, "curated"), "fact_order")
+    stored = write_curated(out, scratch_root(spark, "curated"), "fact_order", regroup=False)
     return stored.select(*schemas.FACT_NATURAL_COLUMNS)
 
 

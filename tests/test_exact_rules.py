@@ -93,6 +93,14 @@ def test_months_are_written_in_few_files(spark, tmp_path):
     assert len(list(tmp_path.glob("stg_orders.parquet/part=*/*.parquet"))) == 3
 
 
+def test_a_full_load_does_not_shuffle_rows_into_parts(spark, tmp_path):
+    rows = spark.range(0, 2000, 1, 4).selectExpr(
+        "cast(id as string) order_id", "'C' customer_id", "date_add(date'2025-01-01', cast(id % 90 as int)) order_date",
+        "'PLACED' order_status", "cast(1 as decimal(10,2)) total_amount", "'card' payment_method", "'WEB' channel")
+    assert jobs.store(rows, "stg_orders", str(tmp_path)).count() == 2000
+    assert len(list(tmp_path.glob("stg_orders.parquet/part=*/*.parquet"))) == 4 * 3  # each task wrote its own rows
+
+
 def test_a_broken_manifest_is_an_error(spark, tmp_path):
     assert Snapshot(spark, str(tmp_path / "new")).parts("stg", "stg_orders") == {}
     (tmp_path / "_manifest").mkdir()
