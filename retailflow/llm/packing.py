@@ -135,10 +135,10 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: Capa
     path = tokenizer or tokenizer_path()
     pieces = materialize(cut_documents(docs, path, capacity.tokens, **columns)
                          .withColumn("_row", F.monotonically_increasing_id()))
-    placed = materialize(pack(pieces.drop("ids"), capacity))
+    placed = materialize(pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity))
     # Places are small beside the ids: they are hashed, so that the ids need no sorting.
     whole = pieces.select("_row", "ids").join(placed.hint("shuffle_hash"), "_row")
-    return whole.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
+    return whole.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
