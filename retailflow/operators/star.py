@@ -115,10 +115,14 @@ def dim_warehouse(stg_shipments: DataFrame, stg_inventory: DataFrame) -> DataFra
     return number_rows(rows, "dim_warehouse_key").select("dim_warehouse_key", *rows.columns)
 
 
-def _first_by(df: DataFrame, key: str, order: list[Column], columns: list[str]) -> DataFrame:
-    """The row that sorts first within each key, by the ``order`` columns then all columns."""
-    packed = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order)],
-                      *[F.col(c).alias(c) for c in columns])
+def _first_by(df: DataFrame, key: str, order: list[Column | str], columns: list[str]) -> DataFrame:
+    """The row that sorts first within each key, by the ``order`` then all columns.
+
+    Columns named in ``order`` are held once, and the key is not held again.
+    """
+    named = {key, *[c for c in order if isinstance(c, str)]}
+    rest = [c for c in columns if c not in named]
+    packed = F.struct(*[F.col(c) if isinstance(c, str) else c.alias(f"_o{i}") for i, c in enumerate(order)], *rest)
     return df.groupBy(key).agg(F.min(packed).alias("_first")).select(
         key, *[F.col(f"_first.{c}").alias(c) for c in columns if c != key])
 
@@ -126,8 +130,8 @@ def _first_by(df: DataFrame, key: str, order: list[Column], columns: list[str])
 def best_shipment(stg_shipments: DataFrame) -> DataFrame:
     """One shipment per order id (NULL one group): valid first, then earliest
     shipment date (NULL last), then smallest shipment id (NULL last)."""
-    order = [~F.col("is_valid"), F.col("shipment_date").isNull(), F.col("shipment_date"),
-             F.col("shipment_id").isNull(), F.col("shipment_id")]
+    order = [~F.col("is_valid"), F.col("shipment_date").isNull(), "shipment_date",
+             F.col("shipment_id").isNull(), "shipment_id"]
     cols = stg_shipments.columns
     picked = _first_by(stg_shipments, "order_id", order, cols)
     return picked.select(*cols)
@@ -143,7 +147,7 @@ def _ntz_micros(ts: Column) -> Column:
 
 def latest_event(stg_events: DataFrame) -> DataFrame:
     """Each order's newest event; among equal timestamps the smallest event id."""
-    order = [-_ntz_micros(F.col("event_timestamp")), F.col("event_id")]
+    order = [-_ntz_micros(F.col("event_timestamp")), "event_id"]
     cols = ["order_id", "event_id", "event_type", "event_status", "event_timestamp"]
     return _first_by(stg_events, "order_id", order, cols).select(*cols)
 
@@ -152,13 +156,19 @@ def fact_rows(lines: DataFrame, stg_orders: DataFrame, products: DataFrame, cust
               best: DataFrame, warehouses: DataFrame, latest: DataFrame) -> DataFrame:
     """Order-line fact rows without their key.
 
-    The order-id joins come first so they share one partitioning; the
-    dimension lookups follow.  Every lookup is a left join that multiplies on
+    Each table looks up its own dimension first, while its rows are few and
+    narrow; the joins by order id then share one partitioning, and no finished
+    fact row is shuffled.  Every lookup is a left join that multiplies on
     repeated ids, as an equality lookup does.
     """
-    orders = stg_orders.select("order_id", "customer_id", "order_date", "order_status",
-                               F.col("total_amount").alias("order_total"), "payment_method", "channel")
-    ship = best.select("order_id", "warehouse_id", "shipment_date", "delivery_date", "shipment_status",
+    lines = (lines.join(products.select("product_id", F.col("dim_product_key").alias("product_key")), "product_id", "left")
+             .drop("product_id"))
+    orders = (stg_orders.select("order_id", "customer_id", "order_date", "order_status",
+                                F.col("total_amount").alias("order_total"), "payment_method", "channel")
+              .join(customers.select("customer_id", F.col("dim_customer_key").alias("customer_key")), "customer_id", "left")
+              .drop("customer_id"))
+    best = best.join(warehouses.select("warehouse_id", F.col("dim_warehouse_key").alias("warehouse_key")), "warehouse_id", "left")
+    ship = best.select("order_id", "warehouse_key", "shipment_date", "delivery_date", "shipment_status",
                        F.col("is_valid").alias("is_valid_shipment"),
                        F.col("rejection_reason").alias("shipment_dq_reason"))
     events = latest.select("order_id", F.col("event_type").alias("latest_event_type"),
@@ -166,11 +176,6 @@ def fact_rows(lines: DataFrame, stg_orders: DataFrame, products: DataFrame, cust
     f = (lines.join(orders, "order_id")
          .join(ship, "order_id", "left")
          .join(events, "order_id", "left"))
-    f = f.join(products.select("product_id", F.col("dim_product_key").alias("product_key")), "product_id", "left")
-    f = f.join(customers.select("customer_id", F.col("dim_customer_key").alias("customer_key")),
-               "customer_id", "left")
-    f = f.join(warehouses.select("warehouse_id", F.col("dim_warehouse_key").alias("warehouse_key")),
-               "warehouse_id", "left")
     status = F.col("shipment_status")
     return f.select(
         "order_item_id", "order_id", "product_key", "customer_key",

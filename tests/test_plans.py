@@ -4,7 +4,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from retailflow.operators import star
 from retailflow.plans import curated, incremental, insights, profiles, quality, staging
 
 JOBS = [staging.stage_shipments, staging.stage_order_items, quality.anomaly_report, quality.event_before_order,
@@ -56,3 +58,15 @@ def test_one_scan_per_table(spark, tiny):
 
 def test_landed_keys_are_counted_in_one_shuffle(spark, tiny):
     assert plan_of(quality.landing_audit(spark, tiny)).count("hashpartitioning(kind") == 1
+
+
+def test_finished_fact_rows_are_not_shuffled(spark, tiny, monkeypatch):
+    """Only lines, orders, shipments and events travel; dimensions are looked up before the rows are joined."""
+    monkeypatch.setattr(star, "number_rows", lambda rows, column, start=1: rows.withColumn(column, F.lit(start)))
+    built = curated.Star.from_raw(spark, tiny)
+    with_keys = lambda table, key: table.withColumn(key, F.lit(1)).hint("merge")  # as large dimensions are joined
+    built.__dict__.update(dim_product=with_keys(built.stg["stg_products"], "dim_product_key"),
+                          dim_customer=with_keys(built.stg["stg_customers"], "dim_customer_key"))
+    plan = plan_of(built.fact_order)
+    wide = [line for line in plan.split("\n\n") if "Exchange" in line and "order_item_id" in line and "order_status" in line]
+    assert "hashpartitioning(customer_id" in plan and wide == []
