@@ -15,14 +15,18 @@ merged raw table, and applying the same changes twice changes nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.events import event_key
+from retailflow.sources.tables import materialize
 
 CDC = ("cdc_action", "cdc_is_update", "cdc_seq")
 INSERT, DELETE = "INSERT", "DELETE"
+# Up to so many keys are compared with a table directly; more get a bit table first, of at most so many bits.
+FEW_KEYS, BITS_PER_KEY, MOST_BITS = 100_000, 16, 2 ** 26
 
 
 def _key(changes: DataFrame, key) -> Column:
@@ -68,6 +72,49 @@ def restrict(df: DataFrame, keys: DataFrame, df_key: str, how: str, key_col: str
     return df.join(keys, df[df_key] == keys[key_col], how).select(*[df[c] for c in df.columns])
 
 
+@dataclass
+class KeySet:
+    """A stored one-column set of keys (column ``_key``), to pick a table's rows with or without one of them.
+
+    A large set also has a bit table: each key sets one bit, chosen by its hash.
+    Every task gets that table and finds rows that surely have none of the keys,
+    so only the remaining rows are shuffled to meet the keys themselves.  The bit
+    table's size is bounded; with too many keys it only finds fewer such rows.
+    """
+    keys: DataFrame
+    bits: DataFrame | None = None
+    size: int = 0
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> "KeySet":
+        stored = materialize(keys)
+        count = stored.count()
+        if count <= FEW_KEYS:
+            return cls(stored)
+        size = min(MOST_BITS, BITS_PER_KEY * count)
+        place = F.pmod(F.xxhash64("_key"), F.lit(size))
+        bits = (stored.select(place.alias("_place")).groupBy(F.expr("_place div 64").alias("_word"))
+                .agg(F.expr("bit_or(shiftleft(1L, cast(_place % 64 as int)))").alias("_bits")))
+        return cls(stored, materialize(bits), size)
+
+    def _split(self, df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+        """Rows that may have one of the keys, and those that surely have none."""
+        placed = df.withColumn("_place", F.pmod(F.xxhash64(column), F.lit(self.size)))
+        marked = placed.join(F.broadcast(self.bits), F.expr("_place div 64 = _word"), "left")
+        possible = F.expr("coalesce(shiftright(_bits, cast(_place % 64 as int)) & 1, 0) = 1")
+        return marked.where(possible).select(*df.columns), marked.where(~possible).select(*df.columns)
+
+    def semi(self, df: DataFrame, column: str) -> DataFrame:
+        possible = df if self.bits is None else self._split(df, column)[0]
+        return restrict(possible, self.keys, column, "left_semi")
+
+    def anti(self, df: DataFrame, column: str) -> DataFrame:
+        if self.bits is None:
+            return restrict(df, self.keys, column, "left_anti")
+        possible, without = self._split(df, column)
+        return without.unionByName(restrict(possible, self.keys, column, "left_anti"))
+
+
 def merge_raw(raw: DataFrame, changes: DataFrame, key: Column) -> DataFrame:
     """The raw table after the changes: unchanged keys' rows plus winning INSERT rows."""
     keys = changed_keys(changes, key)
@@ -76,15 +123,16 @@ def merge_raw(raw: DataFrame, changes: DataFrame, key: Column) -> DataFrame:
 
 
 def apply_changes(staged: DataFrame, changes: DataFrame, change_key_col: Column, staged_key: str,
-                  clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                  clean: Callable[[DataFrame], DataFrame], place: Callable[[DataFrame], DataFrame] = lambda new: new
+                  ) -> DataFrame:
     """New staged table: the old one without changed keys, plus cleaned winning INSERT rows.
 
     ``clean`` is the full-load cleaning function of the table, so an INSERT
     that fails cleaning leaves no row, exactly as a full rebuild would.
+    ``place`` may distribute the new rows for the write that follows.
     """
-    keys = changed_keys(changes, change_key_col)
-    kept = restrict(staged, keys, staged_key, "left_anti")
-    return kept.unionByName(clean(winning_inserts(changes, change_key_col)))
+    kept = KeySet.of(changed_keys(changes, change_key_col)).anti(staged, staged_key)
+    return kept.unionByName(place(clean(winning_inserts(changes, change_key_col))))
 
 
 def change_feed(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -29,8 +29,8 @@ def _copies(table: DataFrame, key: str) -> DataFrame:
             .where("_copies > 1"))
 
 
-def _daily(rows: DataFrame, copies: Column) -> DataFrame:
-    return rows.groupBy(*DAILY_KEY).agg(
+def _daily(rows: DataFrame, copies: Column, *also: str) -> DataFrame:
+    return rows.groupBy(*also, *DAILY_KEY).agg(
         F.coalesce(F.sum(F.col("quantity") * copies), F.lit(0)).alias("quantity"),
         F.coalesce(F.sum(F.when(F.col("quantity").isNotNull(), copies)), F.lit(0)).alias("quantities"),
         F.sum(copies).alias("lines"))
@@ -54,13 +54,17 @@ def daily_demand(lines: DataFrame, stg_orders: DataFrame, stg_products: DataFram
 
 
 def daily_demand_of_fact(fact: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Daily sums over rows of the fact."""
+    """Daily sums over rows of the fact.
+
+    They are taken per key of the product dimension, since the lookup has
+    brought those rows together, so a product with several keys has several rows.
+    """
     p = products.select(F.col("dim_product_key").alias("product_key"), "product_id")
     w = warehouses.select(F.col("dim_warehouse_key").alias("warehouse_key"), "warehouse_id")
     rows = (fact.select("product_key", "warehouse_key", "order_date_key", "quantity")
             .join(p, "product_key").join(w, "warehouse_key", "left")
             .withColumn("order_date", F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd")))
-    return _daily(rows, F.lit(1))
+    return _daily(rows, F.lit(1), "product_key").drop("product_key")
 
 
 def replace_sums(daily: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ being read.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from retailflow.functions.events import event_document, event_key
 from retailflow.functions.text import normalise
 from retailflow.operators import staging, star
-from retailflow.operators.changes import apply_changes, changed_keys, restrict, winning_inserts
+from retailflow.operators.changes import KeySet, apply_changes, changed_keys, winning_inserts
 from retailflow.operators.keys import next_key_start, number_rows
-from retailflow.sources.tables import materialize
 
 # Key of each change feed (events carry theirs in the JSON document).
 FEED_KEYS = {"order_changes": "order_id", "shipment_changes": "shipment_id",
@@ -30,22 +29,6 @@ def feed_key(feed: str):
     return event_key("raw") if feed == "event_changes" else F.col(FEED_KEYS[feed])
 
 
-@dataclass
-class KeySet:
-    """A stored one-column set of keys (column ``_key``)."""
-    keys: DataFrame
-
-    @classmethod
-    def of(cls, keys: DataFrame) -> "KeySet":
-        return cls(materialize(keys))
-
-    def semi(self, df: DataFrame, column: str) -> DataFrame:
-        return restrict(df, self.keys, column, "left_semi")
-
-    def anti(self, df: DataFrame, column: str) -> DataFrame:
-        return restrict(df, self.keys, column, "left_anti")
-
-
 def changed_order_ids(order_changes: DataFrame, shipment_changes: DataFrame, event_changes: DataFrame) -> DataFrame:
     """Order ids whose fact rows must be rebuilt: every order id named by any change row.
 
@@ -63,18 +46,16 @@ def changed_product_ids(inventory_changes: DataFrame) -> DataFrame:
     return inventory_changes.select("product_id").where(F.col("product_id").isNotNull()).distinct()
 
 
-def affected_order_ids(named_orders: DataFrame, stg_shipments: DataFrame, shipment_changes: DataFrame,
-                       stg_events: DataFrame, event_changes: DataFrame) -> DataFrame:
+def affected_order_ids(named_orders: DataFrame, stg_shipments: DataFrame, changed_shipments: KeySet,
+                       stg_events: DataFrame, changed_events: KeySet) -> DataFrame:
     """Order ids whose fact rows a batch can change.
 
     Only the key of a DELETE row is meaningful, so the order a changed
     shipment or event belonged to is read from the currently staged row with
     that key, and added to the order ids the change rows name.
     """
-    ship_keys = changed_keys(shipment_changes, F.col("shipment_id"))
-    event_keys = changed_keys(event_changes, event_key("raw"))
-    old_ship_orders = restrict(stg_shipments, ship_keys, "shipment_id", "left_semi").select("order_id")
-    old_event_orders = restrict(stg_events, event_keys, "event_id", "left_semi").select("order_id")
+    old_ship_orders = changed_shipments.semi(stg_shipments.select("shipment_id", "order_id"), "shipment_id").select("order_id")
+    old_event_orders = changed_events.semi(stg_events.select("event_id", "order_id"), "event_id").select("order_id")
     ids = named_orders.select("order_id").unionByName(old_ship_orders).unionByName(old_event_orders)
     return ids.where(F.col("order_id").isNotNull()).distinct()
 
@@ -82,27 +63,35 @@ def affected_order_ids(named_orders: DataFrame, stg_shipments: DataFrame, shipme
 def affected_product_ids(named_products: DataFrame, stg_inventory: DataFrame,
                          inventory_changes: DataFrame) -> DataFrame:
     """Product ids whose stock totals a batch can change: named ones plus those of changed stored rows."""
-    keys = changed_keys(inventory_changes, F.col("inventory_id"))
-    old = restrict(stg_inventory, keys, "inventory_id", "left_semi").select("product_id")
+    keys = KeySet.of(changed_keys(inventory_changes, F.col("inventory_id")))
+    old = keys.semi(stg_inventory, "inventory_id").select("product_id")
     ids = named_products.select("product_id").unionByName(old)
     return ids.where(F.col("product_id").isNotNull()).distinct()
 
 
-def merge_orders(stg_orders: DataFrame, order_changes: DataFrame) -> DataFrame:
-    return apply_changes(stg_orders, order_changes, F.col("order_id"), "order_id", staging.stage_orders)
+# How a merge distributes its new rows; by default it leaves them where they are.
+Place = Callable[[DataFrame], DataFrame]
+
+
+def as_is(new: DataFrame) -> DataFrame:
+    return new
+
+
+def merge_orders(stg_orders: DataFrame, order_changes: DataFrame, place: Place = as_is) -> DataFrame:
+    return apply_changes(stg_orders, order_changes, F.col("order_id"), "order_id", staging.stage_orders, place)
 
 
-def merge_inventory(stg_inventory: DataFrame, inventory_changes: DataFrame) -> DataFrame:
+def merge_inventory(stg_inventory: DataFrame, inventory_changes: DataFrame, place: Place = as_is) -> DataFrame:
     return apply_changes(stg_inventory, inventory_changes, F.col("inventory_id"), "inventory_id",
-                         staging.stage_inventory)
+                         staging.stage_inventory, place)
 
 
-def merge_events(stg_events: DataFrame, event_changes: DataFrame) -> DataFrame:
-    return apply_changes(stg_events, event_changes, event_key("raw"), "event_id", staging.stage_events)
+def merge_events(stg_events: DataFrame, event_changes: DataFrame, place: Place = as_is) -> DataFrame:
+    return apply_changes(stg_events, event_changes, event_key("raw"), "event_id", staging.stage_events, place)
 
 
 def merge_shipments(stg_shipments: DataFrame, shipment_changes: DataFrame, merged_orders: DataFrame,
-                    changed_orders: KeySet) -> DataFrame:
+                    changed_orders: KeySet, place: Place = as_is) -> DataFrame:
     """Apply shipment changes and re-flag every shipment whose order changed.
 
     ``changed_orders`` holds the order ids of the order change rows.  A
@@ -120,7 +109,7 @@ def merge_shipments(stg_shipments: DataFrame, shipment_changes: DataFrame, merge
     to_flag = refresh.unionByName(inserted)
     flag_ids = KeySet.of(changed_keys(to_flag, F.col("order_id")))
     orders_needed = flag_ids.semi(merged_orders, "order_id")
-    return stable.unionByName(staging.flag_shipments(to_flag, orders_needed))
+    return stable.unionByName(place(staging.flag_shipments(to_flag, orders_needed)))
 
 
 def warehouse_uses(*tables: DataFrame) -> DataFrame:
@@ -224,14 +213,16 @@ def upsert_dim_customer(dim: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def rebuilt_fact_rows(changed_orders: KeySet, orders: DataFrame, shipments: DataFrame, events: DataFrame,
                       stg_products: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
-                      dim_warehouse: DataFrame, start) -> DataFrame:
+                      dim_warehouse: DataFrame, start, lines: DataFrame | None = None) -> DataFrame:
     """Fact rows of the changed orders, rebuilt from merged staging, keyed from ``start``.
 
     Order lines are derived again for changed orders, so new orders gain rows,
-    deleted orders lose them and changed amounts are re-allocated.
+    deleted orders lose them and changed amounts are re-allocated.  A caller
+    that has derived and stored these ``lines`` may give them.
     """
     orders_c = changed_orders.semi(orders, "order_id")
-    lines = staging.stage_order_items(orders_c, stg_products)
+    if lines is None:
+        lines = staging.stage_order_items(orders_c, stg_products)
     best = star.best_shipment(changed_orders.semi(shipments, "order_id"))
     latest = star.latest_event(changed_orders.semi(events, "order_id"))
     rows = star.fact_rows(lines, orders_c, dim_product, dim_customer, best,

@@ -12,14 +12,13 @@ from retailflow.operators import incremental as inc
 from retailflow.operators.audits import row_counts
 from retailflow.operators.changes import change_feed as net_changes
 from retailflow.functions.events import event_key
-from retailflow.operators.changes import changed_keys, merge_raw, winning_changes, winning_inserts
-from retailflow.operators.incremental import KeySet
+from retailflow.operators.changes import KeySet, changed_keys, merge_raw, winning_changes, winning_inserts
 from retailflow.plans.common import (
     STG_CUSTOMERS_CTE, STG_EVENTS_CTE, STG_INVENTORY_CTE, STG_ORDERS_CTE, STG_SHIPMENTS_CTE, Raw)
 from retailflow.plans.curated import STAR_CTES, Star, StoredOnUse, write_curated
 from retailflow.sources import schemas
 from retailflow.sources.layout import (
-    KEY_PARTS, in_parts, is_parted, key_parts_for, part_folder, part_names, part_of, write_layer_table, written_parts)
+    FILES_PER_PART, KEY_PARTS, by_part, in_parts, is_parted, key_parts_for, part_folder, part_names, part_of, write_layer_table, written_parts)
 from retailflow.sources.tables import is_missing, conform, materialize, read_table, scratch_root, table_path, write_table
 
 STAGING_TABLES = ("stg_customers", "stg_orders", "stg_products", "stg_shipments", "stg_inventory",
@@ -123,13 +122,17 @@ class Snapshot:
         """The warehouse dimension of the full load that this version descends from."""
         return read_table(self.spark, self._locations()[FIRST_WAREHOUSES], "dim_warehouse")
 
-    def _store(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+    def _store(self, layer: str, name: str, df: DataFrame, regroup: bool = True) -> DataFrame:
         if layer == "stg":
             return write_layer_table(conform(df, schemas.STG[name], schemas.STG_WIDTHS[name], name),
-                                     f"{self.root}/stg", name, schemas.STG[name], self.key_parts)
+                                     f"{self.root}/stg", name, schemas.STG[name], self.key_parts, regroup)
         if layer in ("applied", "sums"):
-            return write_layer_table(df, f"{self.root}/{layer}", name, schema_of(layer, name), self.key_parts)
-        return write_curated(df, f"{self.root}/curated", name)
+            return write_layer_table(df, f"{self.root}/{layer}", name, schema_of(layer, name), self.key_parts, regroup)
+        return write_curated(df, f"{self.root}/curated", name, regroup)
+
+    def placed(self, name: str):
+        """Brings a table's new rows together by part; rows kept from stored parts need no such step."""
+        return lambda new: by_part(new, name, self.key_parts)
 
     def _track(self, layer: str, name: str, inherited: dict[str, str]) -> None:
         where = self._locations()
@@ -142,15 +145,20 @@ class Snapshot:
         for part in written_parts(self.spark, f"{self.root}/{layer}", name):
             where[f"{layer}/{name}@{part}"] = part_folder(f"{self.root}/{layer}", name, part)
 
-    def put(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+    def put(self, layer: str, name: str, df: DataFrame, regroup: bool = True) -> DataFrame:
         """Write a whole table into this version."""
-        self._store(layer, name, df)
+        self._store(layer, name, df, regroup)
         self._track(layer, name, {})
         return self.table(layer, name)
 
-    def put_parts(self, layer: str, name: str, df: DataFrame, prev: "Snapshot", parts) -> DataFrame:
-        """Write the given parts of a table; inherit its other parts from ``prev``."""
-        self._store(layer, name, df)
+    def put_parts(self, layer: str, name: str, df: DataFrame, prev: "Snapshot", parts, placed: bool = False) -> DataFrame:
+        """Write the given parts of a table; inherit its other parts from ``prev``.
+
+        ``placed`` tells that the rows need no regrouping: new ones are placed
+        already, or come from few large stored files.  Once batches have left a part in many files, all rows are regrouped.
+        """
+        many = placed and len(prev.table(layer, name, parts).inputFiles()) > FILES_PER_PART * len(parts)
+        self._store(layer, name, df, regroup=many or not placed)
         self._track(layer, name, {p: f for p, f in prev.parts(layer, name).items() if p not in parts})
         return self.table(layer, name)
 
@@ -171,7 +179,7 @@ class Snapshot:
         self._locations()[FIRST_WAREHOUSES] = f"{self.root}/curated"
         self.put("sums", "warehouse_uses", inc.warehouse_uses(self.stg("stg_shipments"), self.stg("stg_inventory")))
         self.put("sums", "daily_demand", demand.daily_demand_of_fact(self.fact(), self.cur("dim_product"),
-                                                                     self.cur("dim_warehouse")))
+                                                                     self.cur("dim_warehouse")), regroup=False)
         top = self.fact().agg(F.max("fact_order_key")).first()[0]
         self._locations()[NEXT_FACT_KEY] = str((top or 0) + 1)
 
@@ -273,23 +281,24 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
     # Orders: only the months holding a changed order's old or new rows are rewritten.
     new_orders = staging.stage_orders(winning_inserts(feeds["order_changes"], F.col("order_id")))
     o_parts = prev.parts_touched("stg_orders", order_keys.semi(prev.stg("stg_orders"), "order_id"), new_orders)
-    orders = nxt.put_parts("stg", "stg_orders", inc.merge_orders(prev.stg("stg_orders", o_parts),
-                                                                  feeds["order_changes"]), prev, o_parts)
+    orders = nxt.put_parts("stg", "stg_orders", inc.merge_orders(
+        prev.stg("stg_orders", o_parts), feeds["order_changes"], nxt.placed("stg_orders")), prev, o_parts, placed=True)
     # Shipments: months of changed shipments, of shipments of changed orders, and of new rows.
     prev_ships = prev.stg("stg_shipments")
     touched = ship_keys.semi(prev_ships, "shipment_id").unionByName(order_keys.semi(prev_ships, "order_id"))
     new_ships = staging.parse_shipments(winning_inserts(feeds["shipment_changes"], F.col("shipment_id")))
     s_parts = prev.parts_touched("stg_shipments", touched, new_ships)
     shipments = nxt.put_parts("stg", "stg_shipments", inc.merge_shipments(
-        prev.stg("stg_shipments", s_parts), feeds["shipment_changes"], orders, order_keys), prev, s_parts)
+        prev.stg("stg_shipments", s_parts), feeds["shipment_changes"], orders, order_keys, nxt.placed("stg_shipments")),
+        prev, s_parts, placed=True)
     # Inventory and order lines are stored by a hash of their key, which tells the parts to rewrite.
     i_parts = prev.parts_touched("stg_inventory", feeds["inventory_changes"])
     inventory = nxt.put_parts("stg", "stg_inventory", inc.merge_inventory(
-        prev.stg("stg_inventory", i_parts), feeds["inventory_changes"]), prev, i_parts)
+        prev.stg("stg_inventory", i_parts), feeds["inventory_changes"], nxt.placed("stg_inventory")), prev, i_parts, placed=True)
     new_events = staging.stage_events(winning_inserts(feeds["event_changes"], event_key("raw")))
     e_parts = prev.parts_touched("stg_events", event_keys.semi(prev.stg("stg_events"), "event_id"), new_events)
-    events = nxt.put_parts("stg", "stg_events", inc.merge_events(prev.stg("stg_events", e_parts),
-                                                                  feeds["event_changes"]), prev, e_parts)
+    events = nxt.put_parts("stg", "stg_events", inc.merge_events(
+        prev.stg("stg_events", e_parts), feeds["event_changes"], nxt.placed("stg_events")), prev, e_parts, placed=True)
     changed_orders = write_table(named_orders, f"{out_root}/keys", "changed_orders")
     changed_products = write_table(named_products, f"{out_root}/keys", "changed_products")
     products = nxt.inherit("stg", "stg_products", prev)
@@ -298,15 +307,15 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
     else:
         customers = nxt.put_stg("stg_customers", customer_snapshot)
     order_set = KeySet.of(inc.affected_order_ids(
-        changed_orders, prev.stg("stg_shipments"), feeds["shipment_changes"], prev.stg("stg_events"),
-        feeds["event_changes"]).select(F.col("order_id").alias("_key")))
+        changed_orders, prev.stg("stg_shipments"), ship_keys, prev.stg("stg_events"),
+        event_keys).select(F.col("order_id").alias("_key")))
     product_set = KeySet.of(inc.affected_product_ids(changed_products, prev.stg("stg_inventory"),
                                                      feeds["inventory_changes"]).select(F.col("product_id").alias("_key")))
     # Order lines of changed orders are derived again; the others are unchanged.
     l_parts = prev.parts_touched("stg_order_items", order_set.keys.withColumnRenamed("_key", "order_id"))
     kept_lines = order_set.anti(prev.stg("stg_order_items", l_parts), "order_id")
-    new_lines = staging.stage_order_items(order_set.semi(orders, "order_id"), products)
-    nxt.put_parts("stg", "stg_order_items", kept_lines.unionByName(new_lines), prev, l_parts)
+    new_lines = materialize(staging.stage_order_items(order_set.semi(orders, "order_id"), products))
+    nxt.put_parts("stg", "stg_order_items", kept_lines.unionByName(new_lines), prev, l_parts, placed=True)
 
     if customer_snapshot is None:
         dim_customer = nxt.inherit("curated", "dim_customer", prev)
@@ -327,18 +336,18 @@ def apply_changes_to_snapshot(spark: SparkSession, prev: Snapshot, feeds: dict[s
         prev.cur("dim_warehouse"), uses.select("warehouse_id"), prev.first_warehouses()))
     # Fact: only the months that hold a changed order's old or new rows are rewritten.
     rebuilt = materialize(inc.rebuilt_fact_rows(order_set, orders, shipments, events, products, dim_product,
-                                                dim_customer, dim_warehouse, prev.next_fact_key()))
+                                                dim_customer, dim_warehouse, prev.next_fact_key(), new_lines))
     nxt.use_fact_keys(prev, rebuilt.count())
     f_parts = prev.parts_touched(FACT, order_set.semi(prev.fact(), "order_id"), rebuilt)
     kept = order_set.anti(prev.fact(f_parts), "order_id")
-    nxt.put_parts("curated", FACT, kept.unionByName(rebuilt), prev, f_parts)
+    nxt.put_parts("curated", FACT, kept.unionByName(rebuilt), prev, f_parts, placed=True)
     # Demand: the sums of the replaced fact rows go, those of the rebuilt ones come.
     removed = materialize(demand.daily_demand_of_fact(order_set.semi(prev.fact(f_parts), "order_id"),
                                                       prev.cur("dim_product"), prev.cur("dim_warehouse")))
     added = materialize(demand.daily_demand_of_fact(rebuilt, dim_product, dim_warehouse))
     d_parts = prev.parts_touched("daily_demand", removed, added)
     nxt.put_parts("sums", "daily_demand", demand.replace_sums(prev.sums("daily_demand", d_parts), removed, added),
-                  prev, d_parts)
+                  prev, d_parts, placed=True)
     nxt.commit()
     return nxt
 
@@ -466,8 +475,9 @@ def refresh_fact(spark: SparkSession, root: str) -> DataFrame:
     fact = before.fact_order
     merged = _merged_staging(spark, root, before.stg)
     old = before.stg
-    affected = inc.affected_order_ids(changed_orders(spark, root), old["stg_shipments"], raw.shipment_changes,
-                                      old["stg_events"], raw.event_changes)
+    affected = inc.affected_order_ids(
+        changed_orders(spark, root), old["stg_shipments"], KeySet.of(changed_keys(raw.shipment_changes, F.col("shipment_id"))),
+        old["stg_events"], KeySet.of(changed_keys(raw.event_changes, event_key("raw"))))
     order_set = KeySet.of(affected.select(F.col("order_id").alias("_key")))
     products = before.stg["stg_products"]
     dim_warehouse = inc.upsert_dim_warehouse(before.dim_warehouse, merged["stg_shipments"], merged["stg_inventory"])

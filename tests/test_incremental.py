@@ -1,7 +1,9 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from retailflow.operators import demand, star
+from retailflow.operators import changes, demand, star
 from retailflow.operators import incremental as inc
 from retailflow.plans import incremental as plans
 from retailflow.plans.curated import Star
@@ -174,3 +176,37 @@ def test_warehouse_seen_only_between_batches_leaves_no_row(spark):
             for r in inc.upsert_dim_warehouse(middle, shipments("W3"), shipments("W2"), first).collect()}
     assert set(last) == {"W1", None, "W2", "W3"} and last["W1"] == 1 and last[None] == 2
     assert len(set(last.values())) == 4
+
+
+def test_large_key_sets_shuffle_only_rows_that_may_match(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "FEW_KEYS", 10)
+    rows = spark.range(4000).selectExpr("if(id % 400 = 0, null, concat('K', id % 2000)) id", "id n")
+    rows.write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    wanted = {f"K{i}" for i in range(0, 2000, 10)}
+    keys = changes.KeySet.of(spark.createDataFrame([(k,) for k in wanted], "_key string"))
+    everything = rows.collect()
+    assert Counter(keys.semi(rows, "id").collect()) == Counter(r for r in everything if r.id in wanted)
+    assert Counter(keys.anti(rows, "id").collect()) == Counter(r for r in everything if r.id not in wanted)
+    possible, without = keys._split(rows, "id")
+    assert without.count() > 3000 and possible.count() + without.count() == 4000
+    monkeypatch.setattr(changes, "MOST_BITS", 64)  # too few bits to tell keys apart: still the right rows
+    crowded = changes.KeySet.of(keys.keys)
+    assert Counter(crowded.anti(rows, "id").collect()) == Counter(keys.anti(rows, "id").collect())
+
+
+def test_a_batch_regroups_only_new_rows_until_parts_have_many_files(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 300, 1, 3).selectExpr(
+        "cast(id as string) order_id", "'C' customer_id", "date'2025-01-01' order_date", "'PLACED' order_status",
+        "cast(1 as decimal(10,2)) total_amount", "'card' payment_method", "'WEB' channel")
+    base = plans.Snapshot(spark, str(tmp_path / "v0"))
+    base.put("stg", "stg_orders", rows, regroup=False)
+    files = lambda snap: len(snap.stg("stg_orders").inputFiles())
+    assert files(base) == 3
+    spread = base.stg("stg_orders").repartition(3)
+    kept = plans.Snapshot(spark, str(tmp_path / "v1"))
+    kept.put_parts("stg", "stg_orders", spread, base, {"202501"}, placed=True)
+    monkeypatch.setattr(plans, "FILES_PER_PART", 2)
+    regrouped = plans.Snapshot(spark, str(tmp_path / "v2"))
+    regrouped.put_parts("stg", "stg_orders", spread, base, {"202501"}, placed=True)
+    assert (files(kept), files(regrouped)) == (3, 1) and regrouped.stg("stg_orders").count() == 300
