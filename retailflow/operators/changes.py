@@ -76,10 +76,11 @@ def restrict(df: DataFrame, keys: DataFrame, df_key: str, how: str, key_col: str
 class KeySet:
     """A stored one-column set of keys (column ``_key``), to pick a table's rows with or without one of them.
 
-    A large set also has a bit table: each key sets one bit, chosen by its hash.
-    Every task gets that table and finds rows that surely have none of the keys,
-    so only the remaining rows are shuffled to meet the keys themselves.  The bit
-    table's size is bounded; with too many keys it only finds fewer such rows.
+    Every task gets a small set whole, so that the table is not shuffled.
+    A large set also has a bit table: each key sets two bits of one word, chosen by
+    its hash.  Every task gets that table and finds rows that surely have none of the
+    keys, so only the remaining rows are shuffled to meet the keys themselves.  The
+    bit table's size is bounded; with too many keys it only finds fewer such rows.
     """
     keys: DataFrame
     bits: DataFrame | None = None
@@ -92,27 +93,41 @@ class KeySet:
         if count <= FEW_KEYS:
             return cls(stored)
         size = min(MOST_BITS, BITS_PER_KEY * count)
-        place = F.pmod(F.xxhash64("_key"), F.lit(size))
-        bits = (stored.select(place.alias("_place")).groupBy(F.expr("_place div 64").alias("_word"))
-                .agg(F.expr("bit_or(shiftleft(1L, cast(_place % 64 as int)))").alias("_bits")))
+        word, mask = cls._place("_key", size)
+        bits = stored.select(word.alias("_word"), mask.alias("_mask")).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
         return cls(stored, materialize(bits), size)
 
+    @staticmethod
+    def _place(column: str, size: int) -> tuple[Column, Column]:
+        """The word of the bit table that a key belongs to, and the key's bits in it."""
+        h = F.xxhash64(column)
+        bit = lambda shift: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, shift).bitwiseAND(63).cast("int"))
+        return F.pmod(F.shiftright(h, 12), F.lit(-(-size // 64))), bit(0).bitwiseOR(bit(6))
+
     def _split(self, df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
         """Rows that may have one of the keys, and those that surely have none."""
-        placed = df.withColumn("_place", F.pmod(F.xxhash64(column), F.lit(self.size)))
-        marked = placed.join(F.broadcast(self.bits), F.expr("_place div 64 = _word"), "left")
-        possible = F.expr("coalesce(shiftright(_bits, cast(_place % 64 as int)) & 1, 0) = 1")
+        word, mask = self._place(column, self.size)
+        marked = (df.withColumns({"_place": word, "_mask": mask})
+                  .join(F.broadcast(self.bits), F.col("_place") == F.col("_word"), "left"))
+        possible = F.col(column).isNotNull() & (F.coalesce("_bits", F.lit(0)).bitwiseAND(F.col("_mask")) == F.col("_mask"))
         return marked.where(possible).select(*df.columns), marked.where(~possible).select(*df.columns)
 
     def semi(self, df: DataFrame, column: str) -> DataFrame:
-        possible = df if self.bits is None else self._split(df, column)[0]
-        return restrict(possible, self.keys, column, "left_semi")
+        if self.bits is None:
+            return restrict(df, F.broadcast(self.keys), column, "left_semi")
+        return restrict(self._split(df, column)[0], self.keys, column, "left_semi")
 
     def anti(self, df: DataFrame, column: str) -> DataFrame:
         if self.bits is None:
-            return restrict(df, self.keys, column, "left_anti")
+            return restrict(df, F.broadcast(self.keys), column, "left_anti")
         possible, without = self._split(df, column)
-        return without.unionByName(restrict(possible, self.keys, column, "left_anti"))
+        # Nearly all possible rows have a key and go.  The few others are found by that column alone, so whole rows stay put.
+        strays = restrict(possible.select(column).distinct(), self.keys, column, "left_anti")
+        return without.unionByName(KeySet.of(strays.select(F.col(column).alias("_key"))).semi(possible, column))
+
+    def touched(self, df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+        """Rows that have one of the keys, perhaps with a few others, and the rest."""
+        return (self.semi(df, column), self.anti(df, column)) if self.bits is None else self._split(df, column)
 
 
 def merge_raw(raw: DataFrame, changes: DataFrame, key: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from retailflow.plans import incremental as plans
 from retailflow.plans.curated import Star
 from retailflow.sources import layout, schemas
 from tests.oracle import assert_same, duck, rows_of_spark
+from tests.test_plans import plan_of
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -195,6 +196,21 @@ def test_large_key_sets_shuffle_only_rows_that_may_match(spark, tmp_path, monkey
     assert Counter(crowded.anti(rows, "id").collect()) == Counter(keys.anti(rows, "id").collect())
 
 
+def test_rows_of_changed_keys_are_dropped_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "FEW_KEYS", 100)
+    spark.range(4000).selectExpr("if(id % 400 = 0, null, concat('K', id % 2000)) id", "id n").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    keys = changes.KeySet.of(spark.range(0, 2000, 10).selectExpr("concat('K', id) _key"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send to every task
+    try:
+        kept = keys.anti(rows, "id")
+        assert keys.bits is not None and "hashpartitioning" not in plan_of(kept)
+        assert kept.count() == rows.where("n % 10 <> 0 or n % 400 = 0").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_a_batch_regroups_only_new_rows_until_parts_have_many_files(spark, tmp_path, monkeypatch):
     rows = spark.range(0, 300, 1, 3).selectExpr(
         "cast(id as string) order_id", "'C' customer_id", "date'2025-01-01' order_date", "'PLACED' order_status",
