@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.operators.changes import KeySet
 from retailflow.sources.tables import materialize
 
 DAILY_KEY = ("product_id", "warehouse_id", "order_date")
@@ -63,11 +64,23 @@ def daily_demand_of_fact(fact: DataFrame, products: DataFrame, warehouses: DataF
     return _daily(rows, F.lit(1))
 
 
+def _group_id() -> Column:
+    """One number per group of the daily table; two groups may share one."""
+    return F.xxhash64(*DAILY_KEY)
+
+
 def replace_sums(daily: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """Daily sums after some rows went and others came; groups without lines disappear."""
+    """Daily sums after some rows went and others came; groups without lines disappear.
+
+    Only groups that either names are summed again; the others stay where they are.
+    """
     minus = removed.select(*DAILY_KEY, *[(-F.col(c)).alias(c) for c in DAILY_SUMS])
-    every = daily.unionByName(minus).unionByName(added)
-    return every.groupBy(*DAILY_KEY).agg(*[F.sum(c).alias(c) for c in DAILY_SUMS]).where("lines > 0")
+    changes = minus.unionByName(added)
+    groups = KeySet.of(changes.select(_group_id().alias("_key")).distinct())
+    stale, others = groups.touched(daily.withColumn("_group", _group_id()), "_group")
+    summed = (stale.drop("_group").unionByName(changes).groupBy(*DAILY_KEY)
+              .agg(*[F.sum(c).alias(c) for c in DAILY_SUMS]).where("lines > 0"))
+    return others.select(*summed.columns).unionByName(summed)
 
 
 def product_demand(daily: DataFrame, first_day: str, days: int) -> DataFrame:

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from retailflow.operators import demand
+from retailflow.operators import changes, demand
 from retailflow.plans import insights
 from retailflow.plans.curated import Star
 from tests.oracle import assert_same, duck, rows_of_spark
@@ -59,6 +59,19 @@ def test_sums_follow_added_and_removed_rows(spark):
     assert totals["R", "B"] == (None, 1, None) and totals["P", None] == (1, 3, dt.date(2025, 1, 2))
 
 
+def test_only_changed_groups_are_summed_again(spark, monkeypatch):
+    seen, touched = [], changes.KeySet.touched
+    def counted(keys, df, column):
+        parts = touched(keys, df, column)
+        seen.append([part.count() for part in parts])
+        return parts
+    monkeypatch.setattr(changes.KeySet, "touched", counted)
+    before = _days(spark, [(f"P{i}", "A", "2025-01-01", 2, 2) for i in range(100)])
+    one = _days(spark, [("P7", "A", "2025-01-01", 1, 1)])
+    after = demand.replace_sums(before, one, one.limit(0))
+    assert seen == [[1, 99]] and after.agg(F.sum("quantity"), F.count("*")).first() == (199, 100)
+
+
 def test_sums_of_staging_equal_those_of_the_fact(spark, odd):
     built = Star.from_raw(spark, odd)
     of_fact = demand.daily_demand_of_fact(built.fact_order, built.dim_product, built.dim_warehouse)
