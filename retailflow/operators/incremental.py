@@ -224,7 +224,7 @@ def rebuilt_fact_rows(changed_orders: KeySet, orders: DataFrame, shipments: Data
     if lines is None:
         lines = staging.stage_order_items(orders_c, stg_products)
     best = star.best_shipment(changed_orders.semi(shipments, "order_id"))
-    latest = star.latest_event(changed_orders.semi(events, "order_id"))
+    latest = star.latest_event(changed_orders.semi(events, "order_id"), star.FACT_EVENT_COLUMNS)
     rows = star.fact_rows(lines, orders_c, dim_product, dim_customer, best,
                           dim_warehouse, latest)
     return number_rows(rows, "fact_order_key", start=start).select("fact_order_key", *rows.columns)

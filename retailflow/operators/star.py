@@ -145,11 +145,15 @@ def _ntz_micros(ts: Column) -> Column:
     return day * 86_400_000_000 + clock + secs
 
 
-def latest_event(stg_events: DataFrame) -> DataFrame:
+EVENT_COLUMNS = ("order_id", "event_id", "event_type", "event_status", "event_timestamp")
+# What the fact holds of an order's latest event.
+FACT_EVENT_COLUMNS = EVENT_COLUMNS[:4]
+
+
+def latest_event(stg_events: DataFrame, columns=EVENT_COLUMNS) -> DataFrame:
     """Each order's newest event; among equal timestamps the smallest event id."""
     order = [-_ntz_micros(F.col("event_timestamp")), "event_id"]
-    cols = ["order_id", "event_id", "event_type", "event_status", "event_timestamp"]
-    return _first_by(stg_events, "order_id", order, cols).select(*cols)
+    return _first_by(stg_events, "order_id", order, list(columns)).select(*columns)
 
 
 def fact_rows(lines: DataFrame, stg_orders: DataFrame, products: DataFrame, customers: DataFrame,

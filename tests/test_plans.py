@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from retailflow.operators import star
 from retailflow.plans import curated, incremental, insights, profiles, quality, staging
+from retailflow.plans.common import Raw
 
 JOBS = [staging.stage_shipments, staging.stage_order_items, quality.anomaly_report, quality.event_before_order,
         quality.inventory_coverage, profiles.column_profile, profiles.numeric_stats, profiles.value_share,
@@ -60,6 +61,12 @@ def test_landed_keys_are_counted_in_one_shuffle(spark, tiny):
     assert plan_of(quality.landing_audit(spark, tiny)).count("hashpartitioning(kind") == 1
 
 
+def test_order_lines_travel_without_their_item_id(spark, tiny):
+    plan = plan_of(staging._order_items(Raw(spark, tiny)))
+    travelling = [block for block in plan.split("\n\n") if "hashpartitioning(order_id" in block]
+    assert travelling and not any("order_item_id" in block for block in travelling)
+
+
 def test_finished_fact_rows_are_not_shuffled(spark, tiny, monkeypatch):
     """Only lines, orders, shipments and events travel; dimensions are looked up before the rows are joined."""
     monkeypatch.setattr(star, "number_rows", lambda rows, column, start=1: rows.withColumn(column, F.lit(start)))
