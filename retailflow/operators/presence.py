@@ -42,27 +42,30 @@ def presence(sources: Sequence[Source]) -> DataFrame:
     Columns are named for the tables and conditions; ``<table>_days`` holds the lists.
     A NULL key is one row per kind.
     """
-    conditions = [c for s in sources for c in s.counts]
+    # A row counts only conditions of its own table, so the tables share columns and a task holds few numbers per key.
+    shared = [f"_count{i}" for i in range(max(len(s.counts) for s in sources))]
+    numbers = {s.name: number for number, s in enumerate(sources)}
     rows = []
     for s in sources:
         day = F.to_date(s.day) if s.day else F.lit(None).cast("date")
         entries = []
         for i, (kind, key) in enumerate(s.keys.items()):
-            counted = [_number(F.when(s.counts[c], 1).otherwise(0) if c in s.counts and not i else 0).alias(c)
-                       for c in conditions]
-            entries.append(F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"), F.lit(s.name).alias("source"),
+            holds = [] if i else [F.when(c, 1).otherwise(0) for c in s.counts.values()]
+            counted = [_number(c).alias(name) for c, name in zip(holds + [0] * (len(shared) - len(holds)), shared)]
+            entries.append(F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"), F.lit(numbers[s.name]).alias("source"),
                                     day.alias("day"), *counted))
         rows.append(s.table.select(F.inline(F.array(*entries))))
-    of = lambda s: F.col("source") == s.name
+    of = lambda s: F.col("source") == numbers[s.name]
+    conditions = [F.sum(F.when(of(s), F.col(name)).otherwise(0)).alias(c) for s in sources for c, name in zip(s.counts, shared)]
     if not any(s.day for s in sources):  # without days one count per key is enough, and tasks hold half as much
         return union_all(rows).groupBy("kind", "key").agg(
-            *[F.count_if(of(s)).alias(s.name) for s in sources], *[F.sum(c).alias(c) for c in conditions])
+            *[F.count_if(of(s)).alias(s.name) for s in sources], *conditions)
     by_day = union_all(rows).groupBy("kind", "key", "source", "day").agg(
-        F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in conditions])
+        F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in shared])
     dated = F.struct("day", "rows")
     return by_day.groupBy("kind", "key").agg(
         *[F.sum(F.when(of(s), F.col("rows")).otherwise(0)).alias(s.name) for s in sources],
-        *[F.sum(c).alias(c) for c in conditions],
+        *conditions,
         *[F.collect_list(F.when(of(s) & F.col("day").isNotNull(), dated)).alias(f"{s.name}_days")
           for s in sources if s.day])
 

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,13 @@ def test_order_lines_travel_without_their_item_id(spark, tiny):
     assert travelling and not any("order_item_id" in block for block in travelling)
 
 
+def test_scorecard_holds_few_numbers_per_key(spark, tiny):
+    """Tables share the columns that count their rules, so tasks need less memory per key."""
+    plan = plan_of(quality.anomaly_report(spark, tiny))
+    held = re.findall(r"Input \[(\d+)\]: .*\nArguments: hashpartitioning\(kind\S* key\S* source", plan)
+    assert held == ["9"]
+
+
 def test_finished_fact_rows_are_not_shuffled(spark, tiny, monkeypatch):
     """Only lines, orders, shipments and events travel; dimensions are looked up before the rows are joined."""
     monkeypatch.setattr(star, "number_rows", lambda rows, column, start=1: rows.withColumn(column, F.lit(start)))
