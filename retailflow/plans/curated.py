@@ -74,7 +74,10 @@ class Star:
     def order_items(self) -> DataFrame:
         if "stg_order_items" in self.stg:
             return self.stg["stg_order_items"]
-        return materialize(staging.stage_order_items(self.stg["stg_orders"], self.stg["stg_products"]))
+        return materialize(self._derived_items())
+
+    def _derived_items(self) -> DataFrame:
+        return staging.stage_order_items(self.stg["stg_orders"], self.stg["stg_products"])
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -100,9 +103,11 @@ class Star:
 
     @cached_property
     def fact_order(self) -> DataFrame:
-        return star.fact_order(self.order_items, self.stg["stg_orders"], self.dim_product,
+        # Lines that are not stored yet go straight into the fact, already brought together by order.
+        stored = "stg_order_items" in self.stg or "order_items" in self.__dict__
+        return star.fact_order(self.order_items if stored else self._derived_items(), self.stg["stg_orders"], self.dim_product,
                                self.dim_customer, self.best_shipment(),
-                               self.dim_warehouse, self.latest_event())
+                               self.dim_warehouse, star.latest_event(self.stg["stg_events"], star.FACT_EVENT_COLUMNS))
 
     @cached_property
     def daily_demand(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.operators import demand, insights, star
 from retailflow.plans.curated import STAR_CTES, Star
-from retailflow.sources.tables import read_table
+from retailflow.sources.tables import materialize, read_table
 
 
 # The last month of the calendar, forecast to see how far forecasts are off.
@@ -16,7 +16,8 @@ TEST_MONTH = dt.date(2025, 3, 1)
 
 
 def _weekly(built: Star) -> DataFrame:
-    return insights.weekly_demand(built.fact_order, built.dim_product, built.dim_warehouse)
+    """Weekly sums, stored because reports ask first for their span and then for the sums."""
+    return materialize(insights.weekly_demand(built.fact_order, built.dim_product, built.dim_warehouse))
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -75,6 +75,12 @@ def test_scorecard_holds_few_numbers_per_key(spark, tiny):
     assert held == ["9"]
 
 
+def test_derived_order_lines_go_into_the_fact_without_being_stored(spark, tiny):
+    built = curated.Star.from_raw(spark, tiny)
+    lines = built.fact_order.count()
+    assert "order_items" not in built.__dict__ and lines > 0
+
+
 def test_finished_fact_rows_are_not_shuffled(spark, tiny, monkeypatch):
     """Only lines, orders, shipments and events travel; dimensions are looked up before the rows are joined."""
     monkeypatch.setattr(star, "number_rows", lambda rows, column, start=1: rows.withColumn(column, F.lit(start)))
